@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import model, shooting
+from courtside.plans import ingest, model, shooting
 from courtside.sources import tables as src
 
 
@@ -73,3 +73,93 @@ def clutch_shooting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def free_throw_pct_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free-throw attempts, makes and rate per player."""
     return shooting.free_throw_pct_by_player(src.read_actions(spark, tables_dir))
+
+
+def load_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The game-log table rebuilt from the latest successful response per season and type."""
+    return ingest.load_game_logs(src.read_game_logs(spark, tables_dir))
+
+
+def upsert_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current game-log table: newest response per (game, team)."""
+    return ingest.upsert_game_logs(src.read_game_logs(spark, tables_dir))
+
+
+def duplicate_response_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed game-log response: contents, failure and recency rank."""
+    return ingest.duplicate_response_report(src.read_game_logs(spark, tables_dir))
+
+
+def audit_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team rows per season and season type of the rebuilt game logs."""
+    return ingest.audit_game_logs(load_game_logs(spark, tables_dir))
+
+
+def ingest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commit batch of every listed game, 100 games per batch in id order."""
+    return ingest.ingest_batches(src.read_game_logs(spark, tables_dir))
+
+
+def ingest_all_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions a full ingest lands, from each listed game's latest successful fetch."""
+    return ingest.ingest_all_games(src.read_game_logs(spark, tables_dir),
+                                   src.read_game_docs(spark, tables_dir))
+
+
+def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions a resumed ingest lands: games above the landed high-water mark."""
+    return ingest.resume_ingest(src.read_game_logs(spark, tables_dir),
+                                src.read_game_docs(spark, tables_dir),
+                                src.read_actions(spark, tables_dir))
+
+
+def backfill_missing_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions a back-fill lands: listed games with no landed action."""
+    return ingest.backfill_missing_games(src.read_game_logs(spark, tables_dir),
+                                         src.read_game_docs(spark, tables_dir),
+                                         src.read_actions(spark, tables_dir))
+
+
+def single_game_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First action of game 0041700315's latest successful fetch."""
+    return ingest.single_game_probe(src.read_game_docs(spark, tables_dir))
+
+
+def ingest_status_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing status of every listed game."""
+    return ingest.ingest_status_by_game(src.read_game_logs(spark, tables_dir),
+                                        src.read_game_docs(spark, tables_dir),
+                                        src.read_actions(spark, tables_dir))
+
+
+def fetch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed fetches of documents, profiles and team details, and whether they recovered."""
+    return ingest.fetch_rejects(src.read_game_docs(spark, tables_dir),
+                                src.read_player_profiles(spark, tables_dir),
+                                src.read_team_details(spark, tables_dir))
+
+
+def dedupe_play_by_play(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each whole landed row."""
+    return ingest.dedupe_play_by_play(src.read_actions(spark, tables_dir))
+
+
+def quarantine_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows set aside, with the reason."""
+    return ingest.quarantine_actions(src.read_actions(spark, tables_dir))
+
+
+def audit_play_by_play(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total landed rows and games."""
+    return ingest.audit_play_by_play(src.read_actions(spark, tables_dir))
+
+
+def build_dim_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team dimension from the latest usable details fetch of every team in the game logs."""
+    return ingest.build_dim_team(src.read_game_logs(spark, tables_dir),
+                                 src.read_team_details(spark, tables_dir))
+
+
+def upsert_player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current player profiles from the latest usable fetch of each player."""
+    return ingest.upsert_player_profiles(src.read_player_profiles(spark, tables_dir))
