@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import ingest, model, shooting
+from courtside.plans import games, ingest, model, players, shooting, teams, turnovers
 from courtside.sources import tables as src
 
 
@@ -163,3 +163,147 @@ def build_dim_team(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current player profiles from the latest usable fetch of each player."""
     return ingest.upsert_player_profiles(src.read_player_profiles(spark, tables_dir))
+
+
+def _current_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.upsert_game_logs(src.read_game_logs(spark, tables_dir))
+
+
+def turnovers_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnovers per season and subtype, each game placed in its season once."""
+    return turnovers.turnovers_by_season(src.read_actions(spark, tables_dir),
+                                         src.read_game_logs(spark, tables_dir))
+
+
+def turnovers_by_season_per_team_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnovers per season and subtype counted once per game-log row of their game."""
+    return turnovers.turnovers_by_season_per_team_row(src.read_actions(spark, tables_dir),
+                                                      load_game_logs(spark, tables_dir))
+
+
+def turnover_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One season-ordered series of counts per turnover subtype."""
+    return turnovers.turnover_series(turnovers_by_season(spark, tables_dir))
+
+
+def turnover_yoy_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of every turnover subtype's count."""
+    return turnovers.turnover_yoy_change(turnovers_by_season(spark, tables_dir))
+
+
+def lead_changes_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead changes in every game."""
+    return games.lead_changes_per_game(src.read_actions(spark, tables_dir))
+
+
+def largest_lead_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest lead of each side in every game."""
+    return games.largest_lead_per_game(src.read_actions(spark, tables_dir))
+
+
+def scoring_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest unanswered scoring run of every game."""
+    return games.scoring_runs(src.read_actions(spark, tables_dir))
+
+
+def points_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of each side in each period of every game."""
+    return games.points_by_period(src.read_actions(spark, tables_dir))
+
+
+def reconcile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final scores from the actions against the game logs."""
+    return games.reconcile_scores(src.read_actions(spark, tables_dir), _current_logs(spark, tables_dir))
+
+
+def reconcile_box_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team box totals of the game logs that disagree with the actions."""
+    return games.reconcile_box_totals(src.read_actions(spark, tables_dir),
+                                      _current_logs(spark, tables_dir))
+
+
+def game_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, teams, final score and periods of every game."""
+    return games.game_summary(src.read_actions(spark, tables_dir), _current_logs(spark, tables_dir))
+
+
+def actions_with_elapsed_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct action with its seconds elapsed since tip-off."""
+    return games.actions_with_elapsed_time(spark, src.read_actions(spark, tables_dir))
+
+
+def foul_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players with six or more fouls in a game."""
+    return games.foul_outs(src.read_actions(spark, tables_dir))
+
+
+def player_game_box_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box score of every player in every game."""
+    return players.player_game_box_scores(src.read_actions(spark, tables_dir))
+
+
+def player_season_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season scoring line of every player."""
+    return players.player_season_averages(src.read_actions(spark, tables_dir))
+
+
+def rolling_player_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per game with a ten-game rolling mean."""
+    return players.rolling_player_points(src.read_actions(spark, tables_dir),
+                                         src.read_game_logs(spark, tables_dir))
+
+
+def top_scorers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten leading scorers of each season, ties kept."""
+    return players.top_scorers_per_season(src.read_actions(spark, tables_dir))
+
+
+def player_career_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career span in the actions against the roster's years."""
+    return players.player_career_span(src.read_actions(spark, tables_dir),
+                                      src.read_roster(spark, tables_dir))
+
+
+def player_team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams of every player in every season, with games."""
+    return players.player_team_history(src.read_actions(spark, tables_dir))
+
+
+def player_search(spark: SparkSession, tables_dir: str, query: str = "") -> DataFrame:
+    """Roster players whose name contains the query, ignoring case, accents and spacing."""
+    return players.player_search(src.read_roster(spark, tables_dir), query)
+
+
+def team_season_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win-loss record per team, season and season type."""
+    return teams.team_season_records(_current_logs(spark, tables_dir))
+
+
+def season_standings_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular-season standings."""
+    return teams.season_standings_rank(_current_logs(spark, tables_dir))
+
+
+def team_win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest winning streak per team and season."""
+    return teams.team_win_streaks(_current_logs(spark, tables_dir))
+
+
+def home_away_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home and away games, wins and points per team and season."""
+    return teams.home_away_splits(_current_logs(spark, tables_dir))
+
+
+def pace_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean possessions per team game per season and type."""
+    return teams.pace_by_season(_current_logs(spark, tables_dir))
+
+
+def head_to_head_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head-to-head games and wins of every pair of teams."""
+    return teams.head_to_head_records(_current_logs(spark, tables_dir))
+
+
+def team_turnover_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnovers per 100 possessions per team and season."""
+    return teams.team_turnover_rate(_current_logs(spark, tables_dir))
