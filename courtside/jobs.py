@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import games, ingest, model, players, shooting, teams, turnovers
+from courtside.plans import (
+    games,
+    ingest,
+    model,
+    network,
+    players,
+    ratings,
+    shooting,
+    teams,
+    turnovers,
+)
 from courtside.sources import tables as src
 
 
@@ -307,3 +317,28 @@ def head_to_head_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_turnover_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turnovers per 100 possessions per team and season."""
     return teams.team_turnover_rate(_current_logs(spark, tables_dir))
+
+
+def elo_team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo rating of every team after all games in date order."""
+    return ratings.elo_team_ratings(_current_logs(spark, tables_dir))
+
+
+def simple_rating_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule-adjusted margin rating per team and regular season."""
+    return ratings.simple_rating_system(_current_logs(spark, tables_dir))
+
+
+def assist_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assists from each player to each scorer, per team."""
+    return network.assist_network(src.read_actions(spark, tables_dir))
+
+
+def assist_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of playmakers over the assist network."""
+    return network.assist_pagerank(src.read_actions(spark, tables_dir))
+
+
+def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the teammate graph."""
+    return network.teammate_components(src.read_actions(spark, tables_dir))
