@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.plans import (
+    approx,
     games,
     ingest,
+    learning,
     model,
     network,
     players,
@@ -342,3 +344,48 @@ def assist_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the teammate graph."""
     return network.teammate_components(src.read_actions(spark, tables_dir))
+
+
+def approx_distinct_players_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct players per season."""
+    return approx.approx_distinct_players_per_season(src.read_actions(spark, tables_dir))
+
+
+def approx_shot_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of shot distance per subtype."""
+    return approx.approx_shot_distance_quantiles(src.read_actions(spark, tables_dir))
+
+
+def approx_top_players_by_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty players with the most actions."""
+    return approx.approx_top_players_by_actions(src.read_actions(spark, tables_dir))
+
+
+def sample_actions_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About one percent of the actions of every season."""
+    return approx.sample_actions_by_season(src.read_actions(spark, tables_dir))
+
+
+def shot_make_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shot-success model trained on seasons to 2019, scored on 2020 onwards."""
+    return learning.shot_make_model(src.read_actions(spark, tables_dir))
+
+
+def home_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-win model from first-half play, scored on later seasons."""
+    return learning.home_win_model(src.read_actions(spark, tables_dir), _current_logs(spark, tables_dir))
+
+
+def expected_points_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-goal points above the league expectation of the same shots, per player and season."""
+    return learning.expected_points_added(src.read_actions(spark, tables_dir))
+
+
+def shot_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player archetypes by shot-profile clustering."""
+    return learning.shot_profile_clusters(src.read_actions(spark, tables_dir))
+
+
+def similar_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five most similar players by shot-type mix, for every player with 50 or more shots."""
+    return learning.similar_players(src.read_actions(spark, tables_dir))
