@@ -24,7 +24,8 @@ def test_shot_make_model_counts_and_quality(spark, scale):
         f"SELECT count(*) FILTER (WHERE {YEAR} <= 2019), count(*) FILTER (WHERE {YEAR} > 2019), "
         f"avg(CASE WHEN shotResult = 'Made' THEN 1.0 ELSE 0.0 END) FILTER (WHERE {YEAR} <= 2019) {SHOTS}"
     ).fetchone()
-    test_made = np.array([r[0] for r in con.execute(
+    train_rate = float(train_rate)
+    test_made = np.array([float(r[0]) for r in con.execute(
         f"SELECT CASE WHEN shotResult = 'Made' THEN 1.0 ELSE 0.0 END {SHOTS} AND {YEAR} > 2019").fetchall()])
     row = jobs.shot_make_model(spark, tables_dir).collect()[0]
     assert (row.n_train, row.n_test) == (n_train, n_test)
