@@ -7,6 +7,8 @@ runs until the caller writes or collects them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.plans import (
@@ -23,6 +25,7 @@ from courtside.plans import (
     turnovers,
 )
 from courtside.sources import tables as src
+from courtside.streaming import jobs as streams
 
 
 def floater_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,3 +392,45 @@ def shot_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five most similar players by shot-type mix, for every player with 50 or more shots."""
     return learning.similar_players(src.read_actions(spark, tables_dir))
+
+
+def _stream_to_end(spark: SparkSession, tables_dir: str, table: str, start, read) -> DataFrame:
+    """Run a streaming job over one table until every present file is processed, in a fresh
+    run folder under the shared root, and return the job's current result."""
+    from courtside.session import new_run_folder
+    run = new_run_folder(spark, f"stream-{table}")
+    output, checkpoint = os.path.join(run, "output"), os.path.join(run, "checkpoint")
+    query = start(spark, src.stream_source_path(tables_dir, table), output, checkpoint,
+                  available_now=True)
+    query.awaitTermination()
+    return read(spark, output)
+
+
+def stream_dedupe_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct landed action passed downstream once, by a streaming job."""
+    return _stream_to_end(spark, tables_dir, "play_by_play", streams.start_dedupe_actions,
+                          streams.read_deduped_actions)
+
+
+def stream_live_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live score, period and action count of every game, by a streaming job."""
+    return _stream_to_end(spark, tables_dir, "play_by_play", streams.start_live_scoreboard,
+                          streams.read_live_scoreboard)
+
+
+def stream_turnover_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running turnover counts per season and subtype, by a streaming job."""
+    return _stream_to_end(spark, tables_dir, "play_by_play", streams.start_turnover_counts,
+                          streams.read_turnover_counts)
+
+
+def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches and failures per hour of fetch time, by a streaming job."""
+    return _stream_to_end(spark, tables_dir, "game_docs", streams.start_fetch_health,
+                          streams.read_fetch_health)
+
+
+def stream_land_game_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions of each game's newest successful fetch, landed by a streaming job."""
+    return _stream_to_end(spark, tables_dir, "game_docs", streams.start_land_game_docs,
+                          streams.read_landed_game_docs)

@@ -52,11 +52,12 @@ def latest_successful_game_fetches(game_docs: DataFrame) -> DataFrame:
     return ok.join(winners, ["request_game_id", "fetch_id"], "left_semi")
 
 
-def flatten_actions(fetches: DataFrame) -> DataFrame:
+def flatten_actions(fetches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``game.actions``, stamped with the document's own ``game.gameId``
-    (not the requested id), fields renamed to snake_case.  No actions means no rows."""
-    exploded = fetches.select(F.col("game.gameId").alias("game_id"), F.inline("game.actions"))
-    return exploded.select("game_id", *[F.col(f).alias(snake_case(f)) for f in ACTION_FIELDS])
+    (not the requested id), fields renamed to snake_case, after any ``keep`` columns of the
+    fetch.  No actions means no rows."""
+    exploded = fetches.select(*keep, F.col("game.gameId").alias("game_id"), F.inline("game.actions"))
+    return exploded.select(*keep, "game_id", *[F.col(f).alias(snake_case(f)) for f in ACTION_FIELDS])
 
 
 def decode_team_details(team_details: DataFrame) -> DataFrame:

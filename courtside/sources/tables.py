@@ -38,6 +38,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def stream_source_path(tables_dir: str, name: str) -> str:
+    """Path a streaming job reads a table from: a one-name glob, so that a table stored as a
+    single Parquet file and one stored as a folder of arriving files are read alike (a file
+    stream needs a folder or a glob to list)."""
+    return os.path.join(tables_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw table, columns as the feed spells them."""
     return spark.read.parquet(table_path(tables_dir, name))
