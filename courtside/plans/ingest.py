@@ -123,13 +123,18 @@ def listed_games(responses: DataFrame) -> DataFrame:
         .select(F.col("GAME_ID").alias("game_id")).distinct()
 
 
-def ingest_batches(responses: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Each listed game with its commit batch: ids in ascending order, ``size`` per batch,
-    batch 0 first; only the last batch may be smaller."""
-    numbered = global_row_number(listed_games(responses), [F.col("game_id").asc()], "n")
+def ingest_batches_of(games: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Each game with its commit batch: ids in ascending order, ``size`` per batch, batch 0
+    first; only the last batch may be smaller."""
+    numbered = global_row_number(games.select("game_id"), [F.col("game_id").asc()], "n")
     return numbered.select("game_id", F.floor((F.col("n") - 1) / size).cast("bigint").alias("batch"))
 
 
+def ingest_batches(responses: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Commit batch of every listed game."""
+    return ingest_batches_of(listed_games(responses), size)
+
+
 def actions_for_games(games: DataFrame, game_docs: DataFrame) -> DataFrame:
     """Actions of each game's latest successful fetch, game id taken from the document."""
     fetches = latest_successful_game_fetches(game_docs)
