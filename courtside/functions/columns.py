@@ -58,7 +58,7 @@ def clock_seconds_left(clock: Column) -> Column:
 def clock_key(minute: Column, second: Column, tenth: Column, legacy: bool = False) -> Column:
     """Clock text of the clock dimension, ``PT{mm}M{ss}.{t}0S``.
 
-    ``legacy=True`` reproduces the original key builder, which pads the seconds only when the
+    ``legacy=True`` reproduces the legacy key builder, which pads the seconds only when the
     *minute* is below ten, giving keys such as ``PT05M030.00S`` and ``PT11M5.00S``.
     """
     if not legacy:

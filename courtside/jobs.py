@@ -434,3 +434,9 @@ def stream_land_game_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actions of each game's newest successful fetch, landed by a streaming job."""
     return _stream_to_end(spark, tables_dir, "game_docs", streams.start_land_game_docs,
                           streams.read_landed_game_docs)
+
+
+def build_dim_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster players with their current profile nested."""
+    return ingest.build_dim_players(src.read_roster(spark, tables_dir),
+                                    src.read_player_profiles(spark, tables_dir))

@@ -302,3 +302,13 @@ def upsert_player_profiles(player_profiles: DataFrame) -> DataFrame:
     """Current profile of every player with a usable fetch, from the latest such fetch."""
     decoded = decode_player_profiles(player_profiles)
     return latest_per_key(decoded, ["person_id"], ["fetched_at"])
+
+
+def build_dim_players(roster: DataFrame, player_profiles: DataFrame) -> DataFrame:
+    """Player dimension: every roster player with their current profile as a nested record
+    (null when no usable profile fetch exists).  The roster is the league's player list; the
+    profiles are reduced to one row per player before the join."""
+    profiles = upsert_player_profiles(player_profiles)
+    fields = [c for c in profiles.columns if c != "person_id"]
+    nested = profiles.select("person_id", F.struct(*fields).alias("profile"))
+    return roster.join(nested, "person_id", "left")

@@ -63,7 +63,7 @@ def build_dim_clock(spark: SparkSession, periods: int = 9, legacy_keys: bool = F
 
     Periods 1-4 run minutes 0-12 and overtime periods minutes 0-5, each with 60 seconds and ten
     tenths (49,200 rows for nine periods).  ``millisecond`` holds the tenth, 0-9.  The key text
-    is ``PT{mm}M{ss}.{t}0S``; ``legacy_keys`` restores the original mis-padded keys.
+    is ``PT{mm}M{ss}.{t}0S``; ``legacy_keys`` gives the legacy, mis-padded keys that older tables hold.
     """
     grid = spark.range(1, periods + 1).select(F.col("id").cast("int").alias("period")) \
         .withColumn("minute", F.explode(F.sequence(

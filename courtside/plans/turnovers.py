@@ -30,7 +30,7 @@ def turnovers_by_season(actions: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def turnovers_by_season_per_team_row(actions: DataFrame, game_logs: DataFrame) -> DataFrame:
-    """The original counting: each turnover once per row of its game in the rebuilt game-log
+    """The legacy counting: each turnover once per row of its game in the rebuilt game-log
     table (normally two), so a game's counts are multiplied by its number of log rows."""
     log_rows = game_logs.groupBy("game_id", "season_year").agg(F.count(F.lit(1)).alias("rows"))
     joined = turnovers_per_game(actions).join(log_rows, "game_id")
