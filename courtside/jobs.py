@@ -16,6 +16,7 @@ from courtside.plans import (
     games,
     ingest,
     learning,
+    lineups,
     model,
     network,
     players,
@@ -440,3 +441,13 @@ def build_dim_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster players with their current profile nested."""
     return ingest.build_dim_players(src.read_roster(spark, tables_dir),
                                     src.read_player_profiles(spark, tables_dir))
+
+
+def player_plus_minus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plus-minus of every player in every game."""
+    return lineups.player_plus_minus(src.read_actions(spark, tables_dir))
+
+
+def lineup_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lineup stints of every team in every game."""
+    return lineups.lineup_stints(src.read_actions(spark, tables_dir))

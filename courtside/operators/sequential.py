@@ -25,6 +25,10 @@ def ordered_fold(rows: DataFrame, order: list[Column], make_fold: FoldFactory, s
     """Fold ``rows`` in ``order``; ``make_fold(state)`` returns a mapInPandas function that
     starts from ``state`` (a dict key -> value) and yields the state after its rows."""
     spark = rows.sparkSession
+    if rows.count() <= chunk_rows:
+        # everything fits in one chunk: fold it in one task straight away, without staging
+        single = rows.repartition(1).sortWithinPartitions(*order)
+        return {r[key]: r[value] for r in single.mapInPandas(make_fold({}), state_schema).collect()}
     numbered = global_row_number(rows, order, "_seq")
     chunked = numbered.withColumn("_chunk", F.floor((F.col("_seq") - 1) / chunk_rows).cast("long"))
     folder = new_run_folder(spark, "ordered-fold")
