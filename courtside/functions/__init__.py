@@ -5,6 +5,7 @@ from courtside.functions.columns import (
     action_points,
     clock_key,
     clock_seconds_left,
+    rate,
     season_label,
     season_start_year,
     season_year_of_game,

@@ -68,3 +68,8 @@ def clock_key(minute: Column, second: Column, tenth: Column, legacy: bool = Fals
         .otherwise(second.cast("string"))
     return F.concat(F.lit("PT"), minute_text, F.lit("M"), second_text, F.lit("."),
                     tenth.cast("string"), F.lit("0S"))
+
+
+def rate(part: Column, whole: Column) -> Column:
+    """``part / whole`` as a double; null instead of an error when ``whole`` is 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))

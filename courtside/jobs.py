@@ -25,6 +25,7 @@ from courtside.plans import (
     teams,
     turnovers,
 )
+from courtside.session import ensure_checkpoint_dir, new_run_folder
 from courtside.sources import tables as src
 from courtside.streaming import jobs as streams
 
@@ -47,8 +48,11 @@ def build_dim_action(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_fact_play_by_play(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The action fact: landed actions keyed by the action dimension."""
+    ensure_checkpoint_dir(spark)
     actions = src.read_actions(spark, tables_dir)
-    return model.build_fact(actions, model.build_dim_action(actions))
+    # the dimension is small and used twice (its size check and the join): compute it once
+    dim = model.build_dim_action(actions).checkpoint()
+    return model.build_fact(actions, dim)
 
 
 def search_subtypes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -398,7 +402,6 @@ def similar_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stream_to_end(spark: SparkSession, tables_dir: str, table: str, start, read) -> DataFrame:
     """Run a streaming job over one table until every present file is processed, in a fresh
     run folder under the shared root, and return the job's current result."""
-    from courtside.session import new_run_folder
     run = new_run_folder(spark, f"stream-{table}")
     output, checkpoint = os.path.join(run, "output"), os.path.join(run, "checkpoint")
     query = start(spark, src.stream_source_path(tables_dir, table), output, checkpoint,

@@ -56,3 +56,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, F.col("_offset") + F.col("_local") + 1) \
         .drop("_mid", "_part", "_local", "_offset")
+
+
+def preview(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in a stated order (a top-n, planned as one sorted take)."""
+    return df.orderBy(*order).limit(n)

@@ -75,3 +75,11 @@ def merge_into_table(updates: DataFrame, name: str, root: str, keys: Sequence[st
     merged = latest_per_key(both, list(keys), [*order, "_incoming"]).drop("_incoming")
     # the merged frame reads the stored table, so it is written to a new folder before the swap
     return replace_table(merged.select(*updates.columns), name, root)
+
+
+def rebuild_table(parts: Sequence[DataFrame], name: str, root: str) -> str:
+    """Replace table ``name`` with the union (by column name) of ``parts``, as a whole."""
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return replace_table(union, name, root)

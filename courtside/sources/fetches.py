@@ -39,6 +39,25 @@ def loose_int(text: Column) -> Column:
     return F.trim(text).try_cast("double").try_cast("int")
 
 
+def game_document_schema(action_types: dict[str, T.DataType] | None = None) -> T.StructType:
+    """Schema of a game document, ``{"game": {"gameId": ..., "actions": [...]}}``.  Action
+    fields are decoded by name; integer fields are bigint, the rest text, and callers can
+    override or extend the types."""
+    ints = {"actionNumber", "period", "teamId", "personId", "xLegacy", "yLegacy", "shotDistance",
+            "isFieldGoal", "pointsTotal", "videoAvailable", "shotValue", "actionId"}
+    types = {f: (T.LongType() if f in ints else T.StringType()) for f in ACTION_FIELDS}
+    types.update(action_types or {})
+    action = T.StructType([T.StructField(f, t) for f, t in types.items()])
+    game = T.StructType([T.StructField("gameId", T.StringType()),
+                         T.StructField("actions", T.ArrayType(action))])
+    return T.StructType([T.StructField("game", game)])
+
+
+def decode_game(payload: Column) -> Column:
+    """The ``game`` struct of a game document delivered as JSON text (null when unreadable)."""
+    return F.from_json(payload, game_document_schema())["game"]
+
+
 def latest_successful_game_fetches(game_docs: DataFrame) -> DataFrame:
     """For each requested game id, its latest successful fetch (error null, document present;
     latest ``fetched_at``, ties to the larger ``fetch_id``).

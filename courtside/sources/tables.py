@@ -45,6 +45,11 @@ def stream_source_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parque[t]")
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name; catalog names resolve without regard to case."""
+    return spark.table(name)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw table, columns as the feed spells them."""
     return spark.read.parquet(table_path(tables_dir, name))

@@ -173,3 +173,16 @@ def test_components_match_union_find(spark, scale):
     expected = {p: min(group) for group in members.values() for p in group}
     got = {r.person_id: r.component for r in jobs.teammate_components(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_elo_chunked_fold_equals_single_chunk(spark):
+    from courtside.plans import ingest, ratings
+    from courtside.sources import tables as src
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    logs = ingest.upsert_game_logs(src.read_game_logs(spark, tables_dir))
+    whole = {r.team_id: (r.rating, r.games) for r in ratings.elo_team_ratings(logs).collect()}
+    chunked = {r.team_id: (r.rating, r.games) for r in ratings.elo_team_ratings(logs, chunk_games=7).collect()}
+    assert set(whole) == set(chunked)
+    for team, (rating, games) in whole.items():
+        assert chunked[team][0] == pytest.approx(rating, abs=1e-9)
+        assert chunked[team][1] == games
