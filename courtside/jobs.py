@@ -123,21 +123,24 @@ def ingest_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_all_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actions a full ingest lands, from each listed game's latest successful fetch."""
     return ingest.ingest_all_games(src.read_game_logs(spark, tables_dir),
-                                   src.read_game_docs(spark, tables_dir))
+                                   src.read_game_docs(spark, tables_dir),
+                                   src.read_game_doc_keys(spark, tables_dir))
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actions a resumed ingest lands: games above the landed high-water mark."""
     return ingest.resume_ingest(src.read_game_logs(spark, tables_dir),
                                 src.read_game_docs(spark, tables_dir),
-                                src.read_actions(spark, tables_dir))
+                                src.read_actions(spark, tables_dir),
+                                src.read_game_doc_keys(spark, tables_dir))
 
 
 def backfill_missing_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actions a back-fill lands: listed games with no landed action."""
     return ingest.backfill_missing_games(src.read_game_logs(spark, tables_dir),
                                          src.read_game_docs(spark, tables_dir),
-                                         src.read_actions(spark, tables_dir))
+                                         src.read_actions(spark, tables_dir),
+                                         src.read_game_doc_keys(spark, tables_dir))
 
 
 def single_game_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +152,8 @@ def ingest_status_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing status of every listed game."""
     return ingest.ingest_status_by_game(src.read_game_logs(spark, tables_dir),
                                         src.read_game_docs(spark, tables_dir),
-                                        src.read_actions(spark, tables_dir))
+                                        src.read_actions(spark, tables_dir),
+                                        src.read_game_doc_keys(spark, tables_dir))
 
 
 def fetch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ _ACTION_TYPES = (
 
 
 def land_in_batches(spark: SparkSession, games: DataFrame, game_docs: DataFrame, table: str,
-                    rejects_table: str, root: str, batch_size: int = ingest.BATCH_SIZE) -> LoadReport:
+                    rejects_table: str, root: str, batch_size: int = ingest.BATCH_SIZE,
+                    keys: DataFrame | None = None) -> LoadReport:
     """Append the actions of ``games`` to ``table``, ``batch_size`` games per commit in
     ascending id order, each batch committed on its own so a crash keeps the batches before
     it.  Games without a successful fetch go to ``rejects_table``; a batch without actions
@@ -62,7 +63,7 @@ def land_in_batches(spark: SparkSession, games: DataFrame, game_docs: DataFrame,
     """
     report = LoadReport()
     numbered = ingest.ingest_batches_of(games, batch_size)
-    actions = ingest.actions_for_games(games, game_docs) \
+    actions = ingest.actions_for_games(games, game_docs, keys) \
         .join(numbered.select("game_id", "batch"), "game_id")
     staged_at = new_run_folder(spark, "land-batches")
     actions.write.partitionBy("batch").parquet(staged_at)
@@ -73,8 +74,8 @@ def land_in_batches(spark: SparkSession, games: DataFrame, game_docs: DataFrame,
         append_to_table(batch, table, root, cluster_by=["game_id"])
         report.committed_batches.append(int(row["batch"]))
         report.rows += int(row["count"])
-    rejects = ingest.unfetched_games(games, game_docs).withColumn("reason", F.lit("no successful fetch")) \
-        .withColumn("recorded_at", F.current_timestamp())
+    rejects = ingest.unfetched_games(games, game_docs if keys is None else keys) \
+        .withColumn("reason", F.lit("no successful fetch")).withColumn("recorded_at", F.current_timestamp())
     report.rejects = rejects.count()
     if report.rejects:
         append_to_table(rejects, rejects_table, root)
@@ -82,28 +83,32 @@ def land_in_batches(spark: SparkSession, games: DataFrame, game_docs: DataFrame,
 
 
 def ingest_all_games(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, table: str,
-                     rejects_table: str, root: str, batch_size: int = ingest.BATCH_SIZE) -> LoadReport:
+                     rejects_table: str, root: str, batch_size: int = ingest.BATCH_SIZE,
+                     keys: DataFrame | None = None) -> LoadReport:
     """Full ingest of every listed game (a plain append: running it twice lands games twice;
-    ``dedupe_play_by_play`` repairs that, ``backfill_missing_games`` avoids it)."""
+    ``dedupe_play_by_play`` repairs that, ``backfill_missing_games`` avoids it).  ``keys`` is
+    the optional narrow read of the documents' key columns."""
     return land_in_batches(spark, ingest.listed_games(responses), game_docs, table,
-                           rejects_table, root, batch_size)
+                           rejects_table, root, batch_size, keys)
 
 
 def resume_ingest(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, table: str,
-                  rejects_table: str, root: str, batch_size: int = ingest.BATCH_SIZE) -> LoadReport:
+                  rejects_table: str, root: str, batch_size: int = ingest.BATCH_SIZE,
+                  keys: DataFrame | None = None) -> LoadReport:
     """Land the games above the high-water mark of ``table``, in batches."""
     games = ingest.games_above_mark(responses, _landed(spark, table))
     return land_in_batches(spark, _materialized(spark, games, "resume-games"), game_docs, table,
-                           rejects_table, root, batch_size)
+                           rejects_table, root, batch_size, keys)
 
 
 def backfill_missing_games(spark: SparkSession, responses: DataFrame, game_docs: DataFrame,
-                           table: str, rejects_table: str, root: str) -> LoadReport:
+                           table: str, rejects_table: str, root: str,
+                           keys: DataFrame | None = None) -> LoadReport:
     """Land every listed game without any landed action, in one commit; nothing happens when
     no game is missing, so a second run adds nothing."""
     games = _materialized(spark, ingest.missing_games(responses, _landed(spark, table)), "backfill-games")
     report = LoadReport()
-    actions = ingest.actions_for_games(games, game_docs).select(*ACTION_COLUMNS)
+    actions = ingest.actions_for_games(games, game_docs, keys).select(*ACTION_COLUMNS)
     staged_at = new_run_folder(spark, "backfill")
     actions.write.parquet(staged_at)
     staged = spark.read.schema(actions.schema).parquet(staged_at)
@@ -111,8 +116,8 @@ def backfill_missing_games(spark: SparkSession, responses: DataFrame, game_docs:
     if report.rows:
         append_to_table(staged, table, root, cluster_by=["game_id"])
         report.committed_batches.append(0)
-    rejects = ingest.unfetched_games(games, game_docs).withColumn("reason", F.lit("no successful fetch")) \
-        .withColumn("recorded_at", F.current_timestamp())
+    rejects = ingest.unfetched_games(games, game_docs if keys is None else keys) \
+        .withColumn("reason", F.lit("no successful fetch")).withColumn("recorded_at", F.current_timestamp())
     report.rejects = rejects.count()
     if report.rejects:
         append_to_table(rejects, rejects_table, root)

@@ -17,6 +17,7 @@ from courtside.sources.fetches import (
     decode_team_details,
     flatten_actions,
     latest_successful_game_fetches,
+    winning_game_fetches,
 )
 from courtside.sources.tables import ACTION_ATTRIBUTES, ACTION_COLUMNS, GAME_LOG_FIELDS
 
@@ -135,25 +136,27 @@ def ingest_batches(responses: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return ingest_batches_of(listed_games(responses), size)
 
 
-def actions_for_games(games: DataFrame, game_docs: DataFrame) -> DataFrame:
-    """Actions of each game's latest successful fetch, game id taken from the document."""
-    fetches = latest_successful_game_fetches(game_docs)
-    wanted = fetches.join(games.select(F.col("game_id").alias("request_game_id")),
-                          "request_game_id", "left_semi")
-    return flatten_actions(wanted)
+def actions_for_games(games: DataFrame, game_docs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Actions of each game's latest successful fetch, game id taken from the document.  The
+    winning fetches are narrowed to the wanted games on the key columns before any document
+    is touched."""
+    winners = winning_game_fetches(game_docs if keys is None else keys) \
+        .join(games.select(F.col("game_id").alias("request_game_id")), "request_game_id", "left_semi")
+    return flatten_actions(game_docs.join(winners.select("fetch_id"), "fetch_id", "left_semi"))
 
 
 def unfetched_games(games: DataFrame, game_docs: DataFrame) -> DataFrame:
-    """Games in ``games`` with no successful fetch: the rejects of a landing run."""
+    """Games in ``games`` with no successful fetch: the rejects of a landing run.  Pass the
+    narrow key read of the documents when there is one."""
     ok = game_docs.where(F.col("error").isNull() & F.col("game").isNotNull()) \
         .select(F.col("request_game_id").alias("game_id"))
     return games.select("game_id").join(ok, "game_id", "left_anti")
 
 
-def ingest_all_games(responses: DataFrame, game_docs: DataFrame) -> DataFrame:
+def ingest_all_games(responses: DataFrame, game_docs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Actions of every listed game from its latest successful fetch: the rows one full run
     appends.  Repeated fetches never duplicate actions."""
-    return actions_for_games(listed_games(responses), game_docs)
+    return actions_for_games(listed_games(responses), game_docs, keys)
 
 
 def games_above_mark(responses: DataFrame, landed: DataFrame) -> DataFrame:
@@ -164,10 +167,11 @@ def games_above_mark(responses: DataFrame, landed: DataFrame) -> DataFrame:
     return games.where(mark.isNull() | (F.col("game_id") > mark))
 
 
-def resume_ingest(responses: DataFrame, game_docs: DataFrame, landed: DataFrame) -> DataFrame:
+def resume_ingest(responses: DataFrame, game_docs: DataFrame, landed: DataFrame,
+                  keys: DataFrame | None = None) -> DataFrame:
     """Actions for games above the high-water mark of the landed table.  Games at or below the
     mark are not retried, even if absent; ``backfill_missing_games`` covers those."""
-    return actions_for_games(games_above_mark(responses, landed), game_docs)
+    return actions_for_games(games_above_mark(responses, landed), game_docs, keys)
 
 
 def missing_games(responses: DataFrame, landed: DataFrame) -> DataFrame:
@@ -176,9 +180,10 @@ def missing_games(responses: DataFrame, landed: DataFrame) -> DataFrame:
     return listed_games(responses).join(landed_ids, "game_id", "left_anti")
 
 
-def backfill_missing_games(responses: DataFrame, game_docs: DataFrame, landed: DataFrame) -> DataFrame:
+def backfill_missing_games(responses: DataFrame, game_docs: DataFrame, landed: DataFrame,
+                           keys: DataFrame | None = None) -> DataFrame:
     """Actions for every listed game that has no landed action."""
-    return actions_for_games(missing_games(responses, landed), game_docs)
+    return actions_for_games(missing_games(responses, landed), game_docs, keys)
 
 
 def single_game_probe(game_docs: DataFrame, game_id: str = "0041700315") -> DataFrame:
@@ -189,16 +194,18 @@ def single_game_probe(game_docs: DataFrame, game_id: str = "0041700315") -> Data
                            F.col("action_id").asc_nulls_last()).limit(1)
 
 
-def ingest_status_by_game(responses: DataFrame, game_docs: DataFrame, landed: DataFrame) -> DataFrame:
+def ingest_status_by_game(responses: DataFrame, game_docs: DataFrame, landed: DataFrame,
+                          keys: DataFrame | None = None) -> DataFrame:
     """For every listed game: landed rows, distinct action numbers, actions in the latest
     successful fetch, and whether it is complete, partial, repeated or missing."""
     games = listed_games(responses)
     counts = landed.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("landed_rows"),
         F.count_distinct("action_number").alias("distinct_actions"))
-    fetched = latest_successful_game_fetches(game_docs).select(
+    # counting one leaf of the action array reads that leaf only, not the whole documents
+    fetched = latest_successful_game_fetches(game_docs, keys).select(
         F.col("request_game_id").alias("game_id"),
-        F.size("game.actions").cast("bigint").alias("fetched_actions"))
+        F.size(F.col("game.actions.actionNumber")).cast("bigint").alias("fetched_actions"))
     fetched = fetched.where(F.col("fetched_actions") >= 0)
     joined = games.join(counts, "game_id", "left").join(fetched, "game_id", "left")
     landed_rows = F.coalesce(F.col("landed_rows"), F.lit(0))

@@ -58,17 +58,24 @@ def decode_game(payload: Column) -> Column:
     return F.from_json(payload, game_document_schema())["game"]
 
 
-def latest_successful_game_fetches(game_docs: DataFrame) -> DataFrame:
-    """For each requested game id, its latest successful fetch (error null, document present;
-    latest ``fetched_at``, ties to the larger ``fetch_id``).
-
-    The winner is chosen on the narrow key columns and the documents are then kept by a semi
-    join on ``fetch_id``, so the heavy nested payloads are never sorted or aggregated.
-    """
+def winning_game_fetches(game_docs: DataFrame) -> DataFrame:
+    """(request_game_id, fetch_id) of each requested game's latest successful fetch (error null,
+    document present; latest ``fetched_at``, ties to the larger ``fetch_id``)."""
     ok = game_docs.where(F.col("error").isNull() & F.col("game").isNotNull())
-    winners = ok.groupBy("request_game_id").agg(
+    return ok.groupBy("request_game_id").agg(
         F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
-    return ok.join(winners, ["request_game_id", "fetch_id"], "left_semi")
+
+
+def latest_successful_game_fetches(game_docs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """For each requested game id, the row of its latest successful fetch.
+
+    The winner is chosen on the key columns and the documents are then kept by a semi join on
+    ``fetch_id`` (unique per fetch), so the heavy nested payloads are never sorted or
+    aggregated.  ``keys`` is an optional narrow read of the same table (see
+    ``read_game_doc_keys``); with it the choice does not read the nested actions at all.
+    """
+    winners = winning_game_fetches(game_docs if keys is None else keys)
+    return game_docs.join(winners.select("fetch_id"), "fetch_id", "left_semi")
 
 
 def flatten_actions(fetches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -74,6 +74,17 @@ def read_game_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "game_docs")
 
 
+# Key columns of the game documents; ``game`` keeps only its id so that the nested actions are
+# not read, while Parquet's definition levels still tell whether ``game`` itself is null.
+GAME_DOC_KEYS_SCHEMA = ("fetch_id bigint, request_game_id string, fetched_at timestamp, "
+                        "error string, game struct<gameId: string>")
+
+
+def read_game_doc_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The game documents' key columns only (a narrow read of the same files)."""
+    return spark.read.schema(GAME_DOC_KEYS_SCHEMA).parquet(table_path(tables_dir, "game_docs"))
+
+
 def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_snake_case(read_table(spark, tables_dir, "roster"))
 
