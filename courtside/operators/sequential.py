@@ -21,14 +21,19 @@ FoldFactory = Callable[[dict], Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
 
 
 def ordered_fold(rows: DataFrame, order: list[Column], make_fold: FoldFactory, state_schema: str,
-                 key: str, value: str, chunk_rows: int = 1_000_000) -> dict:
+                 key: str, chunk_rows: int = 1_000_000) -> dict:
     """Fold ``rows`` in ``order``; ``make_fold(state)`` returns a mapInPandas function that
-    starts from ``state`` (a dict key -> value) and yields the state after its rows."""
+    starts from ``state`` (a dict key -> tuple of the other state columns) and yields the state
+    after its rows.  Returns the final state."""
     spark = rows.sparkSession
+
+    def as_state(result):
+        return {r[key]: tuple(v for k, v in r.asDict().items() if k != key) for r in result}
+
     if rows.count() <= chunk_rows:
         # everything fits in one chunk: fold it in one task straight away, without staging
         single = rows.repartition(1).sortWithinPartitions(*order)
-        return {r[key]: r[value] for r in single.mapInPandas(make_fold({}), state_schema).collect()}
+        return as_state(single.mapInPandas(make_fold({}), state_schema).collect())
     numbered = global_row_number(rows, order, "_seq")
     chunked = numbered.withColumn("_chunk", F.floor((F.col("_seq") - 1) / chunk_rows).cast("long"))
     folder = new_run_folder(spark, "ordered-fold")
@@ -38,6 +43,5 @@ def ordered_fold(rows: DataFrame, order: list[Column], make_fold: FoldFactory, s
     state: dict = {}
     for chunk in range(0 if last is None else last + 1):
         part = stored.where(F.col("_chunk") == chunk).repartition(1).sortWithinPartitions("_seq")
-        result = part.mapInPandas(make_fold(dict(state)), state_schema).collect()
-        state = {r[key]: r[value] for r in result}
+        state = as_state(part.mapInPandas(make_fold(dict(state)), state_schema).collect())
     return state

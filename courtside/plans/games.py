@@ -111,7 +111,8 @@ BOX_STATS = ("fga", "fgm", "fta", "ftm", "tov", "pts")
 def reconcile_box_totals(actions: DataFrame, game_logs: DataFrame) -> DataFrame:
     """Team totals counted from distinct actions that disagree with the game-log box score
     (a null log value disagrees), one row per (game, team, stat)."""
-    acts = distinct_rows(actions)
+    counted_kinds = (F.col("is_field_goal") == 1) | F.col("action_type").isin("Made Shot", "Free Throw", "Turnover")
+    acts = distinct_rows(actions.where(counted_kinds))
     made_ft = (F.col("action_type") == "Free Throw") & (F.col("shot_result") == "Made")
     counted = acts.groupBy("game_id", "team_id").agg(
         F.count_if(F.col("is_field_goal") == 1).alias("fga"),
@@ -121,8 +122,11 @@ def reconcile_box_totals(actions: DataFrame, game_logs: DataFrame) -> DataFrame:
         F.count_if(F.col("action_type") == "Turnover").alias("tov"),
         F.sum(action_points(F.col("action_type"), F.col("shot_result"), F.col("shot_value")))
         .cast("bigint").alias("pts"))
+    # teams with actions of other kinds only are still reconciled, with zero counts
+    present = actions.select("game_id", "team_id").distinct()
     logs = game_logs.select("game_id", "team_id", *[F.col(s).alias(f"log_{s}") for s in BOX_STATS])
-    joined = counted.join(logs, ["game_id", "team_id"])
+    joined = present.join(logs, ["game_id", "team_id"]).join(counted, ["game_id", "team_id"], "left") \
+        .fillna(0, subset=list(BOX_STATS))
     pairs = F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("bigint").alias("from_actions"),
                                F.col(f"log_{s}").cast("bigint").alias("from_log")) for s in BOX_STATS])
     long = joined.select("game_id", "team_id", F.inline(pairs))

@@ -24,7 +24,8 @@ def _elo_fold(base: float, k: float):
     def make(initial):
         def fold(batches):
             import pandas as pd
-            ratings = dict(initial)
+            ratings = {t: r for t, (r, _) in initial.items()}
+            played = {t: g for t, (_, g) in initial.items()}
             for pdf in batches:
                 for home, away, won in zip(pdf["home_id"], pdf["away_id"], pdf["home_win"]):
                     rh = ratings.get(home, base)
@@ -33,8 +34,12 @@ def _elo_fold(base: float, k: float):
                     delta = k * ((1.0 if won else 0.0) - expected)
                     ratings[home] = rh + delta
                     ratings[away] = ra - delta
-            yield pd.DataFrame({"team_id": pd.Series(list(ratings.keys()), dtype="int64"),
-                                "rating": pd.Series(list(ratings.values()), dtype="float64")})
+                    played[home] = played.get(home, 0) + 1
+                    played[away] = played.get(away, 0) + 1
+            teams = list(ratings)
+            yield pd.DataFrame({"team_id": pd.Series(teams, dtype="int64"),
+                                "rating": pd.Series([ratings[t] for t in teams], dtype="float64"),
+                                "games": pd.Series([played[t] for t in teams], dtype="int64")})
         return fold
     return make
 
@@ -42,19 +47,17 @@ def _elo_fold(base: float, k: float):
 def elo_team_ratings(game_logs: DataFrame, base: float = 1500.0, k: float = 20.0,
                      chunk_games: int = 1_000_000) -> DataFrame:
     """Final Elo rating and games played of every team after replaying all games (regular season
-    and playoffs, all seasons) in (date, game id) order, every team starting at ``base``."""
+    and playoffs, all seasons) in (date, game id) order, every team starting at ``base``.  The
+    result holds one row per team of the league, built from the fold's final state."""
     spark = game_logs.sparkSession
     games = elo_games(game_logs).select("game_id", "game_date", "home_id", "away_id", "home_win")
     state = ordered_fold(games, [F.col("game_date").asc_nulls_first(), F.col("game_id").asc()],
-                         _elo_fold(base, k), "team_id long, rating double", "team_id", "rating",
+                         _elo_fold(base, k), "team_id long, rating double, games long", "team_id",
                          chunk_games)
     schema = T.StructType([T.StructField("team_id", T.LongType()),
-                           T.StructField("rating", T.DoubleType())])
-    ratings = spark.createDataFrame([(int(t), float(r)) for t, r in state.items()], schema)
-    played = games.select(F.col("home_id").alias("team_id")) \
-        .unionByName(games.select(F.col("away_id").alias("team_id"))) \
-        .groupBy("team_id").agg(F.count(F.lit(1)).alias("games"))
-    return ratings.join(played, "team_id")
+                           T.StructField("rating", T.DoubleType()),
+                           T.StructField("games", T.LongType())])
+    return spark.createDataFrame([(int(t), float(r), int(g)) for t, (r, g) in state.items()], schema)
 
 
 def _srs_solver():
