@@ -21,13 +21,13 @@ def snake_case(name: str) -> str:
 def season_label(start_year: Column) -> Column:
     """Season label from its start year: 2008 gives ``2008-09`` and 1999 gives ``1999-00``."""
     year = start_year.cast("int")
-    return F.format_string("%d-%02d", year, F.pmod(year + F.lit(1), F.lit(100)))
+    return F.when(year.isNotNull(), F.format_string("%d-%02d", year, F.pmod(year + F.lit(1), F.lit(100))))
 
 
 def season_start_year(game_id: Column) -> Column:
     """Start year of a game's season: 2000 plus characters 4-5 of the game id
     (``0021900007`` belongs to the season starting in 2019)."""
-    return F.lit(2000) + F.substring(game_id, 4, 2).cast("int")
+    return F.lit(2000) + F.substring(game_id, 4, 2).try_cast("int")
 
 
 def season_year_of_game(game_id: Column) -> Column:

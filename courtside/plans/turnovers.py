@@ -49,7 +49,7 @@ def turnover_series(turnovers: DataFrame) -> DataFrame:
 def turnover_yoy_change(turnovers: DataFrame) -> DataFrame:
     """Each (season, subtype) count beside the same subtype's count one season earlier (0 when
     absent), with the change and the relative change (null when the earlier count is 0)."""
-    year = F.substring(F.col("season_year"), 1, 4).cast("int")
+    year = F.substring(F.col("season_year"), 1, 4).try_cast("int")
     current = turnovers.withColumn("_year", year)
     previous = turnovers.select(F.col("subtype").alias("_p_subtype"),
                                 (year + 1).alias("_p_year"), F.col("count").alias("_p_count"))
