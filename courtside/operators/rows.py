@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -39,15 +41,18 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 
     Rows are range-partitioned on the order and sorted inside each partition; each row gets its
     index inside the partition, and a small per-partition count, summed cumulatively, supplies the
-    offset.  Only one row per partition ever meets in a single place.  ``order`` must be total
-    (no ties) for the numbering to be reproducible.
+    offset.  Only one row per partition ever meets in a single place.  The tagged rows are
+    checkpointed once, so the counts and the numbering read the same partitioning even when the
+    input's row order is not reproducible.  ``order`` must be total (no ties) for the numbering
+    to be reproducible.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()) \
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)) \
-        .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+        .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)).checkpoint()
     sizes = tagged.groupBy("_part").agg((F.max("_local") + 1).alias("_size"))
     offsets = sizes.select(
         "_part",
