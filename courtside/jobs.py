@@ -205,6 +205,11 @@ def turnovers_by_season_per_team_row(spark: SparkSession, tables_dir: str) -> Da
                                                       load_game_logs(spark, tables_dir))
 
 
+def turnovers_by_team_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnovers per season, team and subtype over distinct actions."""
+    return turnovers.turnovers_by_team_season(src.read_actions(spark, tables_dir))
+
+
 def turnover_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One season-ordered series of counts per turnover subtype."""
     return turnovers.turnover_series(turnovers_by_season(spark, tables_dir))

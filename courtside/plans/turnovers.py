@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import season_year_of_game
+from courtside.operators.rows import distinct_rows
 from courtside.plans.model import all_attributes_present
 
 
@@ -60,3 +62,12 @@ def turnover_yoy_change(turnovers: DataFrame) -> DataFrame:
     return joined.select("season_year", "subtype", "count", prev.alias("prev_count"),
                          change.alias("change"),
                          F.when(prev != 0, change / prev).cast("double").alias("pct_change"))
+
+
+def turnovers_by_team_season(actions: DataFrame) -> DataFrame:
+    """Turnovers per season, team and exact subtype, counted over distinct actions (a repeated
+    landing does not inflate them); the season comes from the game id.  Sets the turnover mix of
+    each team beside the league trend."""
+    rows = distinct_rows(actions.where(F.col("action_type") == "Turnover"))
+    return rows.groupBy(season_year_of_game(F.col("game_id")).alias("season_year"), "team_id",
+                        F.col("sub_type").alias("subtype")).agg(F.count(F.lit(1)).alias("count"))
