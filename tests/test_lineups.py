@@ -15,6 +15,7 @@ def action(n, team, person, name, kind, desc="", points=0, clock="PT11M00.00S",
 
 
 def game(spark):
+    # a made-up five-action game for the test
     rows = [
         action(1, 1, 11, "Ann", "Made Shot", "Ann layup", 2, "PT11M50.00S"),
         action(2, 2, 21, "Bo", "Made Shot", "Bo jumper", 3, "PT11M40.00S"),
