@@ -128,3 +128,18 @@ def test_profile_weights_from_text(spark):
                                "person_id bigint, fetched_at timestamp, payload string, error string")
     got = {r.person_id: (r.first_name, r.weight) for r in ingest.upsert_player_profiles(df).collect()}
     assert got == {1: ("A", 215), 2: ("B", None)}
+
+
+def test_floater_question_on_the_star_schema_matches_raw_actions(spark):
+    import os
+
+    from conftest import data_root
+    from courtside.sources.tables import read_actions, read_roster
+    d = os.path.join(data_root(), "odd")
+    acts, roster = read_actions(spark, d), read_roster(spark, d)
+    dim = build_dim_action(acts)
+    fact = build_fact(acts, dim)
+    for made_over in (0, 5):
+        raw = sorted(map(tuple, shooting.floater_efficiency(acts, roster, made_over=made_over).collect()))
+        star = sorted(map(tuple, shooting.floater_efficiency_from_fact(fact, dim, roster, made_over=made_over).collect()))
+        assert raw == star and raw

@@ -158,3 +158,29 @@ def test_quarantine_and_fact_loads(spark, where):
     assert bag(rows_of_spark(spark.table(name("fact")))) == bag(fact)
     _, dim = rows_of_duck(con, reference_sql("build_dim_action"))
     assert bag(rows_of_spark(spark.table(name("dim")))) == bag(dim)
+
+
+def test_game_log_rebuild_and_its_rejects(spark, where):
+    root, name = where
+    d, logs, _ = tables(spark)
+    report = loads.load_game_logs(logs, name("logs"), name("rejects"), root)
+    _, expected = rows_of_duck(duck(d), reference_sql("load_game_logs"))
+    assert bag(rows_of_spark(spark.table(name("logs")))) == bag(expected)
+    failed = duck(d).execute("SELECT count(DISTINCT response_id) FROM team_game_logs WHERE error IS NOT NULL").fetchone()[0]
+    assert report.rejects == failed == spark.table(name("rejects")).count()
+
+
+def test_team_dimension_and_fetch_rejects_tables(spark, where):
+    root, name = where
+    d = os.path.join(data_root(), "odd")
+    logs, details = src.read_game_logs(spark, d), src.read_team_details(spark, d)
+    report = loads.build_dim_team(logs, details, name("dim_team"), name("rejects"), root)
+    _, expected = rows_of_duck(duck(d), reference_sql("build_dim_team"))
+    assert bag(rows_of_spark(spark.table(name("dim_team")))) == bag(expected)
+    teams = duck(d).execute(
+        "SELECT count(DISTINCT TEAM_ID) FROM team_game_logs WHERE error IS NULL AND TEAM_ID IS NOT NULL").fetchone()[0]
+    assert report.rejects == teams - len(expected)
+    loads.write_fetch_rejects(src.read_game_docs(spark, d), src.read_player_profiles(spark, d), details,
+                              name("fetch_rejects"), root)
+    _, rejects = rows_of_duck(duck(d), reference_sql("fetch_rejects"))
+    assert bag(rows_of_spark(spark.table(name("fetch_rejects")))) == bag(rejects)
