@@ -19,7 +19,7 @@ from courtside.sources.fetches import (
     latest_successful_game_fetches,
     winning_game_fetches,
 )
-from courtside.sources.tables import ACTION_ATTRIBUTES, ACTION_COLUMNS, GAME_LOG_FIELDS
+from courtside.sources.tables import ACTION_COLUMNS, GAME_LOG_FIELDS
 
 BATCH_SIZE = 100
 

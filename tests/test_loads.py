@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import duck, data_root, rows_of_duck, rows_of_spark
 from courtside import loads
 from courtside.plans import reference_sql
-from courtside.sinks.warehouse import merge_into_table, replace_table
+from courtside.sinks.warehouse import replace_table
 from courtside.sources import tables as src
 
 
