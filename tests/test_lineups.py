@@ -3,6 +3,8 @@ substitutions by last name, points credited to the players on the court."""
 
 from __future__ import annotations
 
+import pytest
+
 from courtside.plans.lineups import lineup_stints, player_plus_minus
 from courtside.sources.tables import ACTION_COLUMNS
 
@@ -41,3 +43,101 @@ def test_stints_split_at_substitutions(spark):
     stints = sorted((r.team_id, r.start_action_number, tuple(r.lineup), r.points_for, r.points_against)
                     for r in lineup_stints(game(spark)).collect())
     assert stints == [(1, 1, (11, 12), 2, 3), (1, 3, (12, 13), 4, 0), (2, 1, (21,), 3, 6)]
+
+
+def replay(rows):
+    """Brute-force on-court replay of distinct team actions, one game after another, in plain
+    Python; returns stints and plus-minus like the jobs."""
+    import re
+    from collections import defaultdict
+
+    sub = re.compile(r"^SUB:\s*(.+?)\s+FOR\s+(.+?)\s*$")
+
+    def points(r):
+        if r["actionType"] == "Made Shot":
+            return r["shotValue"] or 0
+        return 1 if r["actionType"] == "Free Throw" and r["shotResult"] == "Made" else 0
+
+    def elapsed(r):
+        m = re.match(r"^PT(\d+)M(\d+(?:\.\d+)?)S$", r["clock"] or "")
+        length = 720 if r["period"] <= 4 else 300
+        offset = (r["period"] - 1) * 720 if r["period"] <= 4 else 2880 + (r["period"] - 5) * 300
+        left = int(m.group(1)) * 60 + float(m.group(2)) if m else length
+        return offset + length - left
+
+    games = defaultdict(list)
+    for r in rows:
+        if r["teamId"] != 0:
+            games[r["gameId"]].append(r)
+    stints, totals = [], defaultdict(lambda: [0, 0])
+    for game, acts in games.items():
+        acts.sort(key=lambda r: (r["period"], r["actionNumber"], r["actionId"], r["teamId"],
+                                 r["personId"], r["description"]))
+        teams = sorted({r["teamId"] for r in acts})
+        by_name = {}
+        for r in acts:
+            name = (r["playerName"] or "").strip()
+            if r["personId"] and name:
+                by_name.setdefault((r["teamId"], name), r["personId"])
+        for period in sorted({r["period"] for r in acts}):
+            rows_p = [r for r in acts if r["period"] == period]
+
+            def match(r):
+                return sub.match(r["description"] or "") if r["actionType"] == "Substitution" else None
+            on, seen = {t: set() for t in teams}, {t: set() for t in teams}
+            for r in rows_p:
+                t, p, m = r["teamId"], r["personId"], match(r)
+                if m:
+                    out = by_name.get((t, m.group(2).strip()))
+                    if out is not None and out not in seen[t]:
+                        on[t].add(out)
+                        seen[t].add(out)
+                    if p:
+                        seen[t].add(p)
+                elif p and p not in seen[t]:
+                    on[t].add(p)
+                    seen[t].add(p)
+            opened = {t: [rows_p[0]["actionNumber"], elapsed(rows_p[0]), 0, 0] for t in teams}
+
+            def close(t, r):
+                n, e, pf, pa = opened[t]
+                stints.append((game, t, period, tuple(sorted(on[t])), n, r["actionNumber"], pf, pa))
+                for player in on[t]:
+                    totals[(game, t, player)][0] += pf
+                    totals[(game, t, player)][1] += pa
+            for r in rows_p:
+                t, p, m = r["teamId"], r["personId"], match(r)
+                if m:
+                    close(t, r)
+                    on[t].discard(by_name.get((t, m.group(2).strip())))
+                    if p:
+                        on[t].add(p)
+                    opened[t] = [r["actionNumber"], elapsed(r), 0, 0]
+                elif points(r) > 0:
+                    for u in teams:
+                        opened[u][2 if u == t else 3] += points(r)
+            for t in teams:
+                close(t, rows_p[-1])
+    plus_minus = {k: tuple(v) for k, v in totals.items() if v[0] + v[1] > 0}
+    return sorted(stints), plus_minus
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lineups_match_replay_on_whole_tables(spark, scale):
+    import os
+
+    from conftest import data_root, duck
+    from courtside.sources.tables import read_actions
+    d = os.path.join(data_root(), scale)
+    cur = duck(d).execute("SELECT DISTINCT * FROM play_by_play")
+    names = [c[0] for c in cur.description]
+    rows = [dict(zip(names, r)) for r in cur.fetchall()]
+    want_stints, want_pm = replay(rows)
+    acts = read_actions(spark, d)
+    got_stints = sorted((r.game_id, r.team_id, r.period, tuple(r.lineup), r.start_action_number,
+                         r.end_action_number, r.points_for, r.points_against)
+                        for r in lineup_stints(acts).collect())
+    assert got_stints == want_stints
+    got_pm = {(r.game_id, r.team_id, r.person_id): (r.points_for, r.points_against)
+              for r in player_plus_minus(acts).collect()}
+    assert got_pm == want_pm
