@@ -68,3 +68,18 @@ def test_landing_records_failed_fetches(spark):
     rejects = streams.read_landing_rejects(spark, output)
     expected = duck(tables_dir).execute("SELECT count(*) FROM game_docs WHERE error IS NOT NULL").fetchone()[0]
     assert rejects.count() == expected
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_stream_one_file_per_batch_matches_batch(spark, name):
+    table, start, read = CASES[name]
+    tables_dir = os.path.join(data_root(), "odd")
+    scratch = tempfile.mkdtemp(prefix="courtside-stream-")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    split_into_files(os.path.join(tables_dir, f"{table}.parquet"), landing, 4)
+    output, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    query = start(spark, landing, output, checkpoint, available_now=True, max_files=1)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 3
+    assert_same_rows(read(spark, output), duck(tables_dir), reference_sql(name))
