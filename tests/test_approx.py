@@ -76,5 +76,5 @@ def test_sample_size_per_season_and_repeatable(spark, scale):
         sd = math.sqrt(n * 0.01 * 0.99)
         assert abs(got.get(season, 0) - 0.01 * n) <= 4 * sd + 1
     again = jobs.sample_actions_by_season(spark, tables_dir)
-    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
+    assert sorted(map(repr, sample.collect())) == sorted(map(repr, again.collect()))
     assert sample.columns[-1] == "season_year" and len(sample.columns) == 25
