@@ -201,3 +201,35 @@ def write_fetch_rejects(game_docs: DataFrame, player_profiles: DataFrame, team_d
 def turnovers_by_season(actions: DataFrame, responses: DataFrame, table: str, root: str) -> None:
     """Replace the season-turnover table."""
     replace_table(turnovers.turnovers_by_season(actions, responses), table, root)
+
+
+@dataclass
+class WarehouseNames:
+    """Catalog names of the warehouse tables; ``prefix`` is prepended to each (a database
+    such as ``"stats."`` or a table prefix)."""
+    prefix: str = ""
+
+    def __getattr__(self, name: str) -> str:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return f"{self.prefix}{name}"
+
+
+def refresh_warehouse(spark: SparkSession, responses: DataFrame, game_docs: DataFrame,
+                      team_details: DataFrame, player_profiles: DataFrame, root: str,
+                      names: WarehouseNames | None = None, keys: DataFrame | None = None) -> dict:
+    """Bring every warehouse table up to date from the landed feed, in dependency order:
+    game logs (rebuilt), landed actions (back-filled), player profiles (merged), team
+    dimension, action dimension and fact (rebuilt together), season turnovers and fetch
+    rejects.  Returns what each step wrote."""
+    n = names or WarehouseNames()
+    report = {"game_logs": load_game_logs(responses, n.game_logs, n.game_log_rejects, root)}
+    report["play_by_play"] = backfill_missing_games(spark, responses, game_docs, n.play_by_play,
+                                                    n.ingest_rejects, root, keys)
+    upsert_player_profiles(player_profiles, n.player_profiles, root)
+    report["dim_team"] = build_dim_team(responses, team_details, n.dim_team, n.team_rejects, root)
+    landed = spark.table(n.play_by_play)
+    build_dim_action_and_fact(landed, n.dim_action, n.fact_play_by_play, root)
+    turnovers_by_season(landed, responses, n.turnovers_by_season, root)
+    write_fetch_rejects(game_docs, player_profiles, team_details, n.fetch_rejects, root)
+    return report

@@ -184,3 +184,26 @@ def test_team_dimension_and_fetch_rejects_tables(spark, where):
                               name("fetch_rejects"), root)
     _, rejects = rows_of_duck(duck(d), reference_sql("fetch_rejects"))
     assert bag(rows_of_spark(spark.table(name("fetch_rejects")))) == bag(rejects)
+
+
+def test_refresh_warehouse_builds_every_table(spark, where):
+    root, name = where
+    d = os.path.join(data_root(), "odd")
+    names = loads.WarehouseNames(prefix=name("wh") + "_")
+    report = loads.refresh_warehouse(spark, src.read_game_logs(spark, d), src.read_game_docs(spark, d),
+                                     src.read_team_details(spark, d), src.read_player_profiles(spark, d),
+                                     root, names, src.read_game_doc_keys(spark, d))
+    con = duck(d)
+    for table, sql in (("game_logs", "load_game_logs"), ("dim_team", "build_dim_team"),
+                       ("player_profiles", "upsert_player_profiles"), ("fetch_rejects", "fetch_rejects")):
+        _, expected = rows_of_duck(con, reference_sql(sql))
+        assert bag(rows_of_spark(spark.table(getattr(names, table)))) == bag(expected), table
+    assert bag(rows_of_spark(spark.table(names.play_by_play))) == expected_full(d)
+    assert report["play_by_play"].rows > 0
+    # a second refresh lands nothing new and leaves the actions as they are
+    again = loads.refresh_warehouse(spark, src.read_game_logs(spark, d), src.read_game_docs(spark, d),
+                                    src.read_team_details(spark, d), src.read_player_profiles(spark, d),
+                                    root, names)
+    assert again["play_by_play"].rows == 0
+    assert bag(rows_of_spark(spark.table(names.play_by_play))) == expected_full(d)
+    assert spark.table(names.fact_play_by_play).count() > 0
