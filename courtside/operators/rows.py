@@ -66,3 +66,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 def preview(df: DataFrame, order: Sequence[Column | str], n: int = 20) -> DataFrame:
     """The first ``n`` rows in a stated order (a top-n, planned as one sorted take)."""
     return df.orderBy(*order).limit(n)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows (counted unless
+    ``rows`` is given); otherwise unchanged, so the join falls back to a shuffle join."""
+    if rows is None:
+        rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import clock_key
-from courtside.operators.rows import global_row_number
+from courtside.operators.rows import broadcast_if_small, global_row_number
 from courtside.sources.tables import ACTION_ATTRIBUTES, ACTION_COLUMNS
 
 # Columns of the action dimension, as stored.
@@ -50,9 +50,7 @@ def build_fact(actions: DataFrame, dim_action: DataFrame, dim_rows: int | None =
     so it is broadcast when its row count (``dim_rows``, counted if not given) is within
     ``DIM_ACTION_BROADCAST_ROWS``; beyond that the join falls back to a shuffle join.
     """
-    if dim_rows is None:
-        dim_rows = dim_action.count()
-    dim = F.broadcast(dim_action) if dim_rows <= DIM_ACTION_BROADCAST_ROWS else dim_action
+    dim = broadcast_if_small(dim_action, DIM_ACTION_BROADCAST_ROWS, dim_rows)
     joined = actions.join(dim, list(ACTION_ATTRIBUTES), "inner")
     kept = [c for c in ACTION_COLUMNS if c not in FACT_DROPPED]
     return joined.select(*kept, "action_key")
