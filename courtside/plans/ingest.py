@@ -59,12 +59,18 @@ def _response_flags(ok_rows: DataFrame) -> DataFrame:
         F.bool_or(_not_numeric(F.col("AVAILABLE_FLAG"))).alias("bad_flag"))
 
 
-def load_game_logs(responses: DataFrame) -> DataFrame:
+def load_game_logs(responses: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """Rebuild the game-log table: for each (season, season type) only the latest successful
     response is used (latest ``fetched_at``, ties to the larger ``response_id``); its records
     keep their values under snake_case names, with the flag cleaned and the season type tagged.
-    Failed requests contribute nothing."""
+    Failed requests contribute nothing.  ``first`` and ``last`` optionally limit the seasons by
+    start year (inclusive); by default every landed season is rebuilt."""
     ok = responses.where(F.col("error").isNull())
+    start = F.substring(F.col("SEASON_YEAR"), 1, 4).try_cast("int")
+    if first is not None:
+        ok = ok.where(start >= first)
+    if last is not None:
+        ok = ok.where(start <= last)
     winners = ok.groupBy("SEASON_YEAR", "season_type").agg(
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
     chosen = ok.join(winners, [ok["SEASON_YEAR"].eqNullSafe(winners["SEASON_YEAR"]),

@@ -143,3 +143,16 @@ def test_floater_question_on_the_star_schema_matches_raw_actions(spark):
         raw = sorted(map(tuple, shooting.floater_efficiency(acts, roster, made_over=made_over).collect()))
         star = sorted(map(tuple, shooting.floater_efficiency_from_fact(fact, dim, roster, made_over=made_over).collect()))
         assert raw == star and raw
+
+
+def test_game_log_rebuild_limited_to_a_season_range(spark):
+    import os
+
+    from conftest import data_root
+    from courtside.sources.tables import read_game_logs
+    logs = read_game_logs(spark, os.path.join(data_root(), "sf0.01"))
+    every = ingest.load_game_logs(logs)
+    some = ingest.load_game_logs(logs, first=2005, last=2009)
+    seasons = {r.season_year for r in some.select("season_year").distinct().collect()}
+    assert seasons and all("2005" <= s[:4] <= "2009" for s in seasons)
+    assert some.count() == every.where(F.substring("season_year", 1, 4).between("2005", "2009")).count()
