@@ -19,6 +19,9 @@ DIM_ACTION_COLUMNS = ("shot_result", "is_field_goal", "action_type", "sub_type",
 # Descriptive columns the fact drops: the four attributes and three name columns.
 FACT_DROPPED = ACTION_ATTRIBUTES + ("player_name", "player_name_i", "team_tricode")
 
+# Number of ranges used to number small, bounded tables such as the action dimension.
+SMALL_RANGES = 4
+
 # Longest action dimension that is still shipped whole to every task when building the fact.
 DIM_ACTION_BROADCAST_ROWS = 100_000
 
@@ -37,7 +40,8 @@ def build_dim_action(actions: DataFrame) -> DataFrame:
     """
     combos = actions.select(*ACTION_ATTRIBUTES).distinct()
     order = [F.col(c).asc_nulls_first() for c in ACTION_ATTRIBUTES]
-    keyed = global_row_number(combos, order, name="action_key")
+    # the dimension is bounded by the feed's vocabulary: a few ranges suffice on any cluster
+    keyed = global_row_number(combos, order, name="action_key", partitions=SMALL_RANGES)
     return keyed.select("shot_result", "is_field_goal", "action_type", "sub_type",
                         F.col("action_key").cast("int").alias("action_key"))
 
