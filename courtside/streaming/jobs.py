@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from courtside.functions.columns import score_value, season_year_of_game, snake_case
 from courtside.operators.rows import latest_per_key
@@ -25,10 +26,11 @@ from courtside.sources.fetches import flatten_actions
 from courtside.sources.tables import ACTION_COLUMNS
 
 
-def stream_of(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Streaming read of Parquet files under ``path``; the schema is taken from the files
-    already there."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+def stream_of(spark: SparkSession, path: str, max_files: int | None = None,
+              schema: StructType | str | None = None) -> DataFrame:
+    """Streaming read of Parquet files under ``path``.  Without ``schema`` it is taken from the
+    files already there; give it explicitly to start on an empty landing folder."""
+    reader = spark.readStream.schema(schema if schema is not None else spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -58,10 +60,11 @@ def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start_dedupe_actions(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
+                         available_now: bool = False, max_files: int | None = None,
+                  schema: StructType | str | None = None) -> StreamingQuery:
     """Pass each distinct whole action row downstream once (append-only Parquet output).  The
     set of rows already passed on lives in the checkpoint's state store."""
-    distinct = _actions(stream_of(spark, source, max_files)).dropDuplicates()
+    distinct = _actions(stream_of(spark, source, max_files, schema)).dropDuplicates()
     writer = distinct.writeStream.format("parquet").option("path", output).outputMode("append")
     return _run(writer, checkpoint, available_now)
 
@@ -74,10 +77,11 @@ def read_deduped_actions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_live_scoreboard(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
+                          available_now: bool = False, max_files: int | None = None,
+                  schema: StructType | str | None = None) -> StreamingQuery:
     """Current score, period and distinct action count of every game, re-emitted for the
     games each micro-batch touches."""
-    acts = _actions(stream_of(spark, source, max_files)).dropDuplicates()
+    acts = _actions(stream_of(spark, source, max_files, schema)).dropDuplicates()
     board = acts.groupBy("game_id").agg(
         F.max(score_value(F.col("score_home"))).alias("home_score"),
         F.max(score_value(F.col("score_away"))).alias("away_score"),
@@ -96,10 +100,11 @@ def read_live_scoreboard(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_turnover_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
+                          available_now: bool = False, max_files: int | None = None,
+                  schema: StructType | str | None = None) -> StreamingQuery:
     """Turnovers per season and exact subtype over distinct rows, kept current.  Only turnover
     rows enter the de-duplication state."""
-    acts = _actions(stream_of(spark, source, max_files)).where(F.col("action_type") == "Turnover").dropDuplicates()
+    acts = _actions(stream_of(spark, source, max_files, schema)).where(F.col("action_type") == "Turnover").dropDuplicates()
     counts = acts.groupBy(season_year_of_game(F.col("game_id")).alias("season_year"),
                           F.col("sub_type").alias("subtype")).agg(F.count(F.lit(1)).alias("count"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(output))
@@ -117,9 +122,10 @@ def read_turnover_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_fetch_health(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
+                       available_now: bool = False, max_files: int | None = None,
+                  schema: StructType | str | None = None) -> StreamingQuery:
     """Fetches and failures per whole UTC hour of fetch time; late rows still count."""
-    docs = stream_of(spark, source, max_files)
+    docs = stream_of(spark, source, max_files, schema)
     hourly = docs.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("error").isNotNull()).alias("failures"))
@@ -174,12 +180,13 @@ def _land_documents(output: str):
 
 
 def start_land_game_docs(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
+                         available_now: bool = False, max_files: int | None = None,
+                  schema: StructType | str | None = None) -> StreamingQuery:
     """Land every successful game document once; a later successful fetch of a game replaces
     its earlier actions, failed and repeated fetches change nothing, failures go to rejects."""
     empty = spark.createDataFrame([], WINNER_SCHEMA)
     empty.write.mode("ignore").parquet(os.path.join(output, "winners", "batch_id=-1"))
-    docs = stream_of(spark, source, max_files)
+    docs = stream_of(spark, source, max_files, schema)
     writer = docs.writeStream.foreachBatch(_land_documents(output))
     return _run(writer, checkpoint, available_now)
 

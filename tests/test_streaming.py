@@ -83,3 +83,20 @@ def test_stream_one_file_per_batch_matches_batch(spark, name):
     query.awaitTermination()
     assert query.lastProgress is not None and query.lastProgress["batchId"] >= 3
     assert_same_rows(read(spark, output), duck(tables_dir), reference_sql(name))
+
+
+def test_stream_starts_on_an_empty_landing_folder_with_a_schema(spark):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    table = os.path.join(tables_dir, "play_by_play.parquet")
+    schema = spark.read.parquet(table).schema
+    scratch = tempfile.mkdtemp(prefix="courtside-stream-")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    output, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    streams.start_live_scoreboard(spark, landing, output, checkpoint, available_now=True,
+                                  schema=schema).awaitTermination()
+    os.link(table, os.path.join(landing, "part-0.parquet"))
+    streams.start_live_scoreboard(spark, landing, output, checkpoint, available_now=True,
+                                  schema=schema).awaitTermination()
+    assert_same_rows(streams.read_live_scoreboard(spark, output), duck(tables_dir),
+                     reference_sql("stream_live_scoreboard"))
