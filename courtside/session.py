@@ -2,22 +2,25 @@
 
 Jobs never create their own session; they receive one.  ``build_session`` is a convenience for
 command-line runs and tests.  Lineage cuts (``DataFrame.checkpoint``) and streaming checkpoints go
-under the cluster's ``spark.checkpoint.dir``; only a local-mode session without that setting gets
-a private temporary folder.
+under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "courtside", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution on and the web UI off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with adaptive execution on and the web UI off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, where jobs keep checkpoints and staged
+    tables; on a cluster it must be a folder that every executor shares.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -32,33 +35,28 @@ def build_session(app_name: str = "courtside", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """Folder every executor can reach, for checkpoints and staged output.
+    """The configured ``spark.checkpoint.dir``: the folder every executor can reach, for
+    checkpoints and staged output.
 
-    It is the configured ``spark.checkpoint.dir``.  A local-mode session without one gets a fresh
-    temporary folder (one machine is the whole cluster there); a cluster session without one is an
-    error, because a machine-local folder would not survive the loss of that machine.
+    Spark reads that setting when the session starts, so a session without it gets an error that
+    says how to set it rather than a folder that other machines cannot see.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="courtside-shared-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+        raise RuntimeError(
+            "this job needs spark.checkpoint.dir, a folder shared by all executors: start the "
+            "session with it, for example build_session(checkpoint_dir='/shared/checkpoints')")
+    return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
