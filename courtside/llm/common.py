@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,22 @@ def map_slices(df: DataFrame, schema: str,
     return df.mapInArrow(run, schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows that come sorted by the first one, cut only between its values: the last
+    group of a batch waits for the rest of it."""
+    held: list[np.ndarray] | None = None
+    for batch in batches:
+        columns = [c.to_numpy() for c in batch.columns]
+        if held is not None:
+            columns = [np.concatenate(pair) for pair in zip(held, columns)]
+        cut = np.searchsorted(columns[0], columns[0][-1]) if len(columns[0]) else 0
+        held = [c[cut:] for c in columns]
+        if cut:
+            yield [c[:cut] for c in columns]
+    if held is not None and len(held[0]):
+        yield held
+
+
 def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 

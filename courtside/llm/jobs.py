@@ -17,6 +17,7 @@ from courtside.llm import (
     line_dedup,
     mixing,
     neighbours,
+    passages,
     quality,
     simhash,
     tokens,
@@ -70,6 +71,11 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that also start elsewhere in the corpus."""
+    return passages.repeated_passages(read(spark, tables_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is a multiple of 100."""
     vectors = read(spark, tables_dir, "embeddings")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.common import in_fold, map_slices, type_of, utf8
@@ -120,10 +120,12 @@ def fit_languages(documents: DataFrame, max_rows: int = 4_000) -> LanguageModel
     languages and, within each, by a hash of the id.  None if there are none."""
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
                             & (F.col("lang") != UNKNOWN))
-    each = max(1, max_rows // max(1, known.select("lang").distinct().count()))
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(place)) \
-        .where(F.col("_n") <= each).select("doc_id", "lang").distinct()
+    counts = known.groupBy("lang").count()
+    each = max(1, max_rows // max(1, counts.count()))
+    # every language's share of ids to take; one pass, and no language's rows need to meet
+    shares = counts.select("lang", (F.lit(float(each)) / F.col("count")).alias("_share"))
+    chosen = known.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang") \
+        .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("_share") * float(1 << 30))
 
     def featurise():
         def rows(lang, text):
@@ -133,7 +135,7 @@ def fit_languages(documents: DataFrame, max_rows: int = 4_000) -> LanguageModel
                 yield name, used.astype(np.int16).tobytes(), shares[used].tobytes()
         return rows
 
-    rows = map_slices(known.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", utf8("text")),
+    rows = map_slices(chosen.select("lang", utf8("text")),
                       "lang string, slots binary, shares binary", featurise).collect()
     if not rows:
         return None

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.operators.rows import global_row_number
+from courtside.operators.rows import broadcast_if_small, global_row_number
 from courtside.session import ensure_checkpoint_dir
 
 #: Rates are whole numbers of this unit, so that rounding them to copies is exact arithmetic.
@@ -113,37 +113,47 @@ def cell_rates(cells: DataFrame, targets: DataFrame, most: int) -> DataFrame:
           - F.floor((F.col("_upto") - F.col("_part") + UNIT // 2) / UNIT)) / F.col("n")).alias("extra"))
 
 
+def mixing_plan(sized: DataFrame, weights: tuple[float, ...], share: float, most: int) -> DataFrame:
+    """Copies by (source, size), with each source's size and target, for rows of (source, size)."""
+    cells = sized.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
+    sources = cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
+    targets = source_targets(sources, weights, share, most).checkpoint()
+    return cell_rates(cells, targets, most).alias("p").join(
+        targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))) \
+        .select("p.*", "source_size", "target").checkpoint()
+
+
+def with_copies(sized: DataFrame, plan: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+    """Columns of ``sized`` (which has doc_id, source and size), source_size, target and copies."""
+    small = broadcast_if_small(plan, broadcast_rows)
+    chance = F.pmod(F.xxhash64("doc_id", "d.size"), F.lit(1 << 30)) / float(1 << 30)
+    return sized.alias("d").join(small.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
+                                 & (F.col("d.size") == F.col("p.size"))) \
+        .select("d.*", "source_size", "target",
+                (F.col("base") + (chance < F.col("extra")).cast("int")).cast("int").alias("copies"))
+
+
 def mixture(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
             most: int = 2) -> DataFrame:
     """Copies of every document in a mix that meets the sources' target sizes.
 
     Returns, for every row of ``documents``: doc_id, size (words), source_size, target (both of its
     source), copies (0 to ``most``) and taken (size times copies).  The choice of the documents
-    that get the larger of two neighbouring numbers of copies hangs on a hash of the id and text
-    size only, so reruns agree.  A null source is a source of its own; empty texts have size 0.
+    that get the larger of two neighbouring numbers of copies hangs on a hash of id and size only,
+    so reruns agree.  A null source is a source of its own; empty texts have size 0.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    cells = sized.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
-    targets = source_targets(cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size")),
-                             weights, share, most).checkpoint()
-    plan = cell_rates(cells, targets, most).alias("p").join(
-        targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))) \
-        .select("p.*", "source_size", "target").checkpoint()
-    chance = F.pmod(F.xxhash64("doc_id", "d.size"), F.lit(1 << 30)) / float(1 << 30)
-    return sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
-                                 & (F.col("d.size") == F.col("p.size"))) \
-        .withColumn("copies", (F.col("base") + (chance < F.col("extra")).cast("int")).cast("int")) \
-        .select("doc_id", "d.size", "source_size", "target", "copies",
-                (F.col("d.size") * F.col("copies")).alias("taken"))
+    return with_copies(sized, mixing_plan(sized, weights, share, most)).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                     most: int = 2) -> DataFrame:
-    """The mix itself: each row of ``documents`` as often as ``mixture`` says.  Rows that repeat an
-    id get the copies of that id each."""
-    copies = mixture(documents, weights, share, most).where("copies > 0") \
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return documents.join(copies, documents["doc_id"].eqNullSafe(F.col("_id"))) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
-        .select(*[documents[c] for c in documents.columns])
+    """The mix itself: each row of ``documents`` as often as ``mixture`` says."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    sized = documents.select(F.struct("*").alias("row"), "doc_id", "source",
+                             word_count(F.col("text")).alias("size"))
+    plan = mixing_plan(sized.select("source", "size"), weights, share, most)
+    return with_copies(sized, plan).where("copies > 0") \
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

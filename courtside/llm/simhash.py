@@ -12,7 +12,6 @@ which the walk starts with no bits spent.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import map_slices, type_of, utf8
+from courtside.llm.common import map_slices, type_of, utf8, whole_groups
 from courtside.session import ensure_checkpoint_dir
 
 ONE = np.uint64(1)
@@ -38,7 +37,8 @@ def fingerprint(text: bytes | None, words: int, digest: Callable[[bytes], int])
 
 
 def fingerprints(documents: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """(doc_id, fp) for every row: the fingerprint as a signed 64-bit number.
+    """(doc_id, row, fp) for every row: a hash of id and text, and the fingerprint as a signed
+    64-bit number.
 
     ASCII letters are lower-cased and ASCII white space separates words.  A text of fewer words
     than a shingle is one shingle; null and empty texts get 0.
@@ -49,12 +49,12 @@ def fingerprints(documents: DataFrame, words: int = 3, seed: int = 42) -> DataFr
         def digest(shingle: bytes) -> int:
             return xxh64_intdigest(shingle, seed)
 
-        def rows(doc_id, text):
-            return [(d, fingerprint(t, words, digest)) for d, t in zip(doc_id, text)]
+        def rows(doc_id, row, text):
+            return [(d, r, fingerprint(t, words, digest)) for d, r, t in zip(doc_id, row, text)]
         return rows
 
-    return map_slices(documents.select("doc_id", utf8("text")),
-                      f"doc_id {type_of(documents, 'doc_id')}, fp long", maker)
+    return map_slices(documents.select("doc_id", F.xxhash64("doc_id", "text"), utf8("text")),
+                      f"doc_id {type_of(documents, 'doc_id')}, row long, fp long", maker)
 
 
 def trie_pairs(values: np.ndarray, starts: np.ndarray, distance: int,
@@ -146,22 +146,13 @@ def fingerprint_links(prints: DataFrame, distance: int = 2, crowd: int = 200_000
         .select(F.xxhash64("block", "value", "key").alias("subtree"), "fp").distinct()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # rows come sorted; the last subtree of a batch waits for the rest of it
-        held = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        for batch in itertools.chain(batches, [None]):
-            key, fp = held
-            if batch is not None:
-                key = np.concatenate([key, batch.column(0).to_numpy()])
-                fp = np.concatenate([fp, batch.column(1).to_numpy().view(np.uint64)])
-            cut = np.searchsorted(key, key[-1]) if batch is not None and len(key) else len(key)
-            held, key, fp = (key[cut:], fp[cut:]), key[:cut], fp[:cut]
+        for key, fp in whole_groups(batches):
+            fp = fp.view(np.uint64)
             order = np.lexsort((fp, key))
             key, fp = key[order], fp[order]
             starts = np.concatenate([[0], np.flatnonzero(np.diff(key)) + 1, [len(key)]])
-            if len(key):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.view(np.int64)) for x in spanning_links(fp, starts, distance)],
-                    names=["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x.view(np.int64)) for x in spanning_links(fp, starts, distance)], names=["a", "b"])
 
     n = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return groups.repartition(n, "subtree").sortWithinPartitions("subtree") \
@@ -196,32 +187,36 @@ def connected_numbers(links: DataFrame) -> DataFrame:
             .where("a != b").distinct().checkpoint()
 
 
-def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``documents``.
-
-    Documents whose fingerprints differ in at most ``distance`` bits are linked; component_id is
-    the smallest doc_id that links reach, its own included.  Equal fingerprints are joined once,
-    however many documents share one.  A null doc_id sorts after every other id.
-    """
+def grouped(documents: DataFrame, words: int, distance: int) -> DataFrame:
+    """(doc_id, row, fp, first): first is the (doc_id, row) that comes first in the row's group."""
     ensure_checkpoint_dir(documents.sparkSession)
     prints = fingerprints(documents, words).checkpoint()
     roots = connected_numbers(fingerprint_links(prints, distance)).checkpoint()
-    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first")) \
+    # equal fingerprints are joined once, however many documents share one; null ids come last
+    firsts = prints.groupBy("fp").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row")).alias("first")) \
         .join(roots, F.col("fp") == F.col("node"), "left") \
         .select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    smallest = first.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = first.join(smallest, "root").select("fp", "component_id")
-    return prints.join(members, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    smallest = firsts.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(firsts.select("fp", "root").join(smallest, "root").drop("root"), "fp")
+
+
+def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of ``documents``.
+
+    Documents whose fingerprints differ in at most ``distance`` bits are linked; component_id is
+    the smallest doc_id that links reach, its own included (null only if no id is known there).
+    """
+    return grouped(documents, words, distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest doc_id.
+    """One row of each group of near duplicates: that with the smallest doc_id.
 
-    Rows that repeat an id keep one row between them; rows with a null id stay only if their whole
-    group has none.
+    Of rows that repeat both id and text one stays; different texts under one id are different
+    documents.
     """
-    kept = near_duplicates(documents, words, distance) \
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi") \
-        .dropDuplicates(["doc_id"])
+    kept = grouped(documents, words, distance).select(F.col("first.row").alias("_row")).distinct()
+    return documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, "_row", "left_semi") \
+        .dropDuplicates(["_row"]).drop("_row")
