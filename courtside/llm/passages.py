@@ -10,9 +10,10 @@ corpus' size.  Prefix-free parsing sorts far fewer things:
 * The dictionary of phrases is put in order by trigger, then by content.  Phrases that stand there
   more than once repeat as a whole, which settles nearly all of a repetitive corpus.
 * Only phrases that share a trigger but differ can share a part.  Of each such phrase, one
-  occurrence is taken apart into its strings, and these are put in order the same way.
+  occurrence is taken apart into runs of a few strings, ordered by the bytes all strings of a run
+  have in common, and then, where those are shared but the runs differ, into single strings.
 
-Hashes are compared instead of strings: 128 bits for phrases and 96 bits for single strings.
+Hashes are compared instead of strings, at least 96 bits of them.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from pyspark.sql import functions as F
 from courtside.llm.common import map_slices, type_of, utf8, whole_groups
 from courtside.session import ensure_checkpoint_dir
 
-GRAM = 32            # bytes under the rolling hash that picks triggers
-CHUNK = 1 << 20      # bytes hashed at a time; a place in a chunk fits in 20 bits
+GRAM = 64            # bytes under the rolling hash that picks triggers
+RUN = 8              # strings that are compared together before they are compared one by one
+CHUNK = 1 << 18      # bytes hashed at a time; a place in a chunk fits in the low bits of a hash
 ROWS = "key long, mark long, row long, first long, last long, state int"
 REPEATED, DIFFERS = 1, 2
+SPREAD = 0x5851F42D4C957F2D  # an odd number that spreads places over all keys
 
 
 class RollingHash:
@@ -131,7 +134,7 @@ def send(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     key, mark, row, first, last = (c[order] for c in columns)
     settled = ~head & (state == REPEATED)
     keep = ~settled
-    key = np.where(head, key, row * 31 + first * 0x5851F42D4C957F2D)
+    key = np.where(head, key, row * 31 + first * SPREAD)
     r, f, l = row[settled], first[settled], last[settled]
     if len(r):
         order = np.lexsort((f, r))
@@ -140,7 +143,7 @@ def send(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         begin, end = np.concatenate([[0], cut + 1]), np.concatenate([cut, [len(r) - 1]])
         r, f, l = r[begin], f[begin], l[end]
     joined = [np.concatenate(pair) for pair in (
-        (key[keep], r * 31 + f * 0x5851F42D4C957F2D), (mark[keep], r), (row[keep], r), (first[keep], f),
+        (key[keep], r * 37 + f * SPREAD), (mark[keep], r), (row[keep], r), (first[keep], f),
         (last[keep], l), (state[keep], np.full(len(r), REPEATED, np.int32)))]
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in joined],
                                      names=["key", "mark", "row", "first", "last", "state"])
@@ -173,7 +176,7 @@ def phrase_entries(rows: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for chunk in chunks_of(numbered_texts(batch), length):
                 held.append(phrases_of(rolling, *chunk, length))
-                if len(held) == 16:
+                if len(held) == 64:
                     yield from send([np.concatenate(c) for c in zip(*held)])
                     held = []
         if held:
@@ -182,25 +185,47 @@ def phrase_entries(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("row", "text").mapInArrow(parse, ROWS)
 
 
-def string_entries(rows: DataFrame, length: int) -> DataFrame:
-    """Entries of the single strings in the stretches that ``rows`` lists in ``parts``."""
+def trigger_of(rolling: RollingHash, data: np.ndarray) -> int:
+    """Place of the smallest hash in the bytes that all strings of a phrase have in common."""
+    rolling.read(data)
+    grams = np.arange(len(data) - GRAM + 1)
+    return int(np.argmin(rolling.of(grams, grams + GRAM) & ~np.uint64(CHUNK - 1)))
+
+
+def runs_of(hashes: list[RollingHash], text: np.ndarray, first: int, last: int, length: int,
+            run: int) -> list[np.ndarray]:
+    """Columns (key, mark, first, last) of the runs of ``run`` strings that meet first..last.
+
+    Runs are counted from the trigger, so equal strings of different texts fall into equal places
+    of their runs.  The key covers the bytes that all strings of a run share, the mark all bytes of
+    the run; a run at the edge of a text has fewer strings, and so a mark of its own.
+    """
+    trigger = last + trigger_of(hashes[0], text[last:first + length]) if run > 1 else last
+    top = trigger - run * np.arange((trigger - last) // run, (trigger - first) // run + 1)
+    begin, end = np.maximum(top - run + 1, 0), np.minimum(top, len(text) - length)
+    base = int(begin.min())
+    for h in hashes[1:]:
+        h.read(text[base:int(end.max()) + length])
+    key = hashes[1].of(top - base, top - base - run + 1 + length)
+    mark = hashes[2].of(begin - base, end - base + length) + (end - begin).astype(np.uint64)
+    return [key.view(np.int64), mark.view(np.int64) >> 32, begin, end]
+
+
+def run_entries(rows: DataFrame, length: int, run: int) -> DataFrame:
+    """Entries of the runs in the stretches that ``rows`` lists in ``parts``."""
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling, second, held, size = RollingHash(2), RollingHash(3), [], 0
+        hashes, held, size = [RollingHash(seed) for seed in (1, 2, 3)], [], 0
         for batch in batches:
             for row, text, parts in zip(*(batch.column(c) for c in ("row", "text", "parts"))):
-                text, row = text.as_py(), row.as_py()
-                for part in parts.as_py():
-                    first, last = part["first"], part["last"]
-                    data = np.frombuffer(text, np.uint8, last - first + length, first)
-                    start = np.arange(last - first + 1)
-                    hashes = []
-                    for h in (rolling, second):
-                        h.read(data)
-                        hashes.append(h.of(start, start + length).view(np.int64))
-                    place = start + first
-                    held.append([hashes[0], hashes[1] >> 32, np.full(len(start), row), place, place])
-                    size += len(start)
-                if size > 500_000:
+                text, row = np.frombuffer(text.as_buffer(), np.uint8), row.as_py()
+                found = [np.concatenate(c) for c in zip(*(
+                    runs_of(hashes, text, part["first"], part["last"], length, run) for part in parts.as_py()))]
+                # a run that two neighbouring phrases both meet counts once
+                _, once = np.unique(np.stack([found[0], *found[2:]]), axis=1, return_index=True)
+                key, mark, *place = (c[once] for c in found)
+                held.append([key, mark, np.full(len(key), row), *place])
+                size += len(key)
+                if size > 300_000:
                     yield from send([np.concatenate(c) for c in zip(*held)])
                     held, size = [], 0
         if held:
@@ -220,9 +245,13 @@ def with_repeats(documents: DataFrame, length: int) -> DataFrame:
     rows = keyed.select(F.col("_row").alias("row"), utf8("text"))
     phrases = settle(phrase_entries(rows, length)).checkpoint()
     ranges = F.collect_list(F.struct("first", "last"))
-    differ = phrases.where(F.col("state").bitwiseAND(DIFFERS) > 0).groupBy("row").agg(ranges.alias("parts"))
-    strings = settle(string_entries(rows.join(differ, "row"), length))
-    repeats = phrases.union(strings).where(F.col("state").bitwiseAND(REPEATED) > 0) \
+
+    def apart(entries: DataFrame, run: int) -> DataFrame:
+        parts = entries.where(F.col("state").bitwiseAND(DIFFERS) > 0).groupBy("row").agg(ranges.alias("parts"))
+        return settle(run_entries(rows.join(parts, "row"), length, run))
+
+    runs = apart(phrases, RUN).checkpoint()
+    repeats = phrases.union(runs).union(apart(runs, 1)).where(F.col("state").bitwiseAND(REPEATED) > 0) \
         .groupBy(F.col("row").alias("_row")).agg(ranges.alias("_repeats"))
     return keyed.join(repeats, "_row", "left").drop("_row")
 

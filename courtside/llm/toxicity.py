@@ -40,7 +40,7 @@ def _symbol(byte: int) -> int:
     return letter if byte < 128 and 1 <= letter <= 26 else 27 + byte % 5 if byte > 127 else 0
 
 
-SYMBOL = np.array([_symbol(b) for b in range(256)], np.int64)
+SYMBOL = np.array([_symbol(b) for b in range(256)], np.int32)
 
 
 def gram_counts(documents: DataFrame) -> np.ndarray:
@@ -51,17 +51,15 @@ def gram_counts(documents: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS ** GRAM, np.int64)
+        edge = b" " * (GRAM - 1)
         for batch in batches:
-            for text in batch.column(0):
-                raw = text.as_buffer() if text.is_valid else b""
-                for start in range(0, len(raw), 1 << 20):
-                    codes = SYMBOL[np.frombuffer(raw[start:start + (1 << 20)], np.uint8)]
-                    codes = np.concatenate([np.zeros(GRAM - 1, np.int64), codes, [0]])
-                    grams = codes[:1 - GRAM]
-                    for k in range(1, GRAM):
-                        grams = grams * SYMBOLS + codes[k:len(codes) - GRAM + 1 + k]
-                    seen = np.bincount(grams)
-                    total[:len(seen)] += seen
+            texts = edge + edge.join(t.as_py() for t in batch.column(0) if t.is_valid) + edge
+            for start in range(0, len(texts) - GRAM + 1, 1 << 21):
+                codes = SYMBOL[np.frombuffer(texts[start:start + (1 << 21) + GRAM - 1], np.uint8)]
+                grams = codes[:1 - GRAM]
+                for k in range(1, GRAM):
+                    grams = grams * SYMBOLS + codes[k:len(codes) - GRAM + 1 + k]
+                total += np.bincount(grams, minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["gram", "n"])
 
@@ -112,34 +110,42 @@ def features_of(word: str) -> list[str]:
 
 
 class Restorer:
-    """Features of a text's words after restoring disguised ones; remembers tokens it has seen."""
-
-    def __init__(self, model: CharacterModel, most: int = 300_000) -> None:
-        self.model, self.most, self.known = model, most, {}
-
-    def token_features(self, token: str) -> list[str]:
-        if token not in self.known:
-            if len(self.known) >= self.most:
-                self.known.clear()
-            plain = token.strip(EDGES)
-            if plain.isalpha() and not DRAWN_OUT.search(plain):
-                found = features_of(plain) if plain == token.rstrip(EDGES) else \
-                    features_of(plain) + features_of(self.model.restore(token.rstrip(EDGES)))
-            elif any("a" <= c <= "z" for c in plain):
-                found = features_of(self.model.restore(token.rstrip(EDGES)))
-            else:
-                found = []
-            self.known[token] = found
-        return self.known[token]
+    """Features of a text's words after restoring disguised ones: all of them, or those in
+    ``wanted``.  Tokens it has seen are remembered."""
+
+    def __init__(self, model: CharacterModel, wanted: dict[str, float] | None = None,
+                 most: int = 300_000) -> None:
+        self.model, self.wanted, self.most = model, wanted, most
+        self.known: dict[str, tuple[str, ...]] = {}
+
+    def filtered(self, features: Iterable[str]) -> tuple[str, ...]:
+        return tuple(f for f in features if self.wanted is None or f in self.wanted)
+
+    def token_features(self, token: str) -> tuple[str, ...]:
+        plain, open_end = token.strip(EDGES), token.rstrip(EDGES)
+        found = []
+        if plain.isalpha() and not DRAWN_OUT.search(plain):
+            found = features_of(plain)
+            if plain == open_end or open_end[0] not in LOOK_ALIKES:
+                return self.filtered(found)
+        if any("a" <= c <= "z" for c in plain):
+            found += features_of(self.model.restore(open_end))
+        return self.filtered(found)
 
     def text_features(self, text: bytes | None) -> set[str]:
         lowered = (text or b"").decode("utf-8", "replace").lower()
         tokens = set(lowered.split())
-        found = {f for token in tokens for f in self.token_features(token)}
+        if len(self.known) > self.most:
+            self.known.clear()
+        known = self.known
+        for token in tokens:
+            if token not in known:
+                known[token] = self.token_features(token)
+        found = {f for features in map(known.__getitem__, tokens) if features for f in features}
         if sum(len(token) == 1 for token in tokens) > 2:
             for run in SPACED.findall(lowered):  # letters set apart: a word may start at any of them
                 joined = self.model.restore(run.replace(" ", ""))
-                found.update(f for k in range(len(joined)) for f in features_of(joined[k:k + 6])[1:])
+                found.update(self.filtered(f for k in range(len(joined)) for f in features_of(joined[k:k + 6])[1:]))
         return found
 
 
@@ -207,7 +213,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame,
     rule = spark.sparkContext.broadcast(model.evidence)
 
     def measurer():
-        restorer, partial = Restorer(shared.value), ToxicityModel(shared.value, rule.value, np.zeros(3))
+        restorer, partial = Restorer(shared.value, rule.value), ToxicityModel(shared.value, rule.value, np.zeros(3))
 
         def rows(label, tune, text):
             return [(float(y), *partial.measure(restorer.text_features(t))) for y, t in zip(label, text)]
@@ -229,7 +235,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scorer():
-        restorer = Restorer(shared.value.characters)
+        restorer = Restorer(shared.value.characters, shared.value.evidence)
 
         def rows(doc_id, text):
             return [(d, shared.value.probability(restorer.text_features(t))) for d, t in zip(doc_id, text)]
