@@ -23,10 +23,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from courtside.llm.common import map_slices, type_of, utf8, whole_groups
+from courtside.llm.common import map_slices, type_of, unused, utf8, whole_groups
 from courtside.session import ensure_checkpoint_dir
 
 GRAM = 64            # bytes under the rolling hash that picks triggers
@@ -165,6 +167,27 @@ def settle(entries: DataFrame) -> DataFrame:
         .mapInArrow(judge, "row long, first long, last long, state int")
 
 
+def with_packed_text(rows: DataFrame) -> DataFrame:
+    """``rows`` with their texts compressed one by one, as shuffles carry them several times."""
+    place = rows.columns.index("text")
+    schema = StructType([StructField("text", BinaryType()) if k == place else field
+                         for k, field in enumerate(rows.schema)])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            columns = batch.columns
+            columns[place] = pa.array([packer.compress(t.as_py().encode()) if t.is_valid else None
+                                       for t in columns[place]], pa.binary())
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    return rows.mapInArrow(pack, schema)
+
+
+def unpacked(text: bytes | None) -> bytes:
+    return zstandard.decompress(text) if text else b""
+
+
 def numbered_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     return ((row, text.as_py()) for row, text in zip(batch.column("row").to_pylist(), batch.column("text"))
             if text.is_valid)
@@ -212,12 +235,12 @@ def runs_of(hashes: list[RollingHash], text: np.ndarray, first: int, last: int,
 
 
 def run_entries(rows: DataFrame, length: int, run: int) -> DataFrame:
-    """Entries of the runs in the stretches that ``rows`` lists in ``parts``."""
+    """Entries of the runs in the stretches that ``rows``, with packed texts, lists in ``parts``."""
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, size = [RollingHash(seed) for seed in (1, 2, 3)], [], 0
         for batch in batches:
             for row, text, parts in zip(*(batch.column(c) for c in ("row", "text", "parts"))):
-                text, row = np.frombuffer(text.as_buffer(), np.uint8), row.as_py()
+                text, row = np.frombuffer(unpacked(text.as_py()), np.uint8), row.as_py()
                 found = [np.concatenate(c) for c in zip(*(
                     runs_of(hashes, text, part["first"], part["last"], length, run) for part in parts.as_py()))]
                 # a run that two neighbouring phrases both meet counts once
@@ -235,25 +258,27 @@ def run_entries(rows: DataFrame, length: int, run: int) -> DataFrame:
 
 
 def with_repeats(documents: DataFrame, length: int) -> DataFrame:
-    """``documents`` with ``_repeats``: the ranges (first, last) of starts of repeated strings.
+    """``documents`` with packed texts and one more column, the last: the ranges (first, last) of
+    starts of repeated strings, null if there are none.
 
     Rows are told apart by a hash of id and text.  Rows equal in both repeat each other and get the
     same ranges, so it does not matter that they share a hash.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    rows = keyed.select(F.col("_row").alias("row"), utf8("text"))
-    phrases = settle(phrase_entries(rows, length)).checkpoint()
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    phrases = settle(phrase_entries(rows.select("row", utf8("text")), length)).checkpoint()
     ranges = F.collect_list(F.struct("first", "last"))
 
     def apart(entries: DataFrame, run: int) -> DataFrame:
         parts = entries.where(F.col("state").bitwiseAND(DIFFERS) > 0).groupBy("row").agg(ranges.alias("parts"))
-        return settle(run_entries(rows.join(parts, "row"), length, run))
+        return settle(run_entries(with_packed_text(rows).join(parts, "row"), length, run))
 
     runs = apart(phrases, RUN).checkpoint()
+    key, found = unused(documents, "_row"), unused(documents, "_repeats")
     repeats = phrases.union(runs).union(apart(runs, 1)).where(F.col("state").bitwiseAND(REPEATED) > 0) \
-        .groupBy(F.col("row").alias("_row")).agg(ranges.alias("_repeats"))
-    return keyed.join(repeats, "_row", "left").drop("_row")
+        .groupBy(F.col("row").alias(key)).agg(ranges.alias(found))
+    return with_packed_text(documents.withColumn(key, F.xxhash64("doc_id", "text"))) \
+        .join(repeats, key, "left").drop(key)
 
 
 def cut_out(text: bytes, repeats: list[dict] | None, length: int) -> tuple[bytes, int]:
@@ -277,14 +302,14 @@ def repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
     def summarise():
         def rows(doc_id, text, repeats):
             for d, t, r in zip(doc_id, text, repeats):
-                rest, cuts = cut_out(t or b"", r, length)
-                yield d, len(t or b""), len(t or b"") - len(rest), cuts, hashlib.sha256(rest).hexdigest()
+                t = unpacked(t)
+                rest, cuts = cut_out(t, r, length)
+                yield d, len(t), len(t) - len(rest), cuts, hashlib.sha256(rest).hexdigest()
         return rows
 
     found = with_repeats(documents.select("doc_id", "text"), length)
-    return map_slices(found.select("doc_id", utf8("text"), "_repeats"),
-                      f"doc_id {type_of(documents, 'doc_id')}, n_bytes long, n_removed long, n_spans long, "
-                      "kept_sha256 string", summarise)
+    return map_slices(found, f"doc_id {type_of(documents, 'doc_id')}, n_bytes long, n_removed long, "
+                      "n_spans long, kept_sha256 string", summarise)
 
 
 def remove_passages(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -298,12 +323,12 @@ def remove_passages(documents: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [cut_out(t.as_py().encode(), r.as_py(), length)[0].decode("utf-8", "ignore")
+            texts = [cut_out(unpacked(t.as_py()), r.as_py(), length)[0].decode("utf-8", "ignore")
                      if t.is_valid else None for t, r in zip(batch.column(place), batch.column(len(names)))]
             columns = batch.columns[:len(names)]
-            columns[place] = pa.array(texts, columns[place].type)
+            columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    kept = with_repeats(documents, length).select(*names, "_repeats").mapInArrow(cut, documents.schema)
+    kept = with_repeats(documents, length).mapInArrow(cut, documents.schema)
     return kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) \
         if "n_chars" in names else kept

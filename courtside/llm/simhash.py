@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import map_slices, type_of, utf8, whole_groups
+from courtside.llm.common import map_slices, type_of, unused, utf8, whole_groups
 from courtside.session import ensure_checkpoint_dir
 
 ONE = np.uint64(1)
@@ -217,6 +217,7 @@ def keep_one_of_each(documents: DataFrame, words: int = 3, distance: int = 2) ->
     Of rows that repeat both id and text one stays; different texts under one id are different
     documents.
     """
-    kept = grouped(documents, words, distance).select(F.col("first.row").alias("_row")).distinct()
-    return documents.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, "_row", "left_semi") \
-        .dropDuplicates(["_row"]).drop("_row")
+    row = unused(documents, "_row")
+    kept = grouped(documents, words, distance).select(F.col("first.row").alias(row)).distinct()
+    return documents.withColumn(row, F.xxhash64("doc_id", "text")).join(kept, row, "left_semi") \
+        .dropDuplicates([row]).drop(row)
