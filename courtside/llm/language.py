@@ -86,11 +86,13 @@ class LanguageModel:
 def train(x: np.ndarray, languages: list[str], steps: int = 300,
           decay: float = 1e-4) -> LanguageModel:
     """Fit all bit classifiers together by gradient steps on the logistic loss.  ``x`` has a row
-    of n-gram shares per document."""
+    of n-gram shares per document and is used up."""
     names = sorted(set(languages))
     code = codewords(len(names))
-    centre, spread = x.mean(axis=0), x.std(axis=0) + np.float32(1e-4)
-    x = (x - centre) / spread
+    centre = x.mean(axis=0)
+    x -= centre  # in place: this is the largest table on the driver
+    spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(1e-4)
+    x /= spread
     y = code[[names.index(name) for name in languages]].astype(np.float32)
     # every language weighs the same, however many of the sampled documents it has
     count = np.array([languages.count(name) for name in names])
