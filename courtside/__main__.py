@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m courtside JOB TABLES_DIR [--show N] [--output PATH] [--master URL]
+                             [--checkpoint-dir DIR]
 
 Shows the first rows of the result, or writes it as Parquet to ``--output``.  ``python -m
 courtside --list`` prints the available jobs.
@@ -27,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--output")
     parser.add_argument("--master")
+    parser.add_argument("--checkpoint-dir", help="folder shared by all executors, for jobs that keep "
+                        "intermediate tables")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     table = available_jobs()
@@ -37,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table or not args.tables_dir:
         parser.error("give a job from --list and the folder of raw tables")
     from courtside.session import build_session
-    spark = build_session(f"courtside-{args.job}", master=args.master)
+    spark = build_session(f"courtside-{args.job}", master=args.master,
+                          checkpoint_dir=args.checkpoint_dir)
     result = table[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

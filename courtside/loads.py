@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.plans import ingest, model, turnovers
-from courtside.session import new_run_folder
+from courtside.session import new_run_folder, remove_run_folder
 from courtside.sinks.warehouse import (
     append_to_table,
     merge_into_table,
     replace_table,
+    stage_table,
+    switch_table,
     table_exists,
 )
 from courtside.sources.tables import ACTION_COLUMNS
@@ -63,10 +65,11 @@ def land_in_batches(spark: SparkSession, games: DataFrame, game_docs: DataFrame,
     """
     report = LoadReport()
     numbered = ingest.ingest_batches_of(games, batch_size)
-    actions = ingest.actions_for_games(games, game_docs, keys) \
-        .join(numbered.select("game_id", "batch"), "game_id")
+    # a document may name another game than the one asked for: its batch is that of the request
+    actions = ingest.actions_for_games(games, game_docs, keys, keep=("request_game_id",)).join(
+        numbered.select(F.col("game_id").alias("request_game_id"), "batch"), "request_game_id")
     staged_at = new_run_folder(spark, "land-batches")
-    actions.write.partitionBy("batch").parquet(staged_at)
+    actions.repartition("batch", "game_id").write.partitionBy("batch").parquet(staged_at)
     staged = spark.read.schema(actions.schema).parquet(staged_at)
     sizes = staged.groupBy("batch").count().orderBy("batch").collect()
     for row in sizes:
@@ -74,6 +77,7 @@ def land_in_batches(spark: SparkSession, games: DataFrame, game_docs: DataFrame,
         append_to_table(batch, table, root, cluster_by=["game_id"])
         report.committed_batches.append(int(row["batch"]))
         report.rows += int(row["count"])
+    remove_run_folder(spark, staged_at)
     rejects = ingest.unfetched_games(games, game_docs if keys is None else keys) \
         .withColumn("reason", F.lit("no successful fetch")).withColumn("recorded_at", F.current_timestamp())
     report.rejects = rejects.count()
@@ -116,6 +120,7 @@ def backfill_missing_games(spark: SparkSession, responses: DataFrame, game_docs:
     if report.rows:
         append_to_table(staged, table, root, cluster_by=["game_id"])
         report.committed_batches.append(0)
+    remove_run_folder(spark, staged_at)
     rejects = ingest.unfetched_games(games, game_docs if keys is None else keys) \
         .withColumn("reason", F.lit("no successful fetch")).withColumn("recorded_at", F.current_timestamp())
     report.rejects = rejects.count()
@@ -133,15 +138,16 @@ def _materialized(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame
 
 
 def load_game_logs(responses: DataFrame, table: str, rejects_table: str, root: str) -> LoadReport:
-    """Rebuild the game-log table and replace it whole once complete; failed requests go to
-    ``rejects_table``.  If the rebuild fails the previous table stays."""
+    """Rebuild the game-log table and replace it whole once complete; each failed request goes to
+    ``rejects_table`` once, however often the table is rebuilt.  If the rebuild fails the previous
+    table stays."""
     loaded = ingest.load_game_logs(responses)
     location = replace_table(loaded, table, root)
     report = LoadReport(rows=responses.sparkSession.read.parquet(location).count())
     rejects = ingest.game_log_rejects(responses)
     report.rejects = rejects.count()
     if report.rejects:
-        append_to_table(rejects, rejects_table, root)
+        merge_into_table(rejects, rejects_table, root, ["response_id"], ["fetched_at"])
     return report
 
 
@@ -169,11 +175,18 @@ def build_dim_team(responses: DataFrame, team_details: DataFrame, table: str, re
 
 
 def build_dim_action_and_fact(actions: DataFrame, dim_table: str, fact_table: str, root: str) -> None:
-    """Replace the action dimension and, always together with it, the fact table keyed by it."""
+    """Replace the action dimension and, always together with it, the fact table keyed by it.
+    Both are written before either table is switched, so a failure leaves both as they were."""
     spark = actions.sparkSession
-    location = replace_table(model.build_dim_action(actions), dim_table, root)
-    dim = spark.read.parquet(location)
-    replace_table(model.build_fact(actions, dim), fact_table, root)
+    dim_at = stage_table(model.build_dim_action(actions), dim_table, root)
+    fact_at = stage_table(model.build_fact(actions, spark.read.parquet(dim_at)), fact_table, root)
+    switch_table(spark, dim_table, dim_at)
+    switch_table(spark, fact_table, fact_at)
+
+
+def build_dim_players(roster: DataFrame, player_profiles: DataFrame, table: str, root: str) -> None:
+    """Replace the player dimension."""
+    replace_table(ingest.build_dim_players(roster, player_profiles), table, root)
 
 
 def dedupe_play_by_play(spark: SparkSession, table: str, root: str) -> int:
@@ -203,6 +216,11 @@ def turnovers_by_season(actions: DataFrame, responses: DataFrame, table: str, ro
     replace_table(turnovers.turnovers_by_season(actions, responses), table, root)
 
 
+def turnovers_by_season_per_team_row(actions: DataFrame, game_logs: DataFrame, table: str, root: str) -> None:
+    """Replace the season-turnover table that counts each turnover once per game-log row."""
+    replace_table(turnovers.turnovers_by_season_per_team_row(actions, game_logs), table, root)
+
+
 @dataclass
 class WarehouseNames:
     """Catalog names of the warehouse tables; ``prefix`` is prepended to each (a database
@@ -217,19 +235,23 @@ class WarehouseNames:
 
 def refresh_warehouse(spark: SparkSession, responses: DataFrame, game_docs: DataFrame,
                       team_details: DataFrame, player_profiles: DataFrame, root: str,
-                      names: WarehouseNames | None = None, keys: DataFrame | None = None) -> dict:
+                      names: WarehouseNames | None = None, keys: DataFrame | None = None,
+                      roster: DataFrame | None = None) -> dict:
     """Bring every warehouse table up to date from the landed feed, in dependency order:
     game logs (rebuilt), landed actions (back-filled), player profiles (merged), team
-    dimension, action dimension and fact (rebuilt together), season turnovers and fetch
-    rejects.  Returns what each step wrote."""
+    dimension, player dimension (with a ``roster``), action dimension and fact (rebuilt together),
+    season turnovers in both countings and fetch rejects.  Returns what each step wrote."""
     n = names or WarehouseNames()
     report = {"game_logs": load_game_logs(responses, n.game_logs, n.game_log_rejects, root)}
     report["play_by_play"] = backfill_missing_games(spark, responses, game_docs, n.play_by_play,
                                                     n.ingest_rejects, root, keys)
     upsert_player_profiles(player_profiles, n.player_profiles, root)
     report["dim_team"] = build_dim_team(responses, team_details, n.dim_team, n.team_rejects, root)
+    if roster is not None:
+        build_dim_players(roster, player_profiles, n.dim_players, root)
     landed = spark.table(n.play_by_play)
     build_dim_action_and_fact(landed, n.dim_action, n.fact_play_by_play, root)
     turnovers_by_season(landed, responses, n.turnovers_by_season, root)
+    turnovers_by_season_per_team_row(landed, spark.table(n.game_logs), n.turnovers_by_season_per_team_row, root)
     write_fetch_rejects(game_docs, player_profiles, team_details, n.fetch_rejects, root)
     return report

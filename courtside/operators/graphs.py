@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 from courtside.session import ensure_checkpoint_dir
 
 
-def components_of_memberships(memberships: DataFrame, node: str, group: list[str],
-                              max_rounds: int = 200) -> DataFrame:
+def components_of_memberships(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     ``memberships`` lists (node, group) pairs; two nodes are linked when they share a group.
@@ -24,7 +23,7 @@ def components_of_memberships(memberships: DataFrame, node: str, group: list[str
     ensure_checkpoint_dir(memberships.sparkSession)
     members = memberships.select(node, *group).distinct().checkpoint()
     labels = members.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_label = members.join(labels, node).groupBy(*group).agg(F.min("label").alias("glabel"))
         hop = members.join(group_label, group).groupBy(node).agg(F.min("glabel").alias("label"))
         jump = hop.alias("a").join(hop.alias("b"), F.col("a.label") == F.col(f"b.{node}"), "left") \
@@ -36,8 +35,6 @@ def components_of_memberships(memberships: DataFrame, node: str, group: list[str
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(node, F.col("label").alias("component"))
 
 

@@ -30,10 +30,6 @@ def ordered_fold(rows: DataFrame, order: list[Column], make_fold: FoldFactory, s
     def as_state(result):
         return {r[key]: tuple(v for k, v in r.asDict().items() if k != key) for r in result}
 
-    if rows.count() <= chunk_rows:
-        # everything fits in one chunk: fold it in one task straight away, without staging
-        single = rows.repartition(1).sortWithinPartitions(*order)
-        return as_state(single.mapInPandas(make_fold({}), state_schema).collect())
     numbered = global_row_number(rows, order, "_seq")
     chunked = numbered.withColumn("_chunk", F.floor((F.col("_seq") - 1) / chunk_rows).cast("long"))
     folder = new_run_folder(spark, "ordered-fold")

@@ -16,6 +16,8 @@ from courtside.sources.fetches import (
     decode_player_profiles,
     decode_team_details,
     flatten_actions,
+    FULL_PROFILE_FIELDS,
+    keep_fetches,
     latest_successful_game_fetches,
     winning_game_fetches,
 )
@@ -108,11 +110,12 @@ def duplicate_response_report(responses: DataFrame) -> DataFrame:
         F.max("SEASON_YEAR").alias("season_year"),
         F.bool_or(F.col("error").isNotNull()).alias("failed"),
         F.count("GAME_ID").alias("records"))
-    newest_first = Window.partitionBy("season_type", "season_year", "failed") \
-        .orderBy(F.col("fetched_at").desc())
-    return per_response.select(
-        "response_id", "season_type", "fetched_at", "season_year", "failed", "records",
-        F.when(~F.col("failed"), F.rank().over(newest_first)).cast("int").alias("fetch_rank"))
+    newest_first = Window.partitionBy("season_type", "season_year").orderBy(F.col("fetched_at").desc())
+    # failures have no rank and no season; they stay out of the window, where they would all meet
+    ranked = per_response.where(~F.col("failed")).withColumn("fetch_rank", F.rank().over(newest_first))
+    failures = per_response.where("failed").withColumn("fetch_rank", F.lit(None).cast("int"))
+    return ranked.union(failures).select(
+        "response_id", "season_type", "fetched_at", "season_year", "failed", "records", "fetch_rank")
 
 
 def audit_game_logs(game_logs: DataFrame) -> DataFrame:
@@ -142,13 +145,14 @@ def ingest_batches(responses: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return ingest_batches_of(listed_games(responses), size)
 
 
-def actions_for_games(games: DataFrame, game_docs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Actions of each game's latest successful fetch, game id taken from the document.  The
-    winning fetches are narrowed to the wanted games on the key columns before any document
-    is touched."""
+def actions_for_games(games: DataFrame, game_docs: DataFrame, keys: DataFrame | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Actions of each game's latest successful fetch, game id taken from the document, after any
+    ``keep`` columns of the fetch.  The winning fetches are narrowed to the wanted games on the
+    key columns before any document is touched."""
     winners = winning_game_fetches(game_docs if keys is None else keys) \
         .join(games.select(F.col("game_id").alias("request_game_id")), "request_game_id", "left_semi")
-    return flatten_actions(game_docs.join(winners.select("fetch_id"), "fetch_id", "left_semi"))
+    return flatten_actions(keep_fetches(game_docs, winners), keep)
 
 
 def unfetched_games(games: DataFrame, game_docs: DataFrame) -> DataFrame:
@@ -318,10 +322,11 @@ def upsert_player_profiles(player_profiles: DataFrame) -> DataFrame:
 
 
 def build_dim_players(roster: DataFrame, player_profiles: DataFrame) -> DataFrame:
-    """Player dimension: every roster player with their current profile as a nested record
-    (null when no usable profile fetch exists).  The roster is the league's player list; the
-    profiles are reduced to one row per player before the join."""
-    profiles = upsert_player_profiles(player_profiles)
+    """Player dimension: every roster player with their current profile, all its fields, as a
+    nested record (null when no usable profile fetch exists).  The roster is the league's player
+    list; the profiles are reduced to one row per player before the join."""
+    profiles = latest_per_key(decode_player_profiles(player_profiles, FULL_PROFILE_FIELDS),
+                              ["person_id"], ["fetched_at"])
     fields = [c for c in profiles.columns if c != "person_id"]
     nested = profiles.select("person_id", F.struct(*fields).alias("profile"))
     return roster.join(nested, "person_id", "left")

@@ -69,6 +69,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the same run got from ``new_run_folder`` and no longer needs."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared root, for one run of a job."""
     return os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")

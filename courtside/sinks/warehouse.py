@@ -31,16 +31,31 @@ def _fresh_location(root: str, name: str) -> str:
     return os.path.join(root, name.replace(".", "/"), f"v-{uuid.uuid4().hex}")
 
 
-def replace_table(df: DataFrame, name: str, root: str) -> str:
-    """Replace table ``name`` as a whole with ``df``; returns the new data folder."""
-    spark = df.sparkSession
+def stage_table(df: DataFrame, name: str, root: str) -> str:
+    """Write the next content of table ``name`` to a new folder, which is returned; the table
+    itself stays as it is until ``switch_table``."""
     location = _fresh_location(root, name)
     df.write.parquet(location)
+    return location
+
+
+def switch_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let table ``name`` show the complete data in ``location``, with that data's columns."""
     if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        fields = [[(f.name, f.dataType) for f in df.schema]
+                  for df in (spark.table(name), spark.read.parquet(location))]
+        if fields[0] == fields[1]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")  # only the catalog entry: the data lies outside the warehouse
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+
+
+def replace_table(df: DataFrame, name: str, root: str) -> str:
+    """Replace table ``name`` as a whole with ``df``; returns the new data folder."""
+    location = stage_table(df, name, root)
+    switch_table(df.sparkSession, name, location)
     return location
 
 

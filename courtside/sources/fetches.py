@@ -25,6 +25,17 @@ TEAM_DETAIL_FIELDS = (
 )
 TEAM_DETAIL_INTS = ("team_id", "year_founded")
 
+# All fields of a player profile besides PERSON_ID, as the payload spells and orders them.
+FULL_PROFILE_KEYS = (
+    "FIRST_NAME", "LAST_NAME", "DISPLAY_FIRST_LAST", "DISPLAY_LAST_COMMA_FIRST", "DISPLAY_FI_LAST",
+    "PLAYER_SLUG", "BIRTHDATE", "SCHOOL", "COUNTRY", "LAST_AFFILIATION", "HEIGHT", "WEIGHT",
+    "SEASON_EXP", "JERSEY", "POSITION", "ROSTERSTATUS", "TEAM_ID", "TEAM_NAME", "TEAM_ABBREVIATION",
+    "TEAM_CODE", "TEAM_CITY", "PLAYERCODE", "FROM_YEAR", "TO_YEAR", "DLEAGUE_FLAG", "NBA_FLAG",
+    "GAMES_PLAYED_FLAG", "DRAFT_YEAR", "DRAFT_ROUND", "DRAFT_NUMBER",
+)
+INTEGER_PROFILE_KEYS = ("WEIGHT", "SEASON_EXP", "TEAM_ID", "FROM_YEAR", "TO_YEAR")
+FULL_PROFILE_FIELDS = tuple((k, k.lower(), k in INTEGER_PROFILE_KEYS) for k in FULL_PROFILE_KEYS)
+
 # Player-profile fields kept in the current profile table: (payload key, name, integer?).
 PROFILE_FIELDS = (
     ("FIRST_NAME", "first_name", False), ("LAST_NAME", "last_name", False),
@@ -66,6 +77,12 @@ def winning_game_fetches(game_docs: DataFrame) -> DataFrame:
         F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
 
 
+def keep_fetches(game_docs: DataFrame, winners: DataFrame) -> DataFrame:
+    """The documents whose ``fetch_id`` is in ``winners``.  The hint makes Spark hash the short list
+    of ids when it is too long to broadcast, so the documents are never sorted."""
+    return game_docs.join(winners.select("fetch_id").hint("shuffle_hash"), "fetch_id", "left_semi")
+
+
 def latest_successful_game_fetches(game_docs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """For each requested game id, the row of its latest successful fetch.
 
@@ -75,7 +92,7 @@ def latest_successful_game_fetches(game_docs: DataFrame, keys: DataFrame | None
     ``read_game_doc_keys``); with it the choice does not read the nested actions at all.
     """
     winners = winning_game_fetches(game_docs if keys is None else keys)
-    return game_docs.join(winners.select("fetch_id"), "fetch_id", "left_semi")
+    return keep_fetches(game_docs, winners)
 
 
 def flatten_actions(fetches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -101,17 +118,18 @@ def decode_team_details(team_details: DataFrame) -> DataFrame:
     return usable.select("request_team_id", "fetched_at", *fields)
 
 
-def decode_player_profiles(profiles: DataFrame) -> DataFrame:
+def decode_player_profiles(profiles: DataFrame,
+                           wanted: tuple[tuple[str, str, bool], ...] = PROFILE_FIELDS) -> DataFrame:
     """Usable profile fetches decoded: error null and a non-empty ``CommonPlayerInfo`` list; the
-    first record's fields by key name."""
-    record = T.StructType([T.StructField(key, T.StringType()) for key, _, _ in PROFILE_FIELDS])
+    first record's ``wanted`` fields by key name."""
+    record = T.StructType([T.StructField(key, T.StringType()) for key, _, _ in wanted])
     document = T.StructType([T.StructField("CommonPlayerInfo", T.ArrayType(record))])
     decoded = profiles.where(F.col("error").isNull()).select(
         "person_id", "fetched_at",
         F.try_element_at(F.from_json("payload", document)["CommonPlayerInfo"], F.lit(1)).alias("rec"))
     usable = decoded.where(F.col("rec").isNotNull())
     fields = []
-    for key, name, is_int in PROFILE_FIELDS:
+    for key, name, is_int in wanted:
         value = F.col("rec")[key]
         fields.append((loose_int(value) if is_int else value).alias(name))
     return usable.select("person_id", "fetched_at", *fields)

@@ -40,10 +40,22 @@ def _actions(stream: DataFrame) -> DataFrame:
     return stream.select([F.col(c).alias(snake_case(c)) for c in stream.columns]).select(*ACTION_COLUMNS)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query whose state lives in RocksDB, on disk, rather than in executor memory.  A
+    query takes the session's settings as it starts, so the session's own are put back."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def _batch_writer(output: str):
@@ -56,6 +68,13 @@ def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(changes, keys, ["batch_id"]).drop("batch_id")
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each whole row once.  The state keeps a digest per row instead of the row; JSON leaves out
+    null fields, so null and empty text differ."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+
 # -- whole-row de-duplication ------------------------------------------------------------------
 
 
@@ -64,7 +83,7 @@ def start_dedupe_actions(spark: SparkSession, source: str, output: str, checkpoi
                   schema: StructType | str | None = None) -> StreamingQuery:
     """Pass each distinct whole action row downstream once (append-only Parquet output).  The
     set of rows already passed on lives in the checkpoint's state store."""
-    distinct = _actions(stream_of(spark, source, max_files, schema)).dropDuplicates()
+    distinct = distinct_stream(_actions(stream_of(spark, source, max_files, schema)))
     writer = distinct.writeStream.format("parquet").option("path", output).outputMode("append")
     return _run(writer, checkpoint, available_now)
 
@@ -81,7 +100,7 @@ def start_live_scoreboard(spark: SparkSession, source: str, output: str, checkpo
                   schema: StructType | str | None = None) -> StreamingQuery:
     """Current score, period and distinct action count of every game, re-emitted for the
     games each micro-batch touches."""
-    acts = _actions(stream_of(spark, source, max_files, schema)).dropDuplicates()
+    acts = distinct_stream(_actions(stream_of(spark, source, max_files, schema)))
     board = acts.groupBy("game_id").agg(
         F.max(score_value(F.col("score_home"))).alias("home_score"),
         F.max(score_value(F.col("score_away"))).alias("away_score"),
@@ -104,7 +123,8 @@ def start_turnover_counts(spark: SparkSession, source: str, output: str, checkpo
                   schema: StructType | str | None = None) -> StreamingQuery:
     """Turnovers per season and exact subtype over distinct rows, kept current.  Only turnover
     rows enter the de-duplication state."""
-    acts = _actions(stream_of(spark, source, max_files, schema)).where(F.col("action_type") == "Turnover").dropDuplicates()
+    acts = distinct_stream(_actions(stream_of(spark, source, max_files, schema))
+                           .where(F.col("action_type") == "Turnover"))
     counts = acts.groupBy(season_year_of_game(F.col("game_id")).alias("season_year"),
                           F.col("sub_type").alias("subtype")).agg(F.count(F.lit(1)).alias("count"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(output))

@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -11,16 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-FEED_TABLES = ("team_game_logs", "game_docs", "play_by_play", "roster", "player_profiles",
-               "team_details")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,72 +22,3 @@ def spark():
                "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck(tables_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in FEED_TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 9)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(_norm(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return _norm(value.tolist())
-    if hasattr(value, "isoformat"):
-        return value.replace(tzinfo=None).isoformat() if hasattr(value, "tzinfo") else value.isoformat()
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, int):
-        return value
-    return value
-
-
-def _key(row):
-    return tuple((v is None, str(type(v).__name__), str(v)) for v in row)
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in row) for row in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    result = con.execute(sql)
-    columns = [d[0] for d in result.description]
-    return columns, [tuple(_norm(v) for v in row) for row in result.fetchall()]
-
-
-def _close(a, b):
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(spark_df, con, sql):
-    columns, expected = rows_of_duck(con, sql)
-    assert spark_df.columns == columns, f"columns {spark_df.columns} != {columns}"
-    got = rows_of_spark(spark_df)
-    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    got.sort(key=_key)
-    expected.sort(key=_key)
-    for g, e in zip(got, expected):
-        assert _close(g, e), f"row {g} != expected {e}"

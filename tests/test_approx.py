@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck
+from feed_tables import data_root, duck
 from courtside import jobs
 
 SCALES = ("sf0.001", "sf0.01", "odd")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import data_root
+from feed_tables import data_root
 from courtside.__main__ import available_jobs, main
 
 

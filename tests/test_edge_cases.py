@@ -133,7 +133,7 @@ def test_profile_weights_from_text(spark):
 def test_floater_question_on_the_star_schema_matches_raw_actions(spark):
     import os
 
-    from conftest import data_root
+    from feed_tables import data_root
     from courtside.sources.tables import read_actions, read_roster
     d = os.path.join(data_root(), "odd")
     acts, roster = read_actions(spark, d), read_roster(spark, d)
@@ -148,7 +148,7 @@ def test_floater_question_on_the_star_schema_matches_raw_actions(spark):
 def test_game_log_rebuild_limited_to_a_season_range(spark):
     import os
 
-    from conftest import data_root
+    from feed_tables import data_root
     from courtside.sources.tables import read_game_logs
     logs = read_game_logs(spark, os.path.join(data_root(), "sf0.01"))
     every = ingest.load_game_logs(logs)

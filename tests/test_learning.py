@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root, duck
+from feed_tables import data_root, duck
 from courtside import jobs
 
 SHOTS = ("FROM (SELECT DISTINCT * FROM play_by_play) WHERE isFieldGoal = 1 "

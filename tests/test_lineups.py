@@ -126,7 +126,7 @@ def replay(rows):
 def test_lineups_match_replay_on_whole_tables(spark, scale):
     import os
 
-    from conftest import data_root, duck
+    from feed_tables import data_root, duck
     from courtside.sources.tables import read_actions
     d = os.path.join(data_root(), scale)
     cur = duck(d).execute("SELECT DISTINCT * FROM play_by_play")

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, data_root, rows_of_duck, rows_of_spark
+from feed_tables import duck, data_root, rows_of_duck, rows_of_spark
 from courtside import loads
 from courtside.plans import reference_sql
 from courtside.sinks.warehouse import replace_table

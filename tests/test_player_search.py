@@ -9,7 +9,7 @@ import unicodedata
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from feed_tables import data_root
 from courtside import jobs
 from courtside.plans.players import normalize_name
 

@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import data_root, duck
+from feed_tables import data_root, duck
 from courtside import jobs
 from courtside.plans import reference_sql
 

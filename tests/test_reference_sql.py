@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from feed_tables import assert_same_rows, data_root, duck
 from courtside import jobs
 from courtside.plans import reference_sql, reference_sql_names
 

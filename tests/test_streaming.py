@@ -10,7 +10,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from feed_tables import assert_same_rows, data_root, duck
 from courtside.plans import reference_sql
 from courtside.streaming import jobs as streams
 
