@@ -14,14 +14,34 @@ prof AS (
            fetched_at := fetched_at,
            first_name := json_extract_string(payload, '$.CommonPlayerInfo[0].FIRST_NAME'),
            last_name := json_extract_string(payload, '$.CommonPlayerInfo[0].LAST_NAME'),
+           display_first_last := json_extract_string(payload, '$.CommonPlayerInfo[0].DISPLAY_FIRST_LAST'),
+           display_last_comma_first := json_extract_string(payload, '$.CommonPlayerInfo[0].DISPLAY_LAST_COMMA_FIRST'),
+           display_fi_last := json_extract_string(payload, '$.CommonPlayerInfo[0].DISPLAY_FI_LAST'),
+           player_slug := json_extract_string(payload, '$.CommonPlayerInfo[0].PLAYER_SLUG'),
            birthdate := json_extract_string(payload, '$.CommonPlayerInfo[0].BIRTHDATE'),
+           school := json_extract_string(payload, '$.CommonPlayerInfo[0].SCHOOL'),
+           country := json_extract_string(payload, '$.CommonPlayerInfo[0].COUNTRY'),
+           last_affiliation := json_extract_string(payload, '$.CommonPlayerInfo[0].LAST_AFFILIATION'),
            height := json_extract_string(payload, '$.CommonPlayerInfo[0].HEIGHT'),
            weight := TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(payload, '$.CommonPlayerInfo[0].WEIGHT')) AS DOUBLE)) AS INTEGER),
+           season_exp := TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(payload, '$.CommonPlayerInfo[0].SEASON_EXP')) AS DOUBLE)) AS INTEGER),
+           jersey := json_extract_string(payload, '$.CommonPlayerInfo[0].JERSEY'),
            position := json_extract_string(payload, '$.CommonPlayerInfo[0].POSITION'),
+           rosterstatus := json_extract_string(payload, '$.CommonPlayerInfo[0].ROSTERSTATUS'),
            team_id := TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(payload, '$.CommonPlayerInfo[0].TEAM_ID')) AS DOUBLE)) AS INTEGER),
+           team_name := json_extract_string(payload, '$.CommonPlayerInfo[0].TEAM_NAME'),
+           team_abbreviation := json_extract_string(payload, '$.CommonPlayerInfo[0].TEAM_ABBREVIATION'),
+           team_code := json_extract_string(payload, '$.CommonPlayerInfo[0].TEAM_CODE'),
+           team_city := json_extract_string(payload, '$.CommonPlayerInfo[0].TEAM_CITY'),
+           playercode := json_extract_string(payload, '$.CommonPlayerInfo[0].PLAYERCODE'),
            from_year := TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(payload, '$.CommonPlayerInfo[0].FROM_YEAR')) AS DOUBLE)) AS INTEGER),
            to_year := TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(payload, '$.CommonPlayerInfo[0].TO_YEAR')) AS DOUBLE)) AS INTEGER),
-           draft_year := json_extract_string(payload, '$.CommonPlayerInfo[0].DRAFT_YEAR')
+           dleague_flag := json_extract_string(payload, '$.CommonPlayerInfo[0].DLEAGUE_FLAG'),
+           nba_flag := json_extract_string(payload, '$.CommonPlayerInfo[0].NBA_FLAG'),
+           games_played_flag := json_extract_string(payload, '$.CommonPlayerInfo[0].GAMES_PLAYED_FLAG'),
+           draft_year := json_extract_string(payload, '$.CommonPlayerInfo[0].DRAFT_YEAR'),
+           draft_round := json_extract_string(payload, '$.CommonPlayerInfo[0].DRAFT_ROUND'),
+           draft_number := json_extract_string(payload, '$.CommonPlayerInfo[0].DRAFT_NUMBER')
          ) AS profile
   FROM latest
 )

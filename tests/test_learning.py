@@ -36,10 +36,10 @@ def test_shot_make_model_counts_and_quality(spark, scale):
 
 
 def test_home_win_model_counts_labelled_games(spark):
-    tables_dir = os.path.join(data_root(), "sf0.01")
+    tables_dir = os.path.join(data_root(), "sf0.1")
     row = jobs.home_win_model(spark, tables_dir).collect()[0]
     assert row.n_train > 0 and row.n_test > 0
-    assert 0.0 <= row.accuracy <= 1.0
+    assert row.accuracy > 0.6  # guessing the commoner outcome gets about half
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -73,7 +73,7 @@ def test_similar_players_match_all_pairs(spark, scale):
         vectors.setdefault(p, np.zeros(len(types)))[types.index(t)] = c
     players = sorted(p for p, v in vectors.items() if v.sum() >= 50)
     m = np.array([vectors[p] / np.linalg.norm(vectors[p]) for p in players])
-    sims = m @ m.T
+    sims = np.round(m @ m.T, 12)
     got = {}
     for r in jobs.similar_players(spark, tables_dir).collect():
         got.setdefault(r.person_id, []).append((r.rank, r.other_id, r.similarity))
@@ -84,5 +84,4 @@ def test_similar_players_match_all_pairs(spark, scale):
         assert [r for r, _, _ in ranked] == list(range(1, len(others) + 1))
         for (_, other, sim), (neg, want) in zip(ranked, others):
             assert sim == pytest.approx(-neg, abs=1e-9)
-            if other != want:
-                assert sim == pytest.approx(sims[i, players.index(want)], abs=1e-9)
+            assert other == want or abs(sims[i, players.index(other)] + neg) == pytest.approx(1e-12, abs=1e-13)
