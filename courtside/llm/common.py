@@ -88,4 +88,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     chosen = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()) \
         .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return documents.join(F.broadcast(chosen), "doc_id")
+    return documents.drop("_label").join(F.broadcast(chosen), "doc_id")

@@ -46,7 +46,7 @@ def test_disguised_insults_are_restored(spark, tables_dir):
         assert model.restore(token) == word
 
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, _row int, score string"
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, _row int, _label string"
 ROWS = [(1, None, None, None, None, None, None), (2, "", "en", "a", 0, 1, "x"), (2, "", "en", "a", 0, 1, "x"),
         (None, "word " * 60_000, "en", None, -5, 1, "x"), (4, "12 34", "de", "b", 5, 1, "x"), (5, "ja", "de", "b", 2, 1, "x")]
 
