@@ -55,6 +55,12 @@ def clock_seconds_left(clock: Column) -> Column:
     return F.when(minutes != "", minutes.cast("double") * 60 + seconds.cast("double"))
 
 
+def tenths_played(period: Column, clock: Column) -> Column:
+    """Tenths of a second played since tip-off: 12-minute periods, then 5-minute overtimes."""
+    end = F.when(period <= 4, period * 7200).otherwise(28800 + (period - 4) * 3000)
+    return (end - F.round(clock_seconds_left(clock) * 10)).cast("bigint")
+
+
 def clock_key(minute: Column, second: Column, tenth: Column, legacy: bool = False) -> Column:
     """Clock text of the clock dimension, ``PT{mm}M{ss}.{t}0S``.
 

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside import loads
 from courtside.plans import (
     approx,
     games,
@@ -457,9 +458,34 @@ def build_dim_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_plus_minus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plus-minus of every player in every game."""
-    return lineups.player_plus_minus(src.read_actions(spark, tables_dir))
+    return lineups.player_plus_minus(src.read_actions(spark, tables_dir), src.read_rotations(spark, tables_dir))
 
 
 def lineup_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lineup stints of every team in every game."""
-    return lineups.lineup_stints(src.read_actions(spark, tables_dir))
+    """Stints of every five players who were on the court together."""
+    return lineups.lineup_stints(src.read_actions(spark, tables_dir), src.read_rotations(spark, tables_dir))
+
+
+def adjusted_plus_minus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's own effect on the score margin."""
+    return lineups.adjusted_plus_minus(src.read_actions(spark, tables_dir), src.read_rotations(spark, tables_dir))
+
+
+def build_possessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The possession table over the landed actions."""
+    return games.build_possessions(src.read_actions(spark, tables_dir))
+
+
+def win_probability_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home wins by minutes left and score margin."""
+    return games.win_probability_by_state(src.read_actions(spark, tables_dir), game_summary(spark, tables_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the whole warehouse anew from the landed responses, in a new folder under the shared
+    one; rows per table."""
+    return loads.rebuild_warehouse(
+        spark, src.read_game_logs(spark, tables_dir), src.read_game_docs(spark, tables_dir),
+        src.read_roster(spark, tables_dir), src.read_player_profiles(spark, tables_dir),
+        src.read_team_details(spark, tables_dir), new_run_folder(spark, "warehouse"),
+        src.read_game_doc_keys(spark, tables_dir))

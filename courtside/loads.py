@@ -255,3 +255,36 @@ def refresh_warehouse(spark: SparkSession, responses: DataFrame, game_docs: Data
     turnovers_by_season_per_team_row(landed, spark.table(n.game_logs), n.turnovers_by_season_per_team_row, root)
     write_fetch_rejects(game_docs, player_profiles, team_details, n.fetch_rejects, root)
     return report
+
+
+def rebuild_warehouse(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, roster: DataFrame,
+                      player_profiles: DataFrame, team_details: DataFrame, root: str,
+                      keys: DataFrame | None = None, prefix: str = "") -> DataFrame:
+    """Build every warehouse table anew from the landed responses, using nothing that earlier runs
+    left, and return (table_name, row_count).
+
+    Tables are written in order of dependence and shown to readers together, once all are complete,
+    so a failure leaves the previous warehouse as it was.  Failed requests and fetches go to the
+    tables GameLogRejects and FetchRejects.
+    """
+    written: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        written[name] = stage_table(df, prefix + name, root)
+        return spark.read.schema(df.schema).parquet(written[name])
+
+    write("GameLogs", ingest.load_game_logs(responses))
+    actions = write("PlayByPlay", ingest.ingest_all_games(responses, game_docs, keys))
+    write("dim_team", ingest.build_dim_team(responses, team_details))
+    write("dim_players", ingest.build_dim_players(roster, player_profiles))
+    write("dim_clock", model.build_dim_clock(spark))
+    dim_action = write("dim_action", model.build_dim_action(actions))
+    write("fact_playByPlay", model.build_fact(actions, dim_action))
+    write("YOY_TO", turnovers.turnovers_by_season(actions, responses))
+    tables = list(written)
+    write("GameLogRejects", ingest.game_log_rejects(responses))
+    write("FetchRejects", ingest.fetch_rejects(game_docs if keys is None else keys, player_profiles, team_details))
+    for name, location in written.items():
+        switch_table(spark, prefix + name, location)
+    counts = [(name, spark.table(prefix + name).count()) for name in tables]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import action_points, score_value
+from courtside.functions.columns import action_points, score_value, tenths_played
 from courtside.operators.rows import distinct_rows
 from courtside.plans.model import build_dim_clock
 
@@ -176,3 +176,52 @@ def foul_outs(actions: DataFrame, limit: int = 6) -> DataFrame:
         F.count(F.lit(1)).alias("fouls"),
         F.max(F.when(F.col("_n") == limit, F.col("action_number"))).alias("sixth_foul_action")) \
         .where(F.col("fouls") >= limit)
+
+
+POSSESSION_EVENTS = ("Made Shot", "Missed Shot", "Turnover", "Free Throw")
+
+
+def build_possessions(actions: DataFrame) -> DataFrame:
+    """Every game cut into possessions: runs of shots, free throws and turnovers of one team within
+    a period.  Other actions do not end a possession, so an offensive rebound prolongs it; technical
+    free throws belong to none."""
+    technical = F.coalesce(F.col("sub_type") == "Free Throw Technical", F.lit(False))
+    events = distinct_rows(actions.where(
+        (F.col("team_id") != 0) & F.col("action_type").isin(*POSSESSION_EVENTS) & ~technical)).select(
+        "game_id", "period", "team_id", "action_number", "action_id", "action_type",
+        action_points(F.col("action_type"), F.col("shot_result"), F.col("shot_value")).alias("points"))
+    order = Window.partitionBy("game_id").orderBy("action_number", "action_id", "period", "team_id", "action_type", "points")
+    before = F.lag(F.struct("period", "team_id")).over(order)
+    runs = events.withColumn("_new", (~before.eqNullSafe(F.struct("period", "team_id"))).cast("int")) \
+        .withColumn("possession_number", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    last = F.struct("action_number", "action_id", "action_type")
+    return runs.groupBy("game_id", "possession_number", "period", "team_id").agg(
+        F.min("action_number").alias("start_action_number"), F.max("action_number").alias("end_action_number"),
+        F.sum("points").alias("points"), F.max(last)["action_type"].alias("end_type"))
+
+
+def win_probability_by_state(actions: DataFrame, summary: DataFrame) -> DataFrame:
+    """How often the home team wins from each state: full minutes left in regular time and margin.
+
+    ``summary`` is the result of ``game_summary``.  A game counts at a minute if it has an action at
+    that moment or later, so partly landed games count as far as they go.
+    """
+    results = summary.where(F.col("home_pts") != F.col("away_pts")) \
+        .select("game_id", (F.col("home_pts") > F.col("away_pts")).alias("home_wins"))
+    # full minutes played at which an action is already known; the greatest scores per minute
+    # are all that is shuffled, and repeated actions do not change them
+    at = tenths_played(F.col("period"), F.col("clock"))
+    scores = actions.groupBy("game_id", F.ceil(at / 600).alias("minute")).agg(
+        F.max(score_value(F.col("score_home"))).alias("home"),
+        F.max(score_value(F.col("score_away"))).alias("away"), F.max(at).alias("last_at"))
+    minutes = scores.groupBy("game_id").agg(F.max("last_at").alias("last_at")).where("last_at >= 0").select(
+        "game_id", F.explode(F.sequence(F.lit(0), F.least(F.floor(F.col("last_at") / 600), F.lit(47)))).alias("minute"),
+        F.lit(True).alias("asked"))
+    upto = Window.partitionBy("game_id").orderBy("minute")  # rows of the same minute included
+    states = scores.where(F.col("minute").isNotNull()).drop("last_at").unionByName(minutes, allowMissingColumns=True) \
+        .select("game_id", "minute", "asked", *[F.coalesce(F.max(side).over(upto), F.lit(0)).alias(side)
+                                                for side in ("home", "away")]).where("asked")
+    return states.join(results, "game_id").groupBy(
+        (48 - F.col("minute")).cast("bigint").alias("minutes_left"), (F.col("home") - F.col("away")).alias("margin")) \
+        .agg(F.count("*").alias("games"), F.count_if("home_wins").alias("home_wins")) \
+        .withColumn("win_rate", F.col("home_wins") / F.col("games"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import snake_case
 
 FEED_TABLES = ("team_game_logs", "game_docs", "play_by_play", "roster", "player_profiles",
-               "team_details")
+               "team_details", "game_rotations")
 
 # Action fields of a game document, in feed order; a landed action row is gameId plus these.
 ACTION_FIELDS = ("actionNumber", "clock", "period", "teamId", "teamTricode", "personId",
@@ -65,6 +65,11 @@ def read_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_snake_case(read_table(spark, tables_dir, "play_by_play"))
 
 
+def read_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of players on the court (``game_rotations``), repeated rows included."""
+    return to_snake_case(read_table(spark, tables_dir, "game_rotations"))
+
+
 def read_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed game-log responses, feed spelling (one row per record or per failed request)."""
     return read_table(spark, tables_dir, "team_game_logs")

@@ -6,7 +6,7 @@ import math
 import os
 
 FEED_TABLES = ("team_game_logs", "game_docs", "play_by_play", "roster", "player_profiles",
-               "team_details")
+               "team_details", "game_rotations")
 
 
 def data_root() -> str:

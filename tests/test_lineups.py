@@ -1,143 +1,90 @@
-"""On-court tracking on a small game built by the test: starters found from first appearances,
-substitutions by last name, points credited to the players on the court."""
+"""Lineups from the court record: stints, and ratings against a plain least-squares solution."""
 
 from __future__ import annotations
 
-import pytest
-
-from courtside.plans.lineups import lineup_stints, player_plus_minus
-from courtside.sources.tables import ACTION_COLUMNS
-
-
-def action(n, team, person, name, kind, desc="", points=0, clock="PT11M00.00S", period=1):
-    made = kind == "Made Shot"
-    return ("G1", n, clock, period, team, "AAA" if team == 1 else "BBB", person, name, "X. " + name,
-            0, 0, 0, "Made" if made else "", 1 if made else 0, "0", "0", 0,
-            "h" if team == 1 else "v", desc, kind, "", 0, points if made else 0, n)
-
-
-def game(spark):
-    # a made-up five-action game for the test
-    rows = [
-        action(1, 1, 11, "Ann", "Made Shot", "Ann layup", 2, "PT11M50.00S"),
-        action(2, 2, 21, "Bo", "Made Shot", "Bo jumper", 3, "PT11M40.00S"),
-        action(3, 1, 13, "Cy", "Substitution", "SUB: Cy FOR Ann", 0, "PT11M30.00S"),
-        action(4, 1, 12, "Di", "Made Shot", "Di jumper", 2, "PT11M20.00S"),
-        action(5, 1, 13, "Cy", "Made Shot", "Cy dunk", 2, "PT11M10.00S"),
-    ]
-    schema = ", ".join(f"{c} {'string' if c in ('game_id', 'clock', 'team_tricode', 'player_name', 'player_name_i', 'shot_result', 'score_home', 'score_away', 'location', 'description', 'action_type', 'sub_type') else 'bigint'}"
-                       for c in ACTION_COLUMNS)
-    return spark.createDataFrame(rows, schema)
-
-
-def test_plus_minus_credits_players_on_court(spark):
-    got = {r.person_id: (r.points_for, r.points_against) for r in player_plus_minus(game(spark)).collect()}
-    # Ann starts (first seen scoring) and leaves after 2-3; Di starts unseen until her shot
-    assert got[11] == (2, 3)
-    assert got[12] == (6, 3)
-    assert got[13] == (4, 0)
-    assert got[21] == (3, 6)
-
-
-def test_stints_split_at_substitutions(spark):
-    stints = sorted((r.team_id, r.start_action_number, tuple(r.lineup), r.points_for, r.points_against)
-                    for r in lineup_stints(game(spark)).collect())
-    assert stints == [(1, 1, (11, 12), 2, 3), (1, 3, (12, 13), 4, 0), (2, 1, (21,), 3, 6)]
+import os
+from collections import defaultdict
 
+import numpy as np
+import pytest
+from feed_tables import data_root
 
-def replay(rows):
-    """Brute-force on-court replay of distinct team actions, one game after another, in plain
-    Python; returns stints and plus-minus like the jobs."""
-    import re
-    from collections import defaultdict
+from courtside import jobs
+from courtside.plans import lineups
+from courtside.sources.tables import read_actions, read_rotations
 
-    sub = re.compile(r"^SUB:\s*(.+?)\s+FOR\s+(.+?)\s*$")
 
-    def points(r):
-        if r["actionType"] == "Made Shot":
-            return r["shotValue"] or 0
-        return 1 if r["actionType"] == "Free Throw" and r["shotResult"] == "Made" else 0
+def made_up_game(spark, scores, spells):
+    """A made-up game for the test: (team, clock, points) scores and (team, person, in, out) spells."""
+    actions = spark.createDataFrame(
+        [("G", 1, clock, team, "Made Shot", "Made", points, n) for n, (team, clock, points) in enumerate(scores)],
+        "game_id string, period bigint, clock string, team_id bigint, action_type string, shot_result string, "
+        "shot_value bigint, action_id bigint")
+    return actions, spark.createDataFrame(
+        [("G", *s) for s in spells],
+        "game_id string, team_id bigint, person_id bigint, in_time_real bigint, out_time_real bigint")
 
-    def elapsed(r):
-        m = re.match(r"^PT(\d+)M(\d+(?:\.\d+)?)S$", r["clock"] or "")
-        length = 720 if r["period"] <= 4 else 300
-        offset = (r["period"] - 1) * 720 if r["period"] <= 4 else 2880 + (r["period"] - 5) * 300
-        left = int(m.group(1)) * 60 + float(m.group(2)) if m else length
-        return offset + length - left
 
-    games = defaultdict(list)
-    for r in rows:
-        if r["teamId"] != 0:
-            games[r["gameId"]].append(r)
-    stints, totals = [], defaultdict(lambda: [0, 0])
-    for game, acts in games.items():
-        acts.sort(key=lambda r: (r["period"], r["actionNumber"], r["actionId"], r["teamId"],
-                                 r["personId"], r["description"]))
-        teams = sorted({r["teamId"] for r in acts})
-        by_name = {}
-        for r in acts:
-            name = (r["playerName"] or "").strip()
-            if r["personId"] and name:
-                by_name.setdefault((r["teamId"], name), r["personId"])
-        for period in sorted({r["period"] for r in acts}):
-            rows_p = [r for r in acts if r["period"] == period]
+def test_score_at_a_change_belongs_to_the_players_before_it(spark):
+    spells = [(1, p, 0, 7200) for p in (11, 12, 13, 14)] + [(1, 15, 0, 600), (1, 16, 600, 7200)] \
+        + [(2, p, 0, 3000) for p in range(21, 26)] + [(2, p, 3000, 7200) for p in range(21, 26)]
+    scores = [(1, "PT12M00.00S", 2), (1, "PT11M00.00S", 3), (2, "PT10M59.90S", 2)]
+    stints = lineups.lineup_stints(*made_up_game(spark, scores, spells + spells[:3])).collect()
+    got = {(r.team_id, r.start_seconds): (r.lineup[-1], r.end_seconds, r.points_for, r.points_against) for r in stints}
+    # a spell split in two adjoining rows is one stint
+    assert got == {(1, 0.0): (15, 60.0, 5, 0), (1, 60.0): (16, 720.0, 0, 2), (2, 0.0): (25, 720.0, 2, 5)}
 
-            def match(r):
-                return sub.match(r["description"] or "") if r["actionType"] == "Substitution" else None
-            on, seen = {t: set() for t in teams}, {t: set() for t in teams}
-            for r in rows_p:
-                t, p, m = r["teamId"], r["personId"], match(r)
-                if m:
-                    out = by_name.get((t, m.group(2).strip()))
-                    if out is not None and out not in seen[t]:
-                        on[t].add(out)
-                        seen[t].add(out)
-                    if p:
-                        seen[t].add(p)
-                elif p and p not in seen[t]:
-                    on[t].add(p)
-                    seen[t].add(p)
-            opened = {t: [rows_p[0]["actionNumber"], elapsed(rows_p[0]), 0, 0] for t in teams}
 
-            def close(t, r):
-                n, e, pf, pa = opened[t]
-                stints.append((game, t, period, tuple(sorted(on[t])), n, r["actionNumber"], pf, pa))
-                for player in on[t]:
-                    totals[(game, t, player)][0] += pf
-                    totals[(game, t, player)][1] += pa
-            for r in rows_p:
-                t, p, m = r["teamId"], r["personId"], match(r)
-                if m:
-                    close(t, r)
-                    on[t].discard(by_name.get((t, m.group(2).strip())))
-                    if p:
-                        on[t].add(p)
-                    opened[t] = [r["actionNumber"], elapsed(r), 0, 0]
-                elif points(r) > 0:
-                    for u in teams:
-                        opened[u][2 if u == t else 3] += points(r)
-            for t in teams:
-                close(t, rows_p[-1])
-    plus_minus = {k: tuple(v) for k, v in totals.items() if v[0] + v[1] > 0}
-    return sorted(stints), plus_minus
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stints_hold_five_and_add_up(spark, scale):
+    d = os.path.join(data_root(), scale)
+    stints = jobs.lineup_stints(spark, d).toPandas()
+    assert len(stints) and (stints["lineup"].map(lambda x: len(set(x))) == 5).all()
+    assert (stints["duration_seconds"] > 0).all()
+    assert (stints["margin"] == stints["points_for"] - stints["points_against"]).all()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_lineups_match_replay_on_whole_tables(spark, scale):
-    import os
-
-    from feed_tables import data_root, duck
-    from courtside.sources.tables import read_actions
+def test_ratings_solve_the_least_squares_problem(spark, scale):
     d = os.path.join(data_root(), scale)
-    cur = duck(d).execute("SELECT DISTINCT * FROM play_by_play")
-    names = [c[0] for c in cur.description]
-    rows = [dict(zip(names, r)) for r in cur.fetchall()]
-    want_stints, want_pm = replay(rows)
-    acts = read_actions(spark, d)
-    got_stints = sorted((r.game_id, r.team_id, r.period, tuple(r.lineup), r.start_action_number,
-                         r.end_action_number, r.points_for, r.points_against)
-                        for r in lineup_stints(acts).collect())
-    assert got_stints == want_stints
-    got_pm = {(r.game_id, r.team_id, r.person_id): (r.points_for, r.points_against)
-              for r in player_plus_minus(acts).collect()}
-    assert got_pm == want_pm
+    rotations = {tuple(r) for r in read_rotations(spark, d).select(
+        "game_id", "team_id", "person_id", "in_time_real", "out_time_real").collect()}
+    scores = defaultdict(list)
+    seen = set()
+    for r in read_actions(spark, d).distinct().collect():
+        seen.add(r.game_id)
+        points = r.shot_value or 0 if r.action_type == "Made Shot" else \
+            int(r.action_type == "Free Throw" and r.shot_result == "Made")
+        minutes, seconds = r.clock[2:-1].split("M")
+        end = r.period * 7200 if r.period <= 4 else 28800 + (r.period - 4) * 3000
+        scores[r.game_id].append((max(1, end - round(int(minutes) * 600 + float(seconds) * 10)), r.team_id, points))
+    by_game = defaultdict(list)
+    for game, *spell in rotations:
+        by_game[game].append(spell)
+    rows, played = [], defaultdict(float)
+    for game in by_game.keys() & seen:
+        teams = sorted({s[0] for s in by_game[game]})
+        if len(teams) != 2:
+            continue
+        cuts = sorted({t for s in by_game[game] for t in s[2:]})
+        for start, end in zip(cuts, cuts[1:]):
+            fives = [{p for team, p, a, b in by_game[game] if team == t and a <= start and b >= end} for t in teams]
+            if [len(five) for five in fives] == [5, 5]:
+                margin = sum(n * ((t == teams[0]) - (t == teams[1])) for at, t, n in scores[game] if start < at <= end)
+                rows.append((*fives, (end - start) / 600, margin))
+                for p in fives[0] | fives[1]:
+                    played[p] += (end - start) / 600
+    people = sorted(played)
+    place = {p: k for k, p in enumerate(people)}
+    # one weighted equation per span, and one that pulls each rating towards 0
+    x, y = np.zeros((len(rows) + len(people), len(people))), np.zeros(len(rows) + len(people))
+    for k, (first, second, minutes, margin) in enumerate(rows):
+        x[k, [place[p] for p in first]] += minutes ** 0.5
+        x[k, [place[p] for p in second]] -= minutes ** 0.5
+        y[k] = 48 * margin / minutes ** 0.5
+    x[len(rows):] = np.eye(len(people)) * 2000 ** 0.5
+    expected = np.linalg.lstsq(x, y, rcond=None)[0]
+    got = jobs.adjusted_plus_minus(spark, d).toPandas().sort_values("person_id")
+    assert got["person_id"].tolist() == people
+    np.testing.assert_allclose(got["rating"], expected, atol=1e-8)
+    np.testing.assert_allclose(got["minutes"], [played[p] for p in people])

@@ -10,7 +10,7 @@ import pytest
 from feed_tables import data_root
 from pyspark.sql import functions as F
 
-from courtside import loads
+from courtside import jobs, loads
 from courtside.plans import ingest, learning, model
 from courtside.sinks.warehouse import rebuild_table, replace_table
 from courtside.sources import tables as src
@@ -94,3 +94,14 @@ def test_equally_similar_players_come_by_id(spark):
             F.transform(F.sort_array(F.collect_list(F.struct("rank", "other_id"))), lambda x: x["other_id"])
             .alias("others")).collect()):
         assert others == [i for i in range(1, 11) if i != player][:5]
+
+
+def test_rebuilt_warehouse_does_not_depend_on_earlier_runs(spark, tables_dir):
+    first, second = ({r.table_name: r.row_count for r in jobs.rebuild_warehouse(spark, tables_dir).collect()}
+                     for _ in range(2))
+    assert first == second and len(first) == 8
+    assert first["dim_clock"] == 49_200
+    assert first["dim_players"] == src.read_roster(spark, tables_dir).count()
+    assert first["PlayByPlay"] == jobs.ingest_all_games(spark, tables_dir).count()
+    keys = spark.table("fact_playByPlay").select("action_key").distinct()
+    assert keys.join(spark.table("dim_action"), "action_key", "left_anti").isEmpty()
