@@ -4,7 +4,8 @@ Writers hide insults behind look-alike characters, spacing, punctuation and repe
 suspicious token becomes a lattice of the letters it may stand for; a Viterbi search finds the
 reading that a character language model of the corpus, together with the cost of each disguise,
 makes likeliest.  Restored words and their beginnings are then looked up in a lexicon of evidence
-learned from labelled documents, and the strongest finds decide the score.
+learned from labelled documents.  The strongest finds decide the score, and how often they occur: a
+beginning that insults share may also start a harmless word now and then.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SUBSTITUTED, INSERTED, REPEATED = -0.7, -0.7, -1.5
 EDGES = " .,;:?!\"'()[]{}*#%&$|_-~<>/=\\"
 SPACED = re.compile(r"(?<!\S)(?:\S[ .\-_*]){2,}\S(?!\S)")
 DRAWN_OUT = re.compile(r"(.)\1\1")
+LONGEST = 8  # letters of the longest word beginning
 GRAM = 4
 SYMBOLS = 32
 
@@ -106,7 +108,7 @@ class CharacterModel:
 
 def features_of(word: str) -> list[str]:
     """A word itself (marked by a full stop) and its beginnings, which inflected forms share."""
-    return [word + ".", *(word[:n] for n in (4, 5, 6) if len(word) >= n)]
+    return [word + ".", *(word[:n] for n in range(4, LONGEST + 1) if len(word) >= n)]
 
 
 class Restorer:
@@ -132,34 +134,42 @@ class Restorer:
             found += features_of(self.model.restore(open_end))
         return self.filtered(found)
 
-    def text_features(self, text: bytes | None) -> set[str]:
+    def text_features(self, text: bytes | None) -> dict[str, float]:
+        """Features of a text, each with its share of the text's words."""
         lowered = (text or b"").decode("utf-8", "replace").lower()
-        tokens = set(lowered.split())
+        tokens = Counter(lowered.split())
         if len(self.known) > self.most:
             self.known.clear()
         known = self.known
         for token in tokens:
             if token not in known:
                 known[token] = self.token_features(token)
-        found = {f for features in map(known.__getitem__, tokens) if features for f in features}
+        found: Counter[str] = Counter()
+        for token, n in tokens.items():
+            for f in known[token]:
+                found[f] += n
         if sum(len(token) == 1 for token in tokens) > 2:
             for run in SPACED.findall(lowered):  # letters set apart: a word may start at any of them
                 joined = self.model.restore(run.replace(" ", ""))
-                found.update(self.filtered(f for k in range(len(joined)) for f in features_of(joined[k:k + 6])[1:]))
-        return found
+                found.update(self.filtered(f for k in range(len(joined))
+                                           for f in features_of(joined[k:k + LONGEST])[1:]))
+        words = tokens.total()
+        return {f: n / words for f, n in found.items()}
 
 
 @dataclass
 class ToxicityModel:
     characters: CharacterModel
     evidence: dict[str, float]
-    weights: np.ndarray  # of: 1, the strongest evidence, how many features carry evidence
+    weights: np.ndarray  # of what ``measure`` returns
 
-    def measure(self, features: Iterable[str]) -> tuple[float, float, float]:
-        found = [self.evidence[f] for f in features if f in self.evidence]
-        return 1.0, max(found, default=0.0), math.log1p(len(found))
+    def measure(self, features: dict[str, float]) -> tuple[float, float, float, float]:
+        """1, the strongest evidence, how many features carry evidence, and how densely."""
+        found = [(self.evidence[f], share) for f, share in features.items() if f in self.evidence]
+        return (1.0, max((e for e, _ in found), default=0.0), math.log1p(len(found)),
+                10 * math.sqrt(max((e * share for e, share in found), default=0.0)))
 
-    def probability(self, features: Iterable[str]) -> float:
+    def probability(self, features: dict[str, float]) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.weights @ self.measure(features), -30, 30))))
 
 
@@ -174,13 +184,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame,
-                 max_rows: int = 20_000, least: float = 0.5, prior: float = 8.0) -> ToxicityModel:
+                 max_rows: int = 20_000, least: float = 5.0, fewest: int = 3,
+                 prior: float = 8.0) -> ToxicityModel:
     """Learn from labelled ``documents``, at most ``max_rows`` of them; the character model reads
     all of ``corpus``.
 
-    Three quarters of the labelled documents give the lexicon: features whose share of toxic
-    documents, pulled towards the average by ``prior`` documents, is at least ``least``.  The rest
-    set how much the evidence counts.
+    Three quarters of the labelled documents give the lexicon: features that stand in more toxic
+    documents than chance explains, by at least ``least`` standard deviations, and in ``fewest`` of them at least.  A feature's evidence
+    is its share of toxic documents, pulled towards the average by ``prior`` documents.  The rest of
+    the labelled documents set how much the evidence counts.
     """
     spark = documents.sparkSession
     characters = CharacterModel(gram_counts(corpus))
@@ -194,7 +206,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame,
         def rows(label, tune, text):
             seen, toxic = Counter(), Counter()
             for y, t in zip(label, text):
-                features = [*restorer.text_features(t), ""]  # "" counts the documents
+                features = restorer.text_features(t).keys()
                 seen.update(features)
                 if y:
                     toxic.update(features)
@@ -203,23 +215,23 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame,
 
     counted = map_slices(sample.where("not tune"), "feature string, n long, toxic long", counter) \
         .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    # a feature passes only if several of the sampled documents have it, which bounds the lexicon
-    rows = counted.where((F.col("feature") == "") | (F.col("toxic") >= least * F.col("n"))
-                         & (F.col("toxic") >= 3)).collect()
-    base = next(((r.toxic + 1) / (r.n + 2) for r in rows if r.feature == ""), 0.5)
-    shares = {r.feature: (r.toxic + prior * base) / (r.n + prior) for r in rows if r.feature}
+    base = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.5
+    base = min(max(base, 0.001), 0.999)
+    expected, spread = F.col("n") * base, F.sqrt(F.col("n") * (base * (1 - base)))
+    rows = counted.where((F.col("toxic") >= fewest) & (F.col("toxic") - expected >= least * spread)).collect()
+    shares = {r.feature: (r.toxic + prior * base) / (r.n + prior) for r in rows}
     model = ToxicityModel(characters, {f: math.log(p / (1 - p)) - math.log(base / (1 - base))
-                                       for f, p in shares.items() if p >= least}, np.zeros(3))
+                                       for f, p in shares.items()}, np.zeros(4))
     rule = spark.sparkContext.broadcast(model.evidence)
 
     def measurer():
-        restorer, partial = Restorer(shared.value, rule.value), ToxicityModel(shared.value, rule.value, np.zeros(3))
+        restorer, partial = Restorer(shared.value, rule.value), ToxicityModel(shared.value, rule.value, np.zeros(4))
 
         def rows(label, tune, text):
             return [(float(y), *partial.measure(restorer.text_features(t))) for y, t in zip(label, text)]
         return rows
 
-    measured = map_slices(sample.where("tune"), "y double, one double, top double, many double",
+    measured = map_slices(sample.where("tune"), "y double, one double, top double, many double, dense double",
                           measurer).collect()
     if measured:
         table = np.array(sorted(measured))
