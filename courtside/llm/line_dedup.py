@@ -33,7 +33,8 @@ def units_of(text: bytes, separator: bytes, min_words: int) -> list[tuple[int, i
 
 
 def repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 20) -> DataFrame:
-    """(doc_id, start, length, first_doc_id) of every unit that repeats an earlier one.
+    """(row, start, length, first_doc_id) of every unit that repeats an earlier one; row is the
+    XXH64 of id and text, which tells different texts under one id apart.
 
     The digests are reduced to their earliest occurrence map-side first, so a line that stands in
     a third of all documents is one row per task in that shuffle; joined back, its rows may be
@@ -42,19 +43,20 @@ def repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int
     pattern = separator.encode()
 
     def cut():
-        def rows(doc_id, text):
-            return [(d, start, length, digest) for d, t in zip(doc_id, text)
+        def rows(doc_id, row, text):
+            return [(d, r, start, length, digest) for d, r, t in zip(doc_id, row, text)
                     for start, length, digest in units_of(t, pattern, min_words)]
         return rows
 
     units = map_slices(documents.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-                       .select("doc_id", utf8("text")),
-                       f"doc_id {type_of(documents, 'doc_id')}, start long, length long, digest binary", cut)
-    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                       .select("doc_id", F.xxhash64("doc_id", "text"), utf8("text")),
+                       f"doc_id {type_of(documents, 'doc_id')}, row long, start long, length long, digest binary",
+                       cut)
+    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"),
                                         F.count("*").alias("n")).where(F.col("n") > 1)
-    later = F.struct("doc_id", "start") > F.col("first")
+    later = F.struct("doc_id", "row", "start") > F.col("first")
     return units.join(first, "digest").where(later) \
-        .select("doc_id", "start", "length", F.col("first.doc_id").alias("first_doc_id"))
+        .select("row", "start", "length", F.col("first.doc_id").alias("first_doc_id"))
 
 
 def remove_repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 20) -> DataFrame:
@@ -63,12 +65,13 @@ def remove_repeated_units(documents: DataFrame, separator: str = r"\n", min_word
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (digest of the remaining bytes),
     removed (start, length and first_doc_id of each cut, as offsets into the original bytes) and
     text (what remains).  Units of fewer than ``min_words`` words, such as headings and list marks,
-    repeat by convention and stay.  Repeated rows of one id are one document; null texts are empty;
-    rows with a null id are kept whole.
+    repeat by convention and stay.  Rows equal in id and text are one document; different texts under
+    one id are different documents; null texts are empty; rows with a null id are kept whole.
     """
-    cuts = repeated_units(documents, separator, min_words).distinct().groupBy("doc_id").agg(
+    cuts = repeated_units(documents, separator, min_words).distinct().groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "length", "first_doc_id"))).alias("removed"))
-    joined = documents.select("doc_id", utf8("text")).join(cuts, "doc_id", "left") \
+    joined = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), utf8("text")) \
+        .join(cuts, "row", "left") \
         .select("doc_id", "text", F.coalesce("removed", F.array().cast(cuts.schema["removed"].dataType))
                 .alias("removed"))
 

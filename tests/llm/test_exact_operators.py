@@ -145,6 +145,14 @@ def test_first_occurrence_of_a_line_stays(spark):
     assert got[1].n_spans == 1 and got[3].n_removed == 0
 
 
+def test_different_texts_under_one_id_lose_their_own_lines(spark):
+    line = " ".join(f"word{i}" for i in range(25))
+    docs = spark.createDataFrame([(1, line), (2, f"two\n{line}"), (2, f"another text\n{line}\nend"), (None, line)],
+                                 "doc_id long, text string")
+    got = {r.text for r in line_dedup.remove_repeated_units(docs).collect()}
+    assert got == {line, "two\n", "another text\nend"}
+
+
 def test_token_counts_are_the_library_s(spark, documents, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
