@@ -32,7 +32,7 @@ def units_of(text: bytes, separator: bytes, min_words: int) -> list[tuple[int, i
     return found
 
 
-def repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 20) -> DataFrame:
+def repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 1) -> DataFrame:
     """(row, start, length, first_doc_id) of every unit that repeats an earlier one; row is the
     XXH64 of id and text, which tells different texts under one id apart.
 
@@ -59,14 +59,15 @@ def repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int
         .select("row", "start", "length", F.col("first.doc_id").alias("first_doc_id"))
 
 
-def remove_repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 20) -> DataFrame:
+def remove_repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 1) -> DataFrame:
     """Every document without the units that repeat an earlier one.
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (digest of the remaining bytes),
     removed (start, length and first_doc_id of each cut, as offsets into the original bytes) and
-    text (what remains).  Units of fewer than ``min_words`` words, such as headings and list marks,
-    repeat by convention and stay.  Rows equal in id and text are one document; different texts under
-    one id are different documents; null texts are empty; rows with a null id are kept whole.
+    text (what remains).  Every unit with a word counts; a higher ``min_words`` lets shorter ones,
+    such as headings that repeat by convention, stay.  Rows equal in id and text are one document;
+    different texts under one id are different documents; null texts are empty; rows with a null id
+    are kept whole.
     """
     cuts = repeated_units(documents, separator, min_words).distinct().groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "length", "first_doc_id"))).alias("removed"))

@@ -140,9 +140,17 @@ def test_first_occurrence_of_a_line_stays(spark):
     docs = spark.createDataFrame([(2, f"two\n{line.upper()}!\nend"), (1, f"{line}\none\n{line}"), (3, "short\nshort"),
                                   (4, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in line_dedup.remove_repeated_units(docs).collect()}
-    assert [got[i].text for i in (1, 2, 3, 4)] == [f"{line}\none\n", "two\nend", "short\nshort", ""]
+    assert [got[i].text for i in (1, 2, 3, 4)] == [f"{line}\none\n", "two\nend", "short\n", ""]
     assert [tuple(s) for s in got[2].removed] == [(4, len(line) + 2, 1)]
-    assert got[1].n_spans == 1 and got[3].n_removed == 0
+    assert got[1].n_spans == 1 and got[3].n_removed == 5
+
+
+def test_short_lines_stay_only_on_request(spark):
+    docs = spark.createDataFrame([(1, "Read more\n--\none"), (2, "--\nread more!\ntwo"), (3, "three\nREAD MORE")],
+                                 "doc_id long, text string")
+    for option, texts in (({}, ["Read more\n--\none", "--\ntwo", "three\n"]),
+                          ({"min_words": 3}, ["Read more\n--\none", "--\nread more!\ntwo", "three\nREAD MORE"])):
+        assert [r.text for r in line_dedup.remove_repeated_units(docs, **option).orderBy("doc_id").collect()] == texts
 
 
 def test_different_texts_under_one_id_lose_their_own_lines(spark):
