@@ -29,8 +29,8 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 #: Log-probabilities of the disguises: a look-alike, a character put in between, a repeated letter.
 SUBSTITUTED, INSERTED, REPEATED = -0.7, -0.7, -1.5
 EDGES = " .,;:?!\"'()[]{}*#%&$|_-~<>/=\\"
-SPACED = re.compile(r"(?<!\S)(?:\S[ .\-_*]){2,}\S(?!\S)")
-DRAWN_OUT = re.compile(r"(.)\1\1")
+SPACED = re.compile(r"(?<!\w)(?:\S[ .\-_*]){2,}\S(?!\w)")
+DOUBLED, DRAWN_OUT = re.compile(r"(.)\1+"), re.compile(r"(.)\1\1")
 LONGEST = 8  # letters of the longest word beginning
 GRAM = 4
 SYMBOLS = 32
@@ -111,6 +111,11 @@ def features_of(word: str) -> list[str]:
     return [word + ".", *(word[:n] for n in range(4, LONGEST + 1) if len(word) >= n)]
 
 
+def single(word: str) -> str:
+    """A word with every repeated letter written once."""
+    return DOUBLED.sub(r"\1", word)
+
+
 class Restorer:
     """Features of a text's words after restoring disguised ones: all of them, or those in
     ``wanted``.  Tokens it has seen are remembered."""
@@ -119,20 +124,28 @@ class Restorer:
                  most: int = 300_000) -> None:
         self.model, self.wanted, self.most = model, wanted, most
         self.known: dict[str, tuple[str, ...]] = {}
+        self.stems = {single(f.rstrip("."))[:LONGEST] for f in wanted or ()}
 
     def filtered(self, features: Iterable[str]) -> tuple[str, ...]:
         return tuple(f for f in features if self.wanted is None or f in self.wanted)
 
+    def may_hide(self, word: str) -> bool:
+        """Whether some reading of a word with repeated letters can have a wanted feature: any
+        reading, written with single letters, begins as the word itself does."""
+        letters = single(word)
+        return len(letters) < len(word) and (
+            self.wanted is None or any(letters[:n] in self.stems for n in range(1, LONGEST + 1)))
+
     def token_features(self, token: str) -> tuple[str, ...]:
         plain, open_end = token.strip(EDGES), token.rstrip(EDGES)
         found = []
         if plain.isalpha() and not DRAWN_OUT.search(plain):
             found = features_of(plain)
-            if plain == open_end or open_end[0] not in LOOK_ALIKES:
+            if (plain == open_end or open_end[0] not in LOOK_ALIKES) and not self.may_hide(plain):
                 return self.filtered(found)
         if any("a" <= c <= "z" for c in plain):
             found += features_of(self.model.restore(open_end))
-        return self.filtered(found)
+        return self.filtered(dict.fromkeys(found))
 
     def text_features(self, text: bytes | None) -> dict[str, float]:
         """Features of a text, each with its share of the text's words."""
@@ -148,8 +161,9 @@ class Restorer:
         for token, n in tokens.items():
             for f in known[token]:
                 found[f] += n
-        if sum(len(token) == 1 for token in tokens) > 2:
-            for run in SPACED.findall(lowered):  # letters set apart: a word may start at any of them
+        # letters set apart, the first and last of which may touch punctuation
+        if sum(n for token, n in tokens.items() if len(token) == 1) > 1:
+            for run in SPACED.findall(lowered):  # a word may start at any of them
                 joined = self.model.restore(run.replace(" ", ""))
                 found.update(self.filtered(f for k in range(len(joined))
                                            for f in features_of(joined[k:k + LONGEST])[1:]))

@@ -46,6 +46,16 @@ def test_disguised_insults_are_restored(spark, tables_dir):
         assert model.restore(token) == word
 
 
+def test_doubled_letters_and_spaced_words_before_punctuation_count(spark, tables_dir):
+    model = toxicity.CharacterModel(toxicity.gram_counts(jobs.read(spark, tables_dir, "documents")))
+    restorer = toxicity.Restorer(model, {"stupid.": 1.0, "moron": 1.0, "scum": 1.0})
+    # texts made up for the test
+    for text, feature in (("so stuupid", "stupid."), ("what a morron!", "moron"), ("sccum", "scum"),
+                          ("you s c u m.", "scum"), ('they said "s c u m", twice', "scum")):
+        assert list(restorer.text_features(text.encode())) == [feature]
+    assert not restorer.text_features(b"a summer book, a b c.")
+
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, _row int, _label string"
 ROWS = [(1, None, None, None, None, None, None), (2, "", "en", "a", 0, 1, "x"), (2, "", "en", "a", 0, 1, "x"),
         (None, "word " * 60_000, "en", None, -5, 1, "x"), (4, "12 34", "de", "b", 5, 1, "x"), (5, "ja", "de", "b", 2, 1, "x")]
