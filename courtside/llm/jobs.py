@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm import (
     decontamination,
+    exact_search,
     language,
     line_dedup,
     mixing,
@@ -80,3 +81,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is a multiple of 100."""
     vectors = read(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product with every vector whose id is a multiple of 100."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return exact_search.largest_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))

@@ -3,18 +3,17 @@
 Vectors are rounded to 8-bit codes with one scale each.  Tiles of queries and candidates are
 multiplied as integers, which gives every pair's distance up to the rounding error of the two
 vectors; that error is known exactly, so each pair has a lower and an upper bound.  Only pairs whose
-lower bound can still reach a query's k best are recomputed from the original vectors.  Every task
+lower bound can still reach a query's k best are recomputed from the original vectors.  Every tile
 keeps the k best per query, and these short lists are merged.  The result is exact.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE = 2_048
+from courtside.llm.tiles import finite, search_grid
 
 
 def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,59 +61,23 @@ class Nearest:
             if len(order) == self.k:
                 self.reach[q] = min(self.reach[q], far[order[-1]])
 
-
-def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding as doubles) without vectors that are null, empty, zero or hold a null or
-    non-finite component."""
-    doubles = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")) \
-        .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return doubles.where(finite & F.exists("embedding", lambda x: x != 0))
-
+    def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        far, near = (np.concatenate(x) for x in zip(*self.best))
+        return np.repeat(self.ids, [len(x) for x, _ in self.best]), near, far
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
-                       query_block: int = 8_192) -> DataFrame:
+                       query_block: int = 16_384, group: int = 262_144) -> DataFrame:
     """The ``k`` nearest vectors of every query by Euclidean distance.
 
-    ``queries`` are rows of the same shape (vec_id, embedding); a vector is no neighbour of a query
-    with its own id.  Queries go to the tasks in blocks of about ``query_block``, each of which
-    meets all vectors.  Only vectors of a query's own length are compared.  Returns query_id, rank
-    (from 1), vec_id and score (the distance, in double precision), ties by smaller vec_id; fewer
-    rows if there are fewer vectors.
+    Both inputs hold (vec_id, embedding); a vector is no neighbour of a query with its own id.  Only
+    vectors of equal length are compared.  Vectors that are null, empty, zero or hold a null or
+    non-finite component take no part.  Returns query_id, rank (from 1), vec_id and score (the
+    distance, in double precision), ties by smaller vec_id; fewer rows if there are fewer vectors.
     """
-    spark, wanted = vectors.sparkSession, usable(queries).distinct()
-    rows = usable(vectors)
-    blocks = 1 + wanted.count() // query_block
-    found = None
-    for block in range(blocks):
-        part = wanted.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).collect()
-        by_length: dict[int, list] = {}
-        for r in part:
-            by_length.setdefault(len(r.embedding), []).append(r)
-        shared = spark.sparkContext.broadcast(
-            {n: (np.array([r.vec_id for r in group]), np.array([r.embedding for r in group]))
-             for n, group in by_length.items()})
-
-        def search(batches, shared=shared):
-            state = {n: Nearest(*group, k) for n, group in shared.value.items()}
-            for batch in batches:
-                ids = batch.column(0).to_numpy(zero_copy_only=False)
-                lengths = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-                for n in set(lengths.tolist()) & state.keys():
-                    mine = batch.column(1).filter(pa.array(lengths == n))
-                    matrix, own = mine.flatten().to_numpy().reshape(-1, n), ids[lengths == n]
-                    for start in range(0, len(own), TILE):
-                        state[n].feed(own[start:start + TILE], matrix[start:start + TILE])
-            for near in state.values():
-                lists = [(q, i, s) for q, (far, who) in zip(near.ids, near.best)
-                         for i, s in zip(who, far)]
-                if lists:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x, t) for x, t in zip(zip(*lists), (pa.int64(), pa.int64(), pa.float64()))],
-                        names=["query_id", "vec_id", "score"])
-
-        lists = rows.mapInArrow(search, "query_id long, vec_id long, score double")
-        found = lists if found is None else found.union(lists)
-    place = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    def usable(rows: DataFrame) -> DataFrame:
+        return finite(rows).where(F.exists("embedding", lambda x: x != 0))
+
+    def start(ids: np.ndarray, matrix: np.ndarray) -> Nearest:
+        return Nearest(ids, matrix, k)
+
+    return search_grid(usable(vectors), usable(queries), start, "double", F.asc("score"), k, query_block, group)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from courtside.llm import decontamination, line_dedup, mixing, neighbours, passages, simhash, tokens
+from courtside.llm import decontamination, exact_search, line_dedup, mixing, neighbours, passages, simhash, tokens
 
 DOCUMENTS = "doc_id long, text string, source string, n_chars long"
 
@@ -174,23 +174,60 @@ def test_token_counts_are_the_library_s(spark, documents, rows):
         assert in_order(got) == in_order(expected)
 
 
-def test_neighbours_match_all_distances(spark):
+@pytest.fixture(scope="module")
+def vectors(spark):
     rng = np.random.default_rng(4)
-    vectors = rng.normal(size=(400, 12)).astype(np.float32)
-    vectors[50:70] = vectors[50]  # ties
-    table = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
-    odd = [(1000, None), (1001, [0.0] * 12), (1002, [float("nan")] + [1.0] * 11), (1003, [None] + [1.0] * 11), (1100, [])]
-    frame = spark.createDataFrame(table + odd, "vec_id long, embedding array<float>").repartition(5)
-    wanted = frame.where("vec_id % 50 = 0")
-    for block in (8_192, 3):
-        got = in_order(neighbours.nearest_neighbours(frame, wanted, 10, block).collect())
-        expected = []
-        for q in range(0, 400, 50):
-            far = np.sqrt(((vectors.astype(float) - vectors[q].astype(float)) ** 2).sum(axis=1))
-            order = [i for i in np.lexsort((np.arange(400), far)) if i != q][:10]
-            expected += [(q, k + 1, int(i), far[i]) for k, i in enumerate(order)]
-        assert [r[:3] for r in got] == [r[:3] for r in in_order(expected)]
-        assert [r[3] for r in got] == pytest.approx([r[3] for r in in_order(expected)], rel=1e-12)
+    matrix = rng.normal(size=(400, 12)).astype(np.float32)
+    matrix[50:70] = matrix[50]  # ties
+    table = [(i, [float(x) for x in v]) for i, v in enumerate(matrix)]
+    odd = [(1000, None), (1002, [float("nan")] + [1.0] * 11), (1003, [None] + [1.0] * 11), (None, [1.0] * 12),
+           (1050, [2.0, 1.0])]
+    frame = spark.createDataFrame(table + odd, "vec_id long, embedding array<float>")
+    return matrix.astype(float), frame.selectExpr("vec_id % 7 as tile", "*", "vec_id as side").repartition(5)
+
+
+GRIDS = [{}, {"query_block": 3, "group": 90}]
+
+
+@pytest.mark.parametrize("grid", GRIDS)
+def test_neighbours_match_all_distances(spark, vectors, grid):
+    matrix, frame = vectors
+    frame = frame.select("vec_id", "embedding").union(
+        spark.createDataFrame([(1001, [0.0] * 12), (1100, [])], "vec_id long, embedding array<float>"))
+    got = in_order(neighbours.nearest_neighbours(frame, frame.where("vec_id % 50 = 0"), 10, **grid).collect())
+    expected = []
+    for q in range(0, 400, 50):
+        far = np.sqrt(((matrix - matrix[q]) ** 2).sum(axis=1))
+        order = [i for i in np.lexsort((np.arange(400), far)) if i != q][:10]
+        expected += [(q, k + 1, int(i), far[i]) for k, i in enumerate(order)]
+    assert [r[:3] for r in got] == [r[:3] for r in in_order(expected)]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in in_order(expected)], rel=1e-12)
+
+
+@pytest.mark.parametrize("grid", GRIDS)
+def test_largest_products_match_all_products(vectors, grid):
+    matrix, frame = vectors
+    codes = [[int(np.floor(1024 * x)) for x in v] for v in matrix]
+    got = exact_search.largest_products(frame, frame.where("vec_id % 50 = 0"), 10, **grid).collect()
+    expected = []
+    for q in range(0, 400, 50):
+        scores = sorted((-sum(x * y for x, y in zip(codes[q], v)), i) for i, v in enumerate(codes) if i != q)
+        expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores[:10])]
+    assert in_order(got) == in_order(expected)
+
+
+def test_products_beyond_doubles_stay_exact(spark):
+    rows = [(0, [2.0 ** 20, 3.0]), (1, [2.0 ** 20, 1.0]), (2, [2.0 ** 20, 2.0]), (3, [2.0 ** 90, 0.0]), (3, [2.0 ** 90, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = exact_search.largest_products(frame, frame.where("vec_id = 0")).collect()
+    assert [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r.rank)] == [
+        (3, 2 ** 63 - 1), (3, 2 ** 63 - 1), (2, 2 ** 60 + 6 * 2 ** 20), (1, 2 ** 60 + 3 * 2 ** 20)]
+
+
+def test_searches_of_nothing_find_nothing(spark, vectors):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    for search in (neighbours.nearest_neighbours, exact_search.largest_products):
+        assert search(none, none).count() == search(vectors[1], none).count() == search(none, vectors[1]).count() == 0
 
 
 def test_mixture_meets_its_targets(spark):
