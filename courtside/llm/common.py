@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text turned into Python objects at a time inside a task.
@@ -89,3 +93,30 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
         .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return documents.drop("_label").join(F.broadcast(chosen), "doc_id")
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """An array as compressed bytes; ``unsqueeze`` turns it back."""
+    return zstandard.compress(np.ascontiguousarray(numbers).tobytes(), 1)
+
+
+def unsqueeze(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
+def share(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Send any value to the tasks once per worker, even where this package is not installed: its
+    classes travel with it.  Returns the function that tasks call to get it."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    held: list = []
+
+    def get() -> object:
+        if not held:
+            held.append(pickle.loads(sent.value))
+        return held[0]
+    return get
+
+
+def shard_numbers() -> Iterator[int]:
+    """Numbers for the shards that one task makes; no two tasks of a stage share one."""
+    return itertools.count(TaskContext.get().partitionId() << 32)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import (
+    alignment,
     decontamination,
     exact_search,
     language,
@@ -87,3 +88,10 @@ def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the largest inner product with every vector whose id is a multiple of 100."""
     vectors = read(spark, tables_dir, "embeddings")
     return exact_search.largest_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer cover every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align(read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"))

@@ -10,8 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, exact_search, line_dedup, mixing, neighbours, passages, simhash, tokens
+from courtside.llm import alignment, decontamination, exact_search, line_dedup, mixing, neighbours, passages, simhash, tokens
 
 DOCUMENTS = "doc_id long, text string, source string, n_chars long"
 
@@ -249,3 +250,55 @@ def test_mixture_meets_its_targets(spark):
     for s in target:
         assert target[s] <= 2 * sizes[s] + 1e-6 and abs(taken[s] - target[s]) < 0.05 * target[s] + 500
     assert mixing.mixed_documents(docs).count() == sum(r.copies for r in rows)
+
+
+def test_alignment_matches_a_look_at_every_pair_of_tokens(spark, documents, rows):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    a.encode_special_tokens = True
+    names = {i: t for t, i in a.get_vocab().items()}
+    symbols = alignment.byte_level_symbols()
+    odd = ["The cat's <|endoftext|> sat  on\n\n the mat, 12,5% of <s> time .", "▁ blank", " ", "a é́ \U0001f600\tb\x00 ",
+           "Unbelievable tokenisation of understandable sentences", "I can 't  . x\x85 y　 z"]
+    extra = [(600 + i, t * n, "a", 0) for i, t in enumerate(odd) for n in (1, 3)]
+    docs = documents.union(spark.createDataFrame(extra, DOCUMENTS)).withColumn("shard", F.lit("x"))
+    found, count = [], Counter()
+    for r in rows + extra:
+        text = r[1] or ""
+        x = a.encode(" " + text, add_special_tokens=False).ids if text else []
+        y = b.encode(text) if text else []
+        left = [bytes(symbols[c] for c in names[i]) for i in x]
+        right = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode()
+                 for i, p in zip(y, map(b.id_to_piece, y))]
+        if not text or b"".join(left) != (" " + text).encode() or b"".join(right) != (" " + text).encode():
+            found.append((r[0], [], [], [], []))
+            continue
+        ends = [np.cumsum(list(map(len, side))).tolist() for side in (left, right)]
+        cuts = sorted(set(ends[0]) & set(ends[1]))
+        links = []
+        j = 0
+        for i, end in enumerate(ends[0]):
+            start = end - len(left[i])
+            while ends[1][j] <= start:
+                j += 1
+            k = j
+            while k < len(y) and ends[1][k] - len(right[k]) < end:
+                links.append((x[i], y[k]))
+                k += 1
+        groups, low = [], 0
+        for cut in cuts:
+            groups.append("|".join(",".join(str(t) for t, e in zip(ids, side) if low < e <= cut)
+                                   for ids, side in zip((x, y), ends)))
+            low = cut
+        count.update(links)
+        found.append((r[0], x, y, groups, links))
+    most = Counter()
+    for (_, right), n in count.items():
+        most[right] = max(most[right], n)
+    expected = [(d, len(x), len(y), len(g), len(l), sum(count[p] == most[p[1]] for p in l), sum(count[p] for p in l),
+                 hashlib.sha256(";".join(g).encode()).hexdigest() if g else "") for d, x, y, g, l in found]
+    assert in_order(alignment.align(docs, *files).collect()) == in_order(expected)
+    assert alignment.align(docs.limit(0), *files).count() == 0
