@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm import (
     alignment,
+    collocations,
     decontamination,
     exact_search,
     language,
@@ -95,3 +96,8 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     return alignment.align(read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                            os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def strongest_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from courtside.llm import alignment, decontamination, exact_search, line_dedup, mixing, neighbours, passages, simhash, tokens
+from courtside.llm import alignment, collocations, decontamination, exact_search, line_dedup, mixing, neighbours, passages, simhash, tokens
 
 DOCUMENTS = "doc_id long, text string, source string, n_chars long"
 
@@ -302,3 +303,34 @@ def test_alignment_matches_a_look_at_every_pair_of_tokens(spark, documents, rows
                  hashlib.sha256(";".join(g).encode()).hexdigest() if g else "") for d, x, y, g, l in found]
     assert in_order(alignment.align(docs, *files).collect()) == in_order(expected)
     assert alignment.align(docs.limit(0), *files).count() == 0
+
+
+@pytest.mark.parametrize("shard_words", [2_000_000, 400])
+def test_collocations_match_counts_of_all_phrases(spark, monkeypatch, shard_words):
+    rng = random.Random(12)
+    phrases = ["new york city", "of the", "in  front\tof", "à la carte", "ha ha ha", "the a b the"]
+    rows = [(i, rng.choice("., \n").join(" ".join(rng.choice([*phrases, *"abcdeFGé"]) for _ in range(rng.randint(1, 9)))
+                                         for _ in range(8)), rng.choice(["en", "fr", None, "und"])) for i in range(200)]
+    rows += [(900, None, "en"), (901, " .,. ", "xx"), (902, "", None), (None, "Of THE", "en")]
+    least, count, size = 8, Counter(), Counter()
+    for _, text, lang in rows:
+        for piece in re.split("[.,;:!?\n-\r]", text or ""):
+            words = [w for w in re.split("[ \t]+", piece.lower()) if w]
+            size[lang or "und"] += len(words)
+            for k in range(1, 5):
+                count.update((lang or "und", tuple(words[i:i + k])) for i in range(len(words) - k + 1))
+    kept = {key: a for key, a in count.items() if a >= least}
+    best = {}
+    for (lang, w), a in kept.items():
+        inside = any(other == lang and len(v) > len(w) and 100 * b >= 80 * a
+                     and any(v[i:i + len(w)] == w for i in range(len(v))) for (other, v), b in kept.items())
+        if len(w) > 1 and not inside:
+            score, k = min((2_000_000 * a // (count[lang, w[:k]] + count[lang, w[k:]]), k) for k in range(1, len(w)))
+            best.setdefault(lang, []).append((-score, -a, " ".join(w).encode(), count[lang, w[:k]], count[lang, w[k:]]))
+    expected = [(lang, i + 1, p.decode(), -a, l, r, size[lang], -s) for lang, found in best.items()
+                for i, (s, a, p, l, r) in enumerate(sorted(found)[:20])]
+    monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("size", F.lit(1))
+    got = collocations.collocations(docs.repartition(3), least=least, top=20)
+    assert len(expected) == 60 and in_order(got.collect()) == in_order(expected)
+    assert collocations.collocations(docs.limit(0)).count() == 0
