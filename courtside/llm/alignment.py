@@ -15,8 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -61,14 +60,24 @@ class Vocabularies:
                 if not (self.b.is_control(k) or self.b.is_unknown(k))}
         self.same = np.array([same.get(t, -1) for t in self.a_bytes], np.int64)
         self.a_size, self.b_size = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
-
-    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token ids of every word, which stands after a space; none where a tokenizer loses bytes."""
-        a = self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        for word, x, y in zip(words, a, self.b.encode(words, num_threads=1)):
-            target, ids = b" " + word.encode(), x.ids
-            whole = b"".join(map(self.a_bytes.__getitem__, ids)) == target == b"".join(map(self.b_bytes.__getitem__, y))
-            yield (ids, y) if whole else ([], [])
+        self.pieces = [f"{k}{sign}" for signs, size in ((",|", len(self.a_size)), (",;", len(self.b_size)))
+                       for sign in signs for k in range(size)]  # ids as text, by what follows them
+
+    def encode(self, words: list[str]) -> list[np.ndarray]:
+        """Tokens per word and all token ids, first of A and then of B, for words that stand after a
+        space.  A word has none where a tokenizer loses bytes."""
+        found: list[list[np.ndarray]] = []
+        for some in (words[k:k + 2_000] for k in range(0, len(words), 2_000)):  # encodings take much memory
+            tokens = []
+            for word, x, y in zip(some, self.a.encode_batch_fast([" " + w for w in some], add_special_tokens=False),
+                                  self.b.encode(some, num_threads=1)):
+                x, target = x.ids, b" " + word.encode()
+                whole = b"".join(map(self.a_bytes.__getitem__, x)) == target \
+                    == b"".join(map(self.b_bytes.__getitem__, y))
+                tokens.append((x, y) if whole else ((), ()))
+            found.append([part for side in zip(*tokens) for part in (
+                np.fromiter(map(len, side), np.int64), np.fromiter(chain.from_iterable(side), np.int64))])
+        return [np.concatenate(parts) for parts in zip(*found)] or [np.zeros(0, np.int64)] * 4
 
 
 class AlignedWords:
@@ -79,10 +88,8 @@ class AlignedWords:
     """
 
     def __init__(self, vocabularies: Vocabularies, words: list[str]) -> None:
-        tokens = list(vocabularies.encode(words))
-        self.known = np.array([len(a) > 0 for a, _ in tokens])
-        self.n_a, self.n_b = (np.array([len(t[k]) for t in tokens], np.int64) for k in (0, 1))
-        a, b = (np.array([i for t in tokens for i in t[k]], np.int64) for k in (0, 1))
+        self.n_a, a, self.n_b, b = vocabularies.encode(words)
+        self.known = self.n_a > 0
         a_end, b_end = np.cumsum(vocabularies.a_size[a]), np.cumsum(vocabularies.b_size[b])
         shared, ends = np.intersect1d(a_end, b_end, assume_unique=True), np.union1d(a_end, b_end)
         word_end = np.concatenate([[0], a_end])[np.cumsum(self.n_a)]
@@ -93,14 +100,17 @@ class AlignedWords:
         self.n_links = np.diff(np.searchsorted(ends, word_end, side="right"), prepend=0)
         self.a, self.b = a[np.searchsorted(a_end, ends)], b[np.searchsorted(b_end, ends)]
         self.plain = single[np.searchsorted(shared, ends)] & (vocabularies.same[self.a] == self.b)
-        self.names = self._names(a.tolist(), b.tolist(), a_cut.tolist(), b_cut.tolist())
-
-    def _names(self, a: list[int], b: list[int], a_cut: list[int], b_cut: list[int]) -> list[str]:
-        """Each word's groups as text: ``a1,a2|b1;a3|b2,b3``."""
-        groups = [",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m]))
-                  for (i, j), (k, m) in zip(pairwise([0, *a_cut]), pairwise([0, *b_cut]))]
-        ends = [0, *np.cumsum(self.n_groups).tolist()]
-        return [";".join(groups[i:j]) for i, j in pairwise(ends)]
+        # as text: a group's A tokens, then its B tokens, each with the sign that follows it
+        spelled = np.empty(len(a) + len(b), np.int64)
+        for ids, cut, other, before, skip, size in (
+                (a, a_cut, b_cut, True, 0, len(vocabularies.a_size)),
+                (b, b_cut, a_cut, False, 2 * len(vocabularies.a_size), len(vocabularies.b_size))):
+            last = np.zeros(len(ids), np.int64)
+            last[cut - 1] = size
+            passed = np.concatenate([[0], other])[:-1] if before else other
+            spelled[np.arange(len(ids)) + np.repeat(passed, np.diff(cut, prepend=0))] = skip + last + ids
+        spelled = list(map(vocabularies.pieces.__getitem__, spelled.tolist()))
+        self.names = ["".join(spelled[i:j]) for i, j in pairwise([0, *np.cumsum(self.n_a + self.n_b).tolist()])]
 
 
 def align(documents: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -145,7 +155,7 @@ def align(documents: DataFrame, byte_level_file: str, piece_file: str) -> DataFr
             names = words.names
             yield (next(numbers),
                    [(d, *(int(n[w].sum()) for n in (words.n_a, words.n_b, words.n_groups, words.n_links)),
-                     hashlib.sha256(";".join(map(names.__getitem__, w)).encode()).hexdigest() if w else "", len(w))
+                     hashlib.sha256("".join(map(names.__getitem__, w))[:-1].encode()).hexdigest() if w else "", len(w))
                     for d, w in zip(doc_id, docs)],
                    squeeze(flat), squeeze(slot.astype(np.int32)), squeeze(words.n_links.astype(np.int32)), squeeze(keys),
                    [(int(a) * width + int(vocabularies.same[a]), int(plain[a])) for a in np.flatnonzero(plain)],
