@@ -104,16 +104,20 @@ def unsqueeze(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
-def share(spark: SparkSession, value: object) -> Callable[[], object]:
+def share(spark: SparkSession, value: object, keep: bool = True) -> Callable[[], object]:
     """Send any value to the tasks once per worker, even where this package is not installed: its
-    classes travel with it.  Returns the function that tasks call to get it."""
-    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    classes travel with it.  Returns the function that tasks call to get it; without ``keep``, every
+    call opens the value anew."""
+    sent = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value), 1))
     held: list = []
 
     def get() -> object:
-        if not held:
-            held.append(pickle.loads(sent.value))
-        return held[0]
+        if held:
+            return held[0]
+        opened = pickle.loads(zstandard.decompress(sent.value))
+        if keep:
+            held.append(opened)
+        return opened
     return get
 
 

@@ -49,7 +49,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier document's or its own."""
+    """Every document without runs of 20 or more words whose lines and clauses all stood earlier."""
     return line_dedup.remove_repeated_units(read(spark, tables_dir, "documents"))
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import in_fold, map_slices, type_of, utf8
+from courtside.llm.common import in_fold, map_slices, share, type_of, utf8
 
 SLOTS = 1 << 13
 UNKNOWN = "und"
@@ -156,12 +156,12 @@ def predict_language(documents: DataFrame, model: LanguageModel | None,
     without any letter are ``und`` with score 0.  ``ambiguous`` marks texts whose two best
     languages lie within ``margin``.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     def predictor():
         def rows(doc_id, text):
             for d, t in zip(doc_id, text):
-                name, score, second = identify(t, shared.value)
+                name, score, second = identify(t, shared())
                 yield d, name, score, second, score - second < margin
         return rows
 
@@ -179,18 +179,19 @@ def language_predictions(documents: DataFrame, folds: int = 3, fold: int = 1) ->
         "runner_up_score", "ambiguous")
 
 
-def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language is recognised; null texts and texts without letters go.
+def keep_identified(documents: DataFrame, margin: float = 0.2) -> DataFrame:
+    """The documents whose language is recognised.
 
-    Rows pass through whole, so repeated ids and further columns of any name stay as they are.
+    Null texts and texts without letters go, and so do texts that two languages fit almost equally
+    well: the nearest codewords lie within ``margin``.  These mix languages or belong to none.  Rows pass through whole, so repeated ids and further columns of any name stay as they are.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(fit_languages(documents))
+    shared = share(documents.sparkSession, fit_languages(documents))
     place = documents.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [t.is_valid and identify(t.as_py().encode(), shared.value)[0] != UNKNOWN
-                     for t in batch.column(place)]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            found = [identify(t.as_py().encode() if t.is_valid else None, shared()) for t in batch.column(place)]
+            yield batch.filter(pa.array([name != UNKNOWN and first - second >= margin
+                                         for name, first, second in found], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

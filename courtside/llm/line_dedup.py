@@ -1,14 +1,16 @@
-"""Removal of repeated lines or paragraphs across a corpus.
+"""Removal of repeated lines, sentences or clauses across a corpus.
 
-Texts are cut into units (lines by default).  Units are normalised, so case, spacing and
-punctuation do not hide a repetition, and reduced to digests.  Every digest's earliest occurrence,
-by document id and place, is kept; all later ones are cut out of the original bytes.
+Texts are cut into units, by default at line ends and punctuation.  Units are normalised, so case,
+spacing and punctuation do not hide a repetition, and reduced to digests.  Every digest's earliest
+occurrence, by document id and place, is kept.  Later ones are cut out of the original bytes where
+enough of them follow each other: short phrases that recur by convention are no copied passage.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,79 +20,96 @@ from courtside.llm.common import map_slices, type_of, utf8
 #: Letters become lower case; everything but letters, digits and bytes beyond ASCII separates words.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32
               for b in range(256))
+CLAUSES = r"[\n.!?,;:]+[ \t\r]*"
+LINES = r"\n"
 
 
-def units_of(text: bytes, separator: bytes, min_words: int) -> list[tuple[int, int, bytes]]:
-    """(start, length, digest) of every unit with at least ``min_words`` words, in bytes; a unit's
-    length includes the separator after it."""
+def units_of(text: bytes, separator: bytes) -> list[tuple[int, int, int, int, bytes]]:
+    """(number, start, length, words, digest) of every unit that has a word, in bytes; a unit's length
+    includes the separator after it."""
     found, start = [], 0
     for end in [m.end() for m in re.finditer(separator, text)] + [len(text)]:
         words = text[start:end].translate(PLAIN).split()
-        if len(words) >= min_words:
-            found.append((start, end - start, hashlib.blake2b(b" ".join(words), digest_size=16).digest()))
+        if words:
+            found.append((len(found), start, end - start, len(words),
+                          hashlib.blake2b(b" ".join(words), digest_size=16).digest()))
         start = end
     return found
 
 
-def repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 1) -> DataFrame:
-    """(row, start, length, first_doc_id) of every unit that repeats an earlier one; row is the
-    XXH64 of id and text, which tells different texts under one id apart.
+def repeated_units(documents: DataFrame, separator: str = CLAUSES) -> DataFrame:
+    """(doc_id, row, number, start, length, words, first_doc_id) of every unit that repeats an earlier
+    one; doc_id and row, the XXH64 of the text, tell different texts under one id apart.
 
-    The digests are reduced to their earliest occurrence map-side first, so a line that stands in
-    a third of all documents is one row per task in that shuffle; joined back, its rows may be
-    split over tasks.
+    Occurrences of a digest in one slice of documents travel together, so a line that stands in a
+    third of all documents is one row per slice in the shuffles.
     """
     pattern = separator.encode()
 
     def cut():
         def rows(doc_id, row, text):
-            return [(d, r, start, length, digest) for d, r, t in zip(doc_id, row, text)
-                    for start, length, digest in units_of(t, pattern, min_words)]
+            places: dict[bytes, list] = {}
+            for d, r, t in zip(doc_id, row, text):
+                for number, start, length, words, digest in units_of(t, pattern):
+                    places.setdefault(digest, []).append((d, r, number, start, length, words))
+            return list(places.items())
         return rows
 
+    kind = type_of(documents, "doc_id")
     units = map_slices(documents.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-                       .select("doc_id", F.xxhash64("doc_id", "text"), utf8("text")),
-                       f"doc_id {type_of(documents, 'doc_id')}, row long, start long, length long, digest binary",
-                       cut)
-    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "start")).alias("first"),
-                                        F.count("*").alias("n")).where(F.col("n") > 1)
-    later = F.struct("doc_id", "row", "start") > F.col("first")
-    return units.join(first, "digest").where(later) \
-        .select("row", "start", "length", F.col("first.doc_id").alias("first_doc_id"))
-
-
-def remove_repeated_units(documents: DataFrame, separator: str = r"\n", min_words: int = 1) -> DataFrame:
-    """Every document without the units that repeat an earlier one.
-
-    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (digest of the remaining bytes),
-    removed (start, length and first_doc_id of each cut, as offsets into the original bytes) and
-    text (what remains).  Every unit with a word counts; a higher ``min_words`` lets shorter ones,
-    such as headings that repeat by convention, stay.  Rows equal in id and text are one document;
-    different texts under one id are different documents; null texts are empty; rows with a null id
-    are kept whole.
+                       .select("doc_id", F.xxhash64("text"), utf8("text")),
+                       f"digest binary, places array<struct<doc_id: {kind}, row: long, number: int, start: long, "
+                       "length: long, words: int>>", cut)
+    first = units.groupBy("digest").agg(F.min(F.array_min("places")).alias("first"), F.sum(F.size("places")).alias("n")) \
+        .where(F.col("n") > 1).select("digest", "first")
+    return units.join(first, "digest").select("first", F.explode("places").alias("place")) \
+        .where(F.col("place") > F.col("first")).select("place.*", F.col("first.doc_id").alias("first_doc_id"))
+
+
+def cut_runs(text: bytes, repeated: list[dict], min_run: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """What is left of a text without its runs of repeated units that hold ``min_run`` words, and
+    (start, length) of each run.  Stretches without a word do not break a run."""
+    runs, kept, at = [], [], 0
+    for _, run in groupby(enumerate(repeated), lambda x: x[1]["number"] - x[0]):
+        run = [unit for _, unit in run]
+        if sum(unit["words"] for unit in run) >= min_run:
+            start, end = run[0]["start"], run[-1]["start"] + run[-1]["length"]
+            runs.append((start, end - start))
+            kept.append(text[at:start])
+            at = end
+    return b"".join([*kept, text[at:]]), runs
+
+
+def remove_repeated_units(documents: DataFrame, separator: str = CLAUSES, min_run: int = 20) -> DataFrame:
+    """Every document without the runs of units that repeat earlier ones.
+
+    A run is cut if its units hold at least ``min_run`` words together; 1 removes every repeated unit.
+    What stays of repetitions are shorter runs, and units that differ from all others in a word, such as
+    the sentence in which a copied passage begins.
+
+    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (digest of the remaining bytes), removed
+    (start and length of each cut, as offsets into the original bytes), repeated (start, length and
+    first_doc_id of every repeated unit, cut or not) and text (what remains).  Rows equal in id and
+    text are one document; different texts under one id are different documents; null texts are empty;
+    rows with a null id are kept whole.
     """
-    cuts = repeated_units(documents, separator, min_words).distinct().groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "length", "first_doc_id"))).alias("removed"))
-    joined = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), utf8("text")) \
-        .join(cuts, "row", "left") \
-        .select("doc_id", "text", F.coalesce("removed", F.array().cast(cuts.schema["removed"].dataType))
-                .alias("removed"))
+    kind = type_of(documents, "doc_id")
+    unit = f"array<struct<number: int, start: long, length: long, words: int, first_doc_id: {kind}>>"
+    repeated = repeated_units(documents, separator).groupBy("doc_id", "row").agg(
+        F.sort_array(F.collect_set(F.struct("number", "start", "length", "words", "first_doc_id"))).alias("repeated"))
+    joined = documents.select("doc_id", F.xxhash64("text").alias("row"), utf8("text")) \
+        .join(repeated, ["doc_id", "row"], "left") \
+        .select("doc_id", "text", F.coalesce("repeated", F.array().cast(unit)).alias("repeated"))
 
     def cut_out():
-        def rows(doc_id, text, removed):
-            for d, t, spans in zip(doc_id, text, removed):
-                t, kept, at = t or b"", [], 0
-                for span in spans:
-                    kept.append(t[at:span["start"]])
-                    at = span["start"] + span["length"]
-                rest = b"".join([*kept, t[at:]])
-                runs = sum(k == 0 or spans[k - 1]["start"] + spans[k - 1]["length"] < s["start"]
-                           for k, s in enumerate(spans))
-                yield (d, len(t), len(t) - len(rest), runs, hashlib.sha256(rest).hexdigest(), spans,
-                       rest.decode("utf-8", "replace"))
+        def rows(doc_id, text, repeated):
+            for d, t, units in zip(doc_id, text, repeated):
+                t = t or b""
+                rest, runs = cut_runs(t, units, min_run)
+                yield (d, len(t), len(t) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(), runs,
+                       [(u["start"], u["length"], u["first_doc_id"]) for u in units], rest.decode("utf-8", "replace"))
         return rows
 
-    kind = type_of(documents, "doc_id")
-    return map_slices(joined, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, "
-                      f"kept_sha256 string, removed array<struct<start: long, length: long, "
-                      f"first_doc_id: {kind}>>, text string", cut_out)
+    return map_slices(joined, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
+                      "removed array<struct<start: long, length: long>>, repeated array<struct<start: long, "
+                      f"length: long, first_doc_id: {kind}>>, text string", cut_out)

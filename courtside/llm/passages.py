@@ -35,7 +35,7 @@ GRAM = 64            # bytes under the rolling hash that picks triggers
 RUN = 8              # strings that are compared together before they are compared one by one
 CHUNK = 1 << 18      # bytes hashed at a time; a place in a chunk fits in the low bits of a hash
 ROWS = "key long, mark long, row long, first long, last long, state int"
-REPEATED, DIFFERS = 1, 2
+REPEATED, DIFFERS, LATER = 1, 2, 4
 SPREAD = 0x5851F42D4C957F2D  # an odd number that spreads places over all keys
 
 
@@ -108,19 +108,22 @@ def phrases_of(rolling: RollingHash, data: np.ndarray, starts: np.ndarray, piece
     return [hashes[trigger[first]].view(np.int64), mark.view(np.int64), where[:, 1], begin + shift, end + shift]
 
 
-def compare(key: np.ndarray, mark: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compare(key: np.ndarray, mark: np.ndarray, row: np.ndarray, first: np.ndarray,
+            state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order entries by (key, mark) and judge each by its neighbours.
 
-    Returns the order, the new states in it (REPEATED: another entry is equal; DIFFERS: first of
-    its kind under a key that has several kinds) and which entries come first under their key.
+    Returns the order, the new states in it (REPEATED: another entry is equal; LATER: an equal entry
+    of another row or place comes before it; DIFFERS: first of its kind under a key that has several
+    kinds) and which entries come first under their key.
     """
-    order = np.lexsort((mark, key))
-    key, mark, state = key[order], mark[order], state[order].copy()
+    order = np.lexsort((first, row, mark, key))
+    key, mark, row, first, state = (x[order] for x in (key, mark, row, first, state))
     head = np.concatenate([[True], key[1:] != key[:-1]])
     kind = head | np.concatenate([[True], mark[1:] != mark[:-1]])
     size = np.diff(np.append(np.flatnonzero(kind), len(key)))
     kinds = np.add.reduceat(kind.astype(np.int64), np.flatnonzero(head))
     state[np.repeat(size, size) > 1] |= REPEATED
+    state[(row != np.repeat(row[kind], size)) | (first != np.repeat(first[kind], size))] |= LATER
     state[kind & (kinds[np.cumsum(head) - 1] > 1)] |= DIFFERS
     return order, state, head
 
@@ -132,9 +135,9 @@ def send(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     slice there.  All others are settled here and travel spread out; repeated neighbours as one.
     """
     key, mark, row, first, last = columns
-    order, state, head = compare(key, mark, np.zeros(len(key), np.int32))
+    order, state, head = compare(key, mark, row, first, np.zeros(len(key), np.int32))
     key, mark, row, first, last = (c[order] for c in columns)
-    settled = ~head & (state == REPEATED)
+    settled = ~head & (state == REPEATED | LATER)
     keep = ~settled
     key = np.where(head, key, row * 31 + first * SPREAD)
     r, f, l = row[settled], first[settled], last[settled]
@@ -146,7 +149,7 @@ def send(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         r, f, l = r[begin], f[begin], l[end]
     joined = [np.concatenate(pair) for pair in (
         (key[keep], r * 37 + f * SPREAD), (mark[keep], r), (row[keep], r), (first[keep], f),
-        (last[keep], l), (state[keep], np.full(len(r), REPEATED, np.int32)))]
+        (last[keep], l), (state[keep], np.full(len(r), REPEATED | LATER, np.int32)))]
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in joined],
                                      names=["key", "mark", "row", "first", "last", "state"])
 
@@ -156,7 +159,7 @@ def settle(entries: DataFrame) -> DataFrame:
     (row, first, last, state)."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, mark, *rest, state in whole_groups(batches):
-            order, state, _ = compare(key, mark, state)
+            order, state, _ = compare(key, mark, *rest[:2], state)
             found = state > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c[order][found]) for c in rest] + [pa.array(state[found])],
@@ -257,9 +260,10 @@ def run_entries(rows: DataFrame, length: int, run: int) -> DataFrame:
     return rows.select("row", "text", "parts").mapInArrow(take_apart, ROWS)
 
 
-def with_repeats(documents: DataFrame, length: int) -> DataFrame:
+def with_repeats(documents: DataFrame, length: int, which: int = REPEATED) -> DataFrame:
     """``documents`` with packed texts and one more column, the last: the ranges (first, last) of
-    starts of repeated strings, null if there are none.
+    starts of repeated strings, null if there are none.  ``which`` is REPEATED for all occurrences or
+    LATER for all but one of each.
 
     Rows are told apart by a hash of id and text.  Rows equal in both repeat each other and get the
     same ranges, so it does not matter that they share a hash.
@@ -275,7 +279,7 @@ def with_repeats(documents: DataFrame, length: int) -> DataFrame:
 
     runs = apart(phrases, RUN).checkpoint()
     key, found = unused(documents, "_row"), unused(documents, "_repeats")
-    repeats = phrases.union(runs).union(apart(runs, 1)).where(F.col("state").bitwiseAND(REPEATED) > 0) \
+    repeats = phrases.union(runs).union(apart(runs, 1)).where(F.col("state").bitwiseAND(which) > 0) \
         .groupBy(F.col("row").alias(key)).agg(ranges.alias(found))
     return with_packed_text(documents.withColumn(key, F.xxhash64("doc_id", "text"))) \
         .join(repeats, key, "left").drop(key)
@@ -315,8 +319,9 @@ def repeated_passages(documents: DataFrame, length: int = 200) -> DataFrame:
 def remove_passages(documents: DataFrame, length: int = 200) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``; n_chars, if there, is counted anew.
 
-    A character that a cut leaves incomplete goes too.  Null texts stay null, and a text that
-    repeats as a whole becomes empty.
+    Of every string of ``length`` bytes one occurrence stays, in the row that comes first by a hash of
+    id and text.  A character that a cut leaves incomplete goes.  Null texts stay null, and a text
+    found whole in others becomes empty.  Whole rows that repeat count as one, and stay alike.
     """
     names = documents.columns
     place = names.index("text")
@@ -329,6 +334,6 @@ def remove_passages(documents: DataFrame, length: int = 200) -> DataFrame:
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    kept = with_repeats(documents, length).mapInArrow(cut, documents.schema)
+    kept = with_repeats(documents, length, LATER).mapInArrow(cut, documents.schema)
     return kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) \
         if "n_chars" in names else kept

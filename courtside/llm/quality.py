@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import in_fold, labelled_sample, map_slices, type_of, utf8
+from courtside.llm.common import in_fold, labelled_sample, map_slices, share, type_of, utf8
 
 WORD_SLOTS = 1 << 16
 BINS = 16
@@ -146,10 +146,10 @@ def score_quality(documents: DataFrame, model: FactorisationMachine) -> DataFram
     Texts are read whole; null and empty texts get the score of a text without words.  Repeated
     rows are scored each.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     def scorer():
-        machine, classes = shared.value, _byte_classes()
+        machine, classes = shared(), _byte_classes()
 
         def rows(doc_id, text, n_chars):
             for d, t, n in zip(doc_id, text, n_chars):

@@ -218,6 +218,7 @@ def keep_one_of_each(documents: DataFrame, words: int = 3, distance: int = 2) ->
     documents.
     """
     row = unused(documents, "_row")
-    kept = grouped(documents, words, distance).select(F.col("first.row").alias(row)).distinct()
-    return documents.withColumn(row, F.xxhash64("doc_id", "text")).join(kept, row, "left_semi") \
-        .dropDuplicates([row]).drop(row)
+    kept = grouped(documents, words, distance).select("first.doc_id", F.col("first.row").alias(row)).distinct()
+    numbered = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    return numbered.join(kept, (numbered[row] == kept[row]) & numbered["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi") \
+        .dropDuplicates(["doc_id", row]).drop(row)

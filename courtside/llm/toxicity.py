@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import in_fold, labelled_sample, map_slices, type_of, utf8
+from courtside.llm.common import in_fold, labelled_sample, map_slices, share, type_of, utf8
 
 #: What a character may stand for besides itself.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -34,6 +34,9 @@ DOUBLED, DRAWN_OUT = re.compile(r"(.)\1+"), re.compile(r"(.)\1\1")
 LONGEST = 8  # letters of the longest word beginning
 GRAM = 4
 SYMBOLS = 32
+#: How a lexicon may be chosen: least excess of toxic documents with a feature, in standard deviations,
+#: and fewest of them.
+STRICTNESS = [(8.0, 5), (5.0, 5), (5.0, 3), (3.5, 3), (3.5, 2)]
 
 
 def _symbol(byte: int) -> int:
@@ -197,25 +200,33 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return w
 
 
+def unseen_loss(x: np.ndarray, y: np.ndarray, parts: int = 5) -> float:
+    """Logistic loss on each part of the rows under weights fitted to the other parts."""
+    loss, part = 0.0, np.arange(len(y)) % parts
+    for k in range(parts):
+        odds = x[part == k] @ fit_logistic(x[part != k], y[part != k])
+        loss += np.logaddexp(0, np.where(y[part == k] > 0, -odds, odds)).sum()
+    return loss
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame,
-                 max_rows: int = 20_000, least: float = 5.0, fewest: int = 3,
-                 prior: float = 8.0) -> ToxicityModel:
+                 max_rows: int = 20_000, prior: float = 8.0) -> ToxicityModel:
     """Learn from labelled ``documents``, at most ``max_rows`` of them; the character model reads
     all of ``corpus``.
 
     Three quarters of the labelled documents give the lexicon: features that stand in more toxic
-    documents than chance explains, by at least ``least`` standard deviations, and in ``fewest`` of them at least.  A feature's evidence
-    is its share of toxic documents, pulled towards the average by ``prior`` documents.  The rest of
-    the labelled documents set how much the evidence counts.
+    documents than chance explains.  A feature's evidence is its share of toxic documents, pulled
+    towards the average by ``prior`` documents.  The rest of the labelled documents decide which of
+    STRICTNESS makes the lexicon and how much the evidence counts.  Without labels, no text is toxic.
     """
     spark = documents.sparkSession
     characters = CharacterModel(gram_counts(corpus))
-    shared = spark.sparkContext.broadcast(characters)
+    shared = share(spark, characters)
     sample = labelled_sample(documents, labels, "toxic", max_rows) \
         .select("_label", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("tune"), utf8("text"))
 
     def counter():
-        restorer = Restorer(shared.value)
+        restorer = Restorer(shared())
 
         def rows(label, tune, text):
             seen, toxic = Counter(), Counter()
@@ -229,28 +240,37 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame,
 
     counted = map_slices(sample.where("not tune"), "feature string, n long, toxic long", counter) \
         .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    base = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.5
+    base = labels.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0
     base = min(max(base, 0.001), 0.999)
     expected, spread = F.col("n") * base, F.sqrt(F.col("n") * (base * (1 - base)))
-    rows = counted.where((F.col("toxic") >= fewest) & (F.col("toxic") - expected >= least * spread)).collect()
+    rows = counted.withColumn("excess", (F.col("toxic") - expected) / spread).where(
+        (F.col("toxic") >= min(n for _, n in STRICTNESS)) & (F.col("excess") >= min(x for x, _ in STRICTNESS))).collect()
+    prior_odds = math.log(base / (1 - base))
     shares = {r.feature: (r.toxic + prior * base) / (r.n + prior) for r in rows}
-    model = ToxicityModel(characters, {f: math.log(p / (1 - p)) - math.log(base / (1 - base))
-                                       for f, p in shares.items()}, np.zeros(4))
-    rule = spark.sparkContext.broadcast(model.evidence)
+    start = np.array([prior_odds, 0.0, 0.0, 0.0])
+    models = [ToxicityModel(characters, {r.feature: math.log(p / (1 - p)) - prior_odds for r in rows
+                                         if r.excess >= least and r.toxic >= fewest for p in (shares[r.feature],)}, start)
+              for least, fewest in STRICTNESS]
+    rules = share(spark, [m.evidence for m in models])
 
     def measurer():
-        restorer, partial = Restorer(shared.value, rule.value), ToxicityModel(shared.value, rule.value, np.zeros(4))
+        partial = [ToxicityModel(shared(), rule, start) for rule in rules()]
+        restorer = Restorer(shared(), {f: e for m in partial for f, e in m.evidence.items()})
 
         def rows(label, tune, text):
-            return [(float(y), *partial.measure(restorer.text_features(t))) for y, t in zip(label, text)]
+            for y, t in zip(label, text):
+                features = restorer.text_features(t)
+                yield from ((k, float(y), *m.measure(features)) for k, m in enumerate(partial))
         return rows
 
-    measured = map_slices(sample.where("tune"), "y double, one double, top double, many double, dense double",
+    measured = map_slices(sample.where("tune"), "rule int, y double, one double, top double, many double, dense double",
                           measurer).collect()
-    if measured:
-        table = np.array(sorted(measured))
-        model.weights = fit_logistic(table[:, 1:], table[:, 0])
-    return model
+    if not measured:
+        return models[0]
+    tables = [np.array(sorted(r[1:] for r in measured if r.rule == k)) for k in range(len(models))]
+    best = min(range(len(models)), key=lambda k: unseen_loss(tables[k][:, 1:], tables[k][:, 0]))
+    models[best].weights = fit_logistic(tables[best][:, 1:], tables[best][:, 0])
+    return models[best]
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -258,13 +278,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of a text without any evidence.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     def scorer():
-        restorer = Restorer(shared.value.characters, shared.value.evidence)
+        own = shared()
+        restorer = Restorer(own.characters, own.evidence)
 
         def rows(doc_id, text):
-            return [(d, shared.value.probability(restorer.text_features(t))) for d, t in zip(doc_id, text)]
+            return [(d, own.probability(restorer.text_features(t))) for d, t in zip(doc_id, text)]
         return rows
 
     return map_slices(documents.select("doc_id", utf8("text")),

@@ -64,6 +64,21 @@ def test_repeated_passages_match_a_count_of_all_strings(documents, rows):
     assert in_order(passages.repeated_passages(documents).collect()) == in_order(expected)
 
 
+def test_one_copy_of_a_repeated_passage_stays(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(900)) for _ in range(6)]
+    shared = "".join(rng.choice("ijklmnop ") for _ in range(700))
+    rows = [(i, t[:300] + shared[50 * i:] + t[300:]) for i, t in enumerate(texts)] + [(9, texts[5] * 2), (9, texts[5] * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = {r.doc_id: r.text for r in passages.remove_passages(docs).collect()}
+    # a string that all six texts hold stands in one of them only, and nothing unique is lost
+    for start in range(250, 500, 20):
+        assert sum(shared[start:start + 200] in t for t in kept.values()) == 1
+    # a few characters next to the passage may be the same by chance
+    assert all(kept[i].startswith(texts[i][:290]) and kept[i].endswith(texts[i][310:]) for i in range(5))
+    assert passages.remove_passages(docs.where("doc_id < 9 and doc_id > 9")).count() == 0
+
+
 def components(prints, distance):
     """Smallest id reachable from each row, by comparing all pairs."""
     root = list(range(len(prints)))
@@ -137,30 +152,40 @@ def test_contamination_matches_a_search_of_every_window(spark):
     assert decontamination.drop_contaminated(docs, benchmark).count() == sum(not r[5] for r in expected)
 
 
-def test_first_occurrence_of_a_line_stays(spark):
-    line = " ".join(f"word{i}" for i in range(25))
-    docs = spark.createDataFrame([(2, f"two\n{line.upper()}!\nend"), (1, f"{line}\none\n{line}"), (3, "short\nshort"),
-                                  (4, None)], "doc_id long, text string")
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_units(docs).collect()}
-    assert [got[i].text for i in (1, 2, 3, 4)] == [f"{line}\none\n", "two\nend", "short\n", ""]
-    assert [tuple(s) for s in got[2].removed] == [(4, len(line) + 2, 1)]
-    assert got[1].n_spans == 1 and got[3].n_removed == 5
-
-
-def test_short_lines_stay_only_on_request(spark):
-    docs = spark.createDataFrame([(1, "Read more\n--\none"), (2, "--\nread more!\ntwo"), (3, "three\nREAD MORE")],
-                                 "doc_id long, text string")
-    for option, texts in (({}, ["Read more\n--\none", "--\ntwo", "three\n"]),
-                          ({"min_words": 3}, ["Read more\n--\none", "--\nread more!\ntwo", "three\nREAD MORE"])):
-        assert [r.text for r in line_dedup.remove_repeated_units(docs, **option).orderBy("doc_id").collect()] == texts
-
-
-def test_different_texts_under_one_id_lose_their_own_lines(spark):
-    line = " ".join(f"word{i}" for i in range(25))
-    docs = spark.createDataFrame([(1, line), (2, f"two\n{line}"), (2, f"another text\n{line}\nend"), (None, line)],
-                                 "doc_id long, text string")
-    got = {r.text for r in line_dedup.remove_repeated_units(docs).collect()}
-    assert got == {line, "two\n", "another text\nend"}
+@pytest.mark.parametrize("separator", [line_dedup.CLAUSES, line_dedup.LINES])
+@pytest.mark.parametrize("min_run", [1, 6])
+def test_repeated_units_match_a_walk_through_all_texts(spark, separator, min_run):
+    rng = random.Random(8)
+    clauses = [" ".join(rng.choice("abcdé") * rng.randint(1, 2) for _ in range(rng.randint(1, 4))) for _ in range(90)]
+    texts = ["".join(rng.choice(clauses).title() + rng.choice([", ", "\n", ". ", "!!\n", "\n--\n"])
+                     for _ in range(rng.randint(0, 12))) for _ in range(120)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (5, texts[7] + "x"), (None, texts[0]), (200, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    place = {r.text: r.place for r in docs.select("text", F.xxhash64("text").alias("place")).collect()}
+    seen, expected = set(), {}
+    for doc_id, text in sorted({r for r in rows if None not in r}, key=lambda r: (r[0], place[r[1]])):
+        text, units, start = text.encode(), [], 0
+        for end in [m.end() for m in re.finditer(separator.encode(), text)] + [len(text)]:
+            words = re.findall(rb"[0-9a-z\x80-\xff]+", text[start:end].lower())
+            if words:
+                units.append((start, end, len(words), tuple(words) in seen))
+                seen.add(tuple(words))
+            start = end
+        gone, at = bytearray(len(text)), 0
+        while at < len(units):
+            end = at
+            while end < len(units) and units[end][3]:
+                end += 1
+            if end > at and sum(u[2] for u in units[at:end]) >= min_run:
+                gone[units[at][0]:units[end - 1][1]] = b"\1" * (units[end - 1][1] - units[at][0])
+            at = end + 1
+        expected[doc_id, text] = (bytes(b for b, g in zip(text, gone) if not g).decode(), sum(u[3] for u in units))
+    expected = [(d, *expected.get((d, (t or "").encode()), (t or "", 0))) for d, t in rows]
+    docs = docs.withColumn("row", F.lit(0)).repartition(3)
+    got = line_dedup.remove_repeated_units(docs, separator, min_run).collect()
+    assert in_order((r.doc_id, r.text, len(r.repeated)) for r in got) == in_order(expected)
+    assert all(r.n_removed == sum(s.length for s in r.removed) and r.n_spans == len(r.removed) for r in got)
+    assert line_dedup.remove_repeated_units(docs.limit(0)).count() == 0
 
 
 def test_token_counts_are_the_library_s(spark, documents, rows):
