@@ -14,6 +14,9 @@ import inspect
 import sys
 
 from courtside import jobs
+from courtside.operators.rows import preview
+from courtside.session import build_session
+from courtside.sources.tables import scan_table
 
 
 def available_jobs() -> dict:
@@ -31,15 +34,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint-dir", help="folder shared by all executors, for jobs that keep "
                         "intermediate tables")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--table", help="show the first rows of this catalog table instead of running a job")
+    parser.add_argument("--order", nargs="+", default=[], help="columns that order the rows of --table")
     args = parser.parse_args(argv)
     table = available_jobs()
+    if args.table:
+        spark = build_session("courtside-table", master=args.master, checkpoint_dir=args.checkpoint_dir)
+        rows = scan_table(spark, args.table)
+        preview(rows, args.order or rows.columns[:1], args.show).show(args.show, truncate=False)
+        return 0
     if args.list or not args.job:
         for name, fn in sorted(table.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
     if args.job not in table or not args.tables_dir:
         parser.error("give a job from --list and the folder of raw tables")
-    from courtside.session import build_session
     spark = build_session(f"courtside-{args.job}", master=args.master,
                           checkpoint_dir=args.checkpoint_dir)
     result = table[args.job](spark, args.tables_dir)

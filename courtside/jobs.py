@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside import loads
+from courtside import fetching, loads
 from courtside.plans import (
     approx,
     games,
@@ -484,8 +484,59 @@ def win_probability_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the whole warehouse anew from the landed responses, in a new folder under the shared
     one; rows per table."""
-    return loads.rebuild_warehouse(
-        spark, src.read_game_logs(spark, tables_dir), src.read_game_docs(spark, tables_dir),
-        src.read_roster(spark, tables_dir), src.read_player_profiles(spark, tables_dir),
-        src.read_team_details(spark, tables_dir), new_run_folder(spark, "warehouse"),
-        src.read_game_doc_keys(spark, tables_dir))
+    return loads.rebuild_warehouse(spark, *_feed(spark, tables_dir), new_run_folder(spark, "warehouse"),
+                                   src.read_game_doc_keys(spark, tables_dir))
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """Landed responses: game logs, game documents, roster, player profiles and team details."""
+    return (src.read_game_logs(spark, tables_dir), src.read_game_docs(spark, tables_dir),
+            src.read_roster(spark, tables_dir), src.read_player_profiles(spark, tables_dir),
+            src.read_team_details(spark, tables_dir))
+
+
+def fetch_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each key the warehouse needs fared when requested, the landed fetches standing in for the feed."""
+    responses, docs, roster, profiles, details = _feed(spark, tables_dir)
+    return fetching.fetch_feed(fetching.feed_keys(responses, roster), fetching.replay(docs, details, profiles),
+                               new_run_folder(spark, "feed"))
+
+
+def publish_weekly_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every warehouse table as it stood after each week of fetching."""
+    return loads.publish_weekly_releases(spark, *_feed(spark, tables_dir), new_run_folder(spark, "releases"),
+                                         src.read_game_doc_keys(spark, tables_dir))
+
+
+def sync_play_by_play(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games whose landed actions differ from their fetched document, and by how many rows."""
+    return ingest.sync_play_by_play(src.read_game_logs(spark, tables_dir), src.read_game_docs(spark, tables_dir),
+                                    src.read_actions(spark, tables_dir), src.read_game_doc_keys(spark, tables_dir))
+
+
+def check_warehouse_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, players, teams and clock values that one warehouse table refers to and another lacks."""
+    return ingest.check_warehouse_references(
+        src.read_actions(spark, tables_dir), src.read_game_logs(spark, tables_dir),
+        src.read_team_details(spark, tables_dir), src.read_roster(spark, tables_dir), model.build_dim_clock(spark))
+
+
+def player_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every player's profile, with the time it held."""
+    return ingest.player_profile_history(src.read_player_profiles(spark, tables_dir))
+
+
+def link_assists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The player behind each assist, where the name in the description fits exactly one."""
+    return network.link_assists(src.read_actions(spark, tables_dir))
+
+
+def points_after_turnovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points that opponents score right after each kind of turnover, by season."""
+    return games.points_after_turnovers(src.read_actions(spark, tables_dir))
+
+
+def aging_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per game at each age beside the same players' a season later."""
+    return players.aging_curve(src.read_actions(spark, tables_dir),
+                               ingest.upsert_player_profiles(src.read_player_profiles(spark, tables_dir)))

@@ -7,20 +7,25 @@ the warehouse root folder; it performs the writes and returns what it did.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans import ingest, model, turnovers
+from courtside.plans import games, ingest, model, turnovers
 from courtside.session import new_run_folder, remove_run_folder
+from courtside.sinks.releases import Releases
 from courtside.sinks.warehouse import (
     append_to_table,
     merge_into_table,
+    rebuild_table,
     replace_table,
     stage_table,
     switch_table,
     table_exists,
 )
+from courtside.sources.fetches import decode_player_profiles
 from courtside.sources.tables import ACTION_COLUMNS
 
 
@@ -257,16 +262,14 @@ def refresh_warehouse(spark: SparkSession, responses: DataFrame, game_docs: Data
     return report
 
 
-def rebuild_warehouse(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, roster: DataFrame,
-                      player_profiles: DataFrame, team_details: DataFrame, root: str,
-                      keys: DataFrame | None = None, prefix: str = "") -> DataFrame:
-    """Build every warehouse table anew from the landed responses, using nothing that earlier runs
-    left, and return (table_name, row_count).
+REJECTS = ("GameLogRejects", "FetchRejects")
 
-    Tables are written in order of dependence and shown to readers together, once all are complete,
-    so a failure leaves the previous warehouse as it was.  Failed requests and fetches go to the
-    tables GameLogRejects and FetchRejects.
-    """
+
+def stage_warehouse(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, roster: DataFrame,
+                    player_profiles: DataFrame, team_details: DataFrame, root: str,
+                    keys: DataFrame | None = None, prefix: str = "") -> dict[str, str]:
+    """Write every warehouse table anew from the landed responses, in order of dependence and using
+    nothing that earlier runs left.  Returns each table's new data folder; no reader sees it yet."""
     written: dict[str, str] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -281,10 +284,90 @@ def rebuild_warehouse(spark: SparkSession, responses: DataFrame, game_docs: Data
     dim_action = write("dim_action", model.build_dim_action(actions))
     write("fact_playByPlay", model.build_fact(actions, dim_action))
     write("YOY_TO", turnovers.turnovers_by_season(actions, responses))
-    tables = list(written)
     write("GameLogRejects", ingest.game_log_rejects(responses))
     write("FetchRejects", ingest.fetch_rejects(game_docs if keys is None else keys, player_profiles, team_details))
+    return written
+
+
+def rebuild_warehouse(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, roster: DataFrame,
+                      player_profiles: DataFrame, team_details: DataFrame, root: str,
+                      keys: DataFrame | None = None, prefix: str = "") -> DataFrame:
+    """Build every warehouse table anew and return (table_name, row_count).
+
+    The tables are complete before any is shown, so a failed build leaves the previous warehouse as it
+    was.  They appear together as release ``current`` under ``root``; the catalog's tables, which can
+    only change one by one, follow.  Failed requests and fetches go to the tables in REJECTS.
+    """
+    written = stage_warehouse(spark, responses, game_docs, roster, player_profiles, team_details, root, keys, prefix)
+    Releases(spark, root).publish("current", written)
     for name, location in written.items():
         switch_table(spark, prefix + name, location)
-    counts = [(name, spark.table(prefix + name).count()) for name in tables]
+    counts = [(name, spark.table(prefix + name).count()) for name in written if name not in REJECTS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def week_of(moment: Column) -> Column:
+    """Monday 00:00 UTC of a moment's week, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(moment) / 86400)
+    return F.timestamp_seconds((day - F.pmod(day + 3, F.lit(7))) * 86400)  # day 0 was a Thursday
+
+
+def publish_weekly_releases(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, roster: DataFrame,
+                            player_profiles: DataFrame, team_details: DataFrame, root: str,
+                            keys: DataFrame | None = None) -> DataFrame:
+    """Publish the warehouse as it stood after each week in which anything was fetched.
+
+    Every release has its week's Monday as its label and holds the tables built from what was fetched
+    before the week's end.  What is fetched later cannot change it, so published weeks are not built
+    again, except for the newest, which may have been published before it was over.  Returns
+    (week_start, table_name, row_count).
+    """
+    releases = Releases(spark, root)
+    moments = [df.select("fetched_at") for df in (responses, game_docs if keys is None else keys,
+                                                  player_profiles, team_details)]
+    weeks = reduce(DataFrame.union, moments).select(week_of(F.col("fetched_at")).alias("week")).distinct() \
+        .select("week", F.unix_seconds("week").alias("start")).orderBy("start").collect()
+    label = {row.start: datetime.fromtimestamp(row.start, UTC).date().isoformat() for row in weeks}
+    published = releases.labels()
+    for row in weeks:
+        if label[row.start] in published[:-1]:
+            continue
+
+        def before(df: DataFrame, end: int = row.start + 7 * 86400) -> DataFrame:
+            return df.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(end)))
+
+        releases.publish(label[row.start], stage_warehouse(
+            spark, before(responses), before(game_docs), roster, before(player_profiles), before(team_details),
+            root, keys if keys is None else before(keys)))
+    counts = [(row.week, name, releases.read(name, label[row.start]).count())
+              for row in weeks for name in releases.locations(label[row.start]) if name not in REJECTS]
+    return spark.createDataFrame(counts, "week_start timestamp, table_name string, row_count bigint")
+
+
+def sync_play_by_play(spark: SparkSession, responses: DataFrame, game_docs: DataFrame, table: str,
+                      rejects_table: str, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """Replace the landed actions of every game that differs from its fetched document, and return what
+    changed per game.  The table is switched once its new content is complete, so no game is ever half
+    replaced; listed games without a successful fetch go to ``rejects_table``."""
+    landed = _landed(spark, table)
+    changes = _materialized(spark, ingest.sync_play_by_play(responses, game_docs, landed, keys), "sync")
+    if not changes.isEmpty():
+        kept = landed.select(*ACTION_COLUMNS).join(changes, "game_id", "left_anti")
+        fresh = ingest.trusted_actions(responses, game_docs, keys).join(changes, "game_id", "left_semi")
+        rebuild_table([kept, fresh.select(*ACTION_COLUMNS)], table, root)
+    rejects = ingest.unfetched_games(ingest.listed_games(responses), game_docs if keys is None else keys) \
+        .withColumn("reason", F.lit("no successful fetch")).withColumn("recorded_at", F.current_timestamp())
+    merge_into_table(rejects, rejects_table, root, ["game_id"], ["recorded_at"])
+    return changes
+
+
+def add_profile_fetches(profiles: DataFrame, fetches_table: str, history_table: str, root: str) -> None:
+    """Add profile fetches to the stored ones and bring the history of profiles up to date, closing the
+    versions they replace.  Fetches may arrive in any order, and more than once."""
+    merge_into_table(decode_player_profiles(profiles), fetches_table, root, ["person_id", "fetched_at"], [])
+    replace_table(ingest.profile_versions(profiles.sparkSession.table(fetches_table)), history_table, root)
+
+
+def build_possessions(actions: DataFrame, table: str, root: str) -> None:
+    """Replace the possession table."""
+    replace_table(games.build_possessions(actions), table, root)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import action_points, score_value, tenths_played
+from courtside.functions.columns import action_points, score_value, season_year_of_game, tenths_played
 from courtside.operators.rows import distinct_rows
 from courtside.plans.model import build_dim_clock
 
@@ -185,19 +185,37 @@ def build_possessions(actions: DataFrame) -> DataFrame:
     """Every game cut into possessions: runs of shots, free throws and turnovers of one team within
     a period.  Other actions do not end a possession, so an offensive rebound prolongs it; technical
     free throws belong to none."""
+    return possessions_with_ends(actions).drop("end_sub_type")
+
+
+def points_after_turnovers(actions: DataFrame) -> DataFrame:
+    """What each kind of turnover costs, by season: the points of the possession that follows it in the
+    same period, none if the period ends.  A turnover after which the team has the ball again ends no
+    possession and does not count."""
+    period = Window.partitionBy("game_id", "period").orderBy("possession_number")
+    ended = possessions_with_ends(actions).withColumn("cost", F.coalesce(F.lead("points").over(period), F.lit(0))) \
+        .where(F.col("end_type") == "Turnover")
+    return ended.groupBy(season_year_of_game(F.col("game_id")).alias("season_year"), F.col("end_sub_type").alias("subtype")) \
+        .agg(F.count(F.lit(1)).alias("turnovers"), F.sum("cost").alias("points")) \
+        .withColumn("points_per_turnover", F.col("points") / F.col("turnovers"))
+
+
+def possessions_with_ends(actions: DataFrame) -> DataFrame:
+    """The possessions, with the subtype of their last event as well."""
     technical = F.coalesce(F.col("sub_type") == "Free Throw Technical", F.lit(False))
     events = distinct_rows(actions.where(
         (F.col("team_id") != 0) & F.col("action_type").isin(*POSSESSION_EVENTS) & ~technical)).select(
-        "game_id", "period", "team_id", "action_number", "action_id", "action_type",
+        "game_id", "period", "team_id", "action_number", "action_id", "action_type", "sub_type",
         action_points(F.col("action_type"), F.col("shot_result"), F.col("shot_value")).alias("points"))
     order = Window.partitionBy("game_id").orderBy("action_number", "action_id", "period", "team_id", "action_type", "points")
     before = F.lag(F.struct("period", "team_id")).over(order)
     runs = events.withColumn("_new", (~before.eqNullSafe(F.struct("period", "team_id"))).cast("int")) \
         .withColumn("possession_number", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    last = F.struct("action_number", "action_id", "action_type")
+    last = F.struct("action_number", "action_id", "action_type", "sub_type")
     return runs.groupBy("game_id", "possession_number", "period", "team_id").agg(
         F.min("action_number").alias("start_action_number"), F.max("action_number").alias("end_action_number"),
-        F.sum("points").alias("points"), F.max(last)["action_type"].alias("end_type"))
+        F.sum("points").alias("points"), F.max(last).alias("_last")) \
+        .withColumns({"end_type": F.col("_last.action_type"), "end_sub_type": F.col("_last.sub_type")}).drop("_last")
 
 
 def win_probability_by_state(actions: DataFrame, summary: DataFrame) -> DataFrame:

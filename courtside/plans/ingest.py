@@ -7,6 +7,8 @@ done by ``courtside.sinks.warehouse``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,13 @@ from courtside.sources.fetches import (
     FULL_PROFILE_FIELDS,
     keep_fetches,
     latest_successful_game_fetches,
+    PROFILE_FIELDS,
     winning_game_fetches,
 )
 from courtside.sources.tables import ACTION_COLUMNS, GAME_LOG_FIELDS
 
 BATCH_SIZE = 100
 
-GAME_LOG_COLUMNS = tuple(snake_case(c) for c in GAME_LOG_FIELDS) + (
-    "available_flag", "regular_season", "playoffs")
-
 
 # ----------------------------------------------------------------------------------------------
 # Game logs
@@ -169,6 +169,31 @@ def ingest_all_games(responses: DataFrame, game_docs: DataFrame, keys: DataFrame
     return actions_for_games(listed_games(responses), game_docs, keys)
 
 
+def trusted_actions(responses: DataFrame, game_docs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """What ``ingest_all_games`` lands, without documents that name another game than the one asked for."""
+    return actions_for_games(listed_games(responses), game_docs, keys, keep=("request_game_id",)) \
+        .where(F.col("game_id") == F.col("request_game_id")).drop("request_game_id")
+
+
+def sync_play_by_play(responses: DataFrame, game_docs: DataFrame, landed: DataFrame,
+                      keys: DataFrame | None = None) -> DataFrame:
+    """Games whose landed rows differ from their fetched document, and by how much.
+
+    Both sides are counted per whole row, so a row that is landed twice counts as one to remove.  Games
+    without fetched rows, and those the logs do not list, stay as they are.
+    """
+    def side(rows: DataFrame, before: int) -> DataFrame:
+        return rows.select(*ACTION_COLUMNS, F.lit(before).alias("_before"), F.lit(1 - before).alias("_after"))
+
+    copies = side(landed, 1).union(side(trusted_actions(responses, game_docs, keys), 0)) \
+        .groupBy(*ACTION_COLUMNS).agg(F.sum("_before").alias("b"), F.sum("_after").alias("a"))
+    return copies.groupBy("game_id").agg(
+        F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("rows_removed")) \
+        .where("rows_after > 0 AND rows_added + rows_removed > 0")
+
+
 def games_above_mark(responses: DataFrame, landed: DataFrame) -> DataFrame:
     """Listed games whose id is greater, as text, than the greatest landed game id; every listed
     game when nothing is landed.  The mark is a scalar subquery, evaluated once."""
@@ -321,6 +346,26 @@ def upsert_player_profiles(player_profiles: DataFrame) -> DataFrame:
     return latest_per_key(decoded, ["person_id"], ["fetched_at"])
 
 
+def profile_versions(fetches: DataFrame) -> DataFrame:
+    """Versions of every player's profile with the time each held, from decoded fetches.
+
+    A version begins with the first fetch that differs from the one before it in any field, so a profile
+    that returns to earlier values is a new version.  The current version has no end.
+    """
+    fields = [name for _, name, _ in PROFILE_FIELDS]
+    career = Window.partitionBy("person_id").orderBy("fetched_at")
+    values = F.struct(*fields)
+    begins = fetches.withColumn("_before", F.lag(values).over(career)) \
+        .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+    return begins.select("person_id", F.col("fetched_at").alias("valid_from"),
+                         F.lead("fetched_at").over(career).alias("valid_to"), *fields)
+
+
+def player_profile_history(player_profiles: DataFrame) -> DataFrame:
+    """History of every player's profile, from all usable fetches."""
+    return profile_versions(decode_player_profiles(player_profiles))
+
+
 def build_dim_players(roster: DataFrame, player_profiles: DataFrame) -> DataFrame:
     """Player dimension: every roster player with their current profile, all its fields, as a
     nested record (null when no usable profile fetch exists).  The roster is the league's player
@@ -330,3 +375,38 @@ def build_dim_players(roster: DataFrame, player_profiles: DataFrame) -> DataFram
     fields = [c for c in profiles.columns if c != "person_id"]
     nested = profiles.select("person_id", F.struct(*fields).alias("profile"))
     return roster.join(nested, "person_id", "left")
+
+
+# ----------------------------------------------------------------------------------------------
+# References between warehouse tables
+
+
+def check_warehouse_references(actions: DataFrame, responses: DataFrame, team_details: DataFrame,
+                               roster: DataFrame, dim_clock: DataFrame) -> DataFrame:
+    """Keys that one warehouse table refers to and another lacks, with the rows that hold them.
+
+    References are counted per key before they meet the other table, so a key held by very many rows is
+    one row there.  Null keys, and player or team 0, refer to nothing.
+    """
+    logs = load_game_logs(responses)
+    clock = F.concat_ws(" ", F.col("period").cast("string"), "clock")
+    known_teams = build_dim_team(responses, team_details).select(F.col("team_id").cast("string"))
+
+    def lacking(reference: str, rows: DataFrame, key: Column, known: DataFrame) -> DataFrame:
+        held = rows.select(key.cast("string").alias("missing_key")).where(F.col("missing_key").isNotNull()) \
+            .groupBy("missing_key").agg(F.count(F.lit(1)).alias("row_count"))
+        return held.join(known.toDF("missing_key"), "missing_key", "left_anti") \
+            .select(F.lit(reference).alias("reference"), "missing_key", "row_count")
+
+    def real(column: str) -> Column:
+        return F.when(F.col(column) != 0, F.col(column))
+
+    checks = [
+        lacking("action_game", actions, F.col("game_id"), logs.select("game_id")),
+        lacking("action_player", actions, real("person_id"), roster.select(F.col("person_id").cast("string"))),
+        lacking("action_team", actions, real("team_id"), known_teams),
+        lacking("action_clock", actions.where("period IS NOT NULL AND clock IS NOT NULL"), clock, dim_clock.select(clock)),
+        lacking("log_team", logs, real("team_id"), known_teams),
+        lacking("log_game", logs, F.col("game_id"), actions.select("game_id")),
+    ]
+    return reduce(DataFrame.union, checks)

@@ -27,6 +27,23 @@ def assist_network(actions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("assists"))
 
 
+def link_assists(actions: DataFrame) -> DataFrame:
+    """Who made each assist: the player of the shot's team in that game whose name the description gives.
+
+    ``assister_id`` is known where exactly one player other than the scorer fits; every assisted shot
+    stays, with the number of ``candidates``.
+    """
+    name = F.trim(F.col("player_name"))
+    named = actions.where(F.col("person_id") != 0).groupBy("game_id", "team_id", name.alias("assister_name")) \
+        .agg(F.collect_set("person_id").alias("people"))
+    shots = assisted_shots(actions.where(F.col("person_id") != 0))
+    others = F.array_remove(F.coalesce("people", F.array().cast("array<bigint>")), F.col("person_id"))
+    return shots.join(named, ["game_id", "team_id", "assister_name"], "left").withColumn("_others", others).select(
+        "game_id", "action_number", "action_id", "team_id", F.col("person_id").alias("scorer_id"), "assister_name",
+        F.size("_others").cast("bigint").alias("candidates"),
+        F.when(F.size("_others") == 1, F.col("_others")[0]).alias("assister_id"))
+
+
 def assist_pagerank(actions: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of playmakers over the assist network: edges from assister to scorer within a
     team, weighted by assists.  Ranks sum to 1 over all players of all teams."""

@@ -56,6 +56,23 @@ def player_season_averages(actions: DataFrame) -> DataFrame:
         F.when(F.col("fga") != 0, F.col("fgm") / F.col("fga")).alias("fg_pct"))
 
 
+def aging_curve(actions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How scoring changes with age: points per game at each age beside the same players' a season later.
+
+    ``profiles`` has one row per player with a birthdate.  Only players with both seasons count at an
+    age, so the comparison is not one of different players; every one of them weighs the same.
+    """
+    career = Window.partitionBy("person_id").orderBy("start")
+    seasons = player_season_averages(actions).select(
+        "person_id", "pts_per_game", F.substring("season_year", 1, 4).cast("int").alias("start")) \
+        .withColumn("next", F.lead(F.struct("start", "pts_per_game")).over(career)) \
+        .where(F.col("next.start") == F.col("start") + 1)
+    born = profiles.select("person_id", F.substring("birthdate", 1, 4).try_cast("int").alias("born")).where("born IS NOT NULL")
+    return seasons.join(born, "person_id").groupBy((F.col("start") - F.col("born")).alias("age")).agg(
+        F.count(F.lit(1)).alias("players"), F.avg("pts_per_game").alias("pts_per_game"),
+        F.avg("next.pts_per_game").alias("next_pts_per_game"))
+
+
 def game_dates(responses: DataFrame) -> DataFrame:
     """Date of every game named by a successful game-log row."""
     return responses.where(F.col("error").isNull() & F.col("GAME_ID").isNotNull()) \

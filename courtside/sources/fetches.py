@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.columns import snake_case
+from courtside.session import ensure_checkpoint_dir
 from courtside.sources.tables import ACTION_FIELDS
 
 # Team-detail record fields, in payload order, with their warehouse names.
@@ -77,10 +78,16 @@ def winning_game_fetches(game_docs: DataFrame) -> DataFrame:
         F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
 
 
-def keep_fetches(game_docs: DataFrame, winners: DataFrame) -> DataFrame:
-    """The documents whose ``fetch_id`` is in ``winners``.  The hint makes Spark hash the short list
-    of ids when it is too long to broadcast, so the documents are never sorted."""
-    return game_docs.join(winners.select("fetch_id").hint("shuffle_hash"), "fetch_id", "left_semi")
+def keep_fetches(game_docs: DataFrame, winners: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """The documents whose ``fetch_id`` is in ``winners``.
+
+    Up to ``most`` ids (numbers of 8 bytes) are sent to the documents, which then stay where they are.
+    A longer list meets them in a hash join, so the documents are never sorted.
+    """
+    ensure_checkpoint_dir(game_docs.sparkSession)
+    ids = winners.select("fetch_id").checkpoint()  # counted, then joined
+    few = ids.count() <= most
+    return game_docs.join(F.broadcast(ids) if few else ids.hint("shuffle_hash"), "fetch_id", "left_semi")
 
 
 def latest_successful_game_fetches(game_docs: DataFrame, keys: DataFrame | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ included)."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -95,7 +96,7 @@ def test_stream_starts_on_an_empty_landing_folder_with_a_schema(spark):
     output, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     streams.start_live_scoreboard(spark, landing, output, checkpoint, available_now=True,
                                   schema=schema).awaitTermination()
-    os.link(table, os.path.join(landing, "part-0.parquet"))
+    shutil.copyfile(table, os.path.join(landing, "part-0.parquet"))
     streams.start_live_scoreboard(spark, landing, output, checkpoint, available_now=True,
                                   schema=schema).awaitTermination()
     assert_same_rows(streams.read_live_scoreboard(spark, output), duck(tables_dir),
