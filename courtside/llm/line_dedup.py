@@ -12,7 +12,7 @@ import hashlib
 import re
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.common import map_slices, type_of, utf8
@@ -24,25 +24,23 @@ CLAUSES = r"[\n.!?,;:]+[ \t\r]*"
 LINES = r"\n"
 
 
-def units_of(text: bytes, separator: bytes) -> list[tuple[int, int, int, int, bytes]]:
-    """(number, start, length, words, digest) of every unit that has a word, in bytes; a unit's length
-    includes the separator after it."""
+def units_of(text: bytes, separator: bytes) -> list[tuple[int, int, list[bytes]]]:
+    """(start, end, words) of every unit that has a word, in bytes; a unit ends after its separator."""
     found, start = [], 0
     for end in [m.end() for m in re.finditer(separator, text)] + [len(text)]:
         words = text[start:end].translate(PLAIN).split()
         if words:
-            found.append((len(found), start, end - start, len(words),
-                          hashlib.blake2b(b" ".join(words), digest_size=16).digest()))
+            found.append((start, end, words))
         start = end
     return found
 
 
 def repeated_units(documents: DataFrame, separator: str = CLAUSES) -> DataFrame:
-    """(doc_id, row, number, start, length, words, first_doc_id) of every unit that repeats an earlier
-    one; doc_id and row, the XXH64 of the text, tell different texts under one id apart.
+    """(doc_id, row, number, first_doc_id) of every unit that repeats an earlier one; ``number`` counts a
+    text's units, and doc_id and row, the XXH64 of the text, tell different texts under one id apart.
 
     Occurrences of a digest in one slice of documents travel together, so a line that stands in a
-    third of all documents is one row per slice in the shuffles.
+    third of all documents is one row per slice in the only shuffle.
     """
     pattern = separator.encode()
 
@@ -50,30 +48,30 @@ def repeated_units(documents: DataFrame, separator: str = CLAUSES) -> DataFrame:
         def rows(doc_id, row, text):
             places: dict[bytes, list] = {}
             for d, r, t in zip(doc_id, row, text):
-                for number, start, length, words, digest in units_of(t, pattern):
-                    places.setdefault(digest, []).append((d, r, number, start, length, words))
+                for number, (_, _, words) in enumerate(units_of(t, pattern)):
+                    digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+                    places.setdefault(digest, []).append((d, r, number))
             return list(places.items())
         return rows
 
     kind = type_of(documents, "doc_id")
     units = map_slices(documents.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
                        .select("doc_id", F.xxhash64("text"), utf8("text")),
-                       f"digest binary, places array<struct<doc_id: {kind}, row: long, number: int, start: long, "
-                       "length: long, words: int>>", cut)
-    first = units.groupBy("digest").agg(F.min(F.array_min("places")).alias("first"), F.sum(F.size("places")).alias("n")) \
-        .where(F.col("n") > 1).select("digest", "first")
-    return units.join(first, "digest").select("first", F.explode("places").alias("place")) \
+                       f"digest binary, places array<struct<doc_id: {kind}, row: long, number: int>>", cut)
+    first = F.min(F.array_min("places")).over(Window.partitionBy("digest"))
+    return units.withColumn("first", first).select("first", F.explode("places").alias("place")) \
         .where(F.col("place") > F.col("first")).select("place.*", F.col("first.doc_id").alias("first_doc_id"))
 
 
-def cut_runs(text: bytes, repeated: list[dict], min_run: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """What is left of a text without its runs of repeated units that hold ``min_run`` words, and
-    (start, length) of each run.  Stretches without a word do not break a run."""
+def cut_runs(text: bytes, units: list[tuple[int, int, list[bytes]]], repeated: list[int],
+             min_run: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """What is left of a text without its runs of ``repeated`` units (their numbers, in order) that hold
+    ``min_run`` words, and (start, length) of each run.  Stretches without a word do not break a run."""
     runs, kept, at = [], [], 0
-    for _, run in groupby(enumerate(repeated), lambda x: x[1]["number"] - x[0]):
-        run = [unit for _, unit in run]
-        if sum(unit["words"] for unit in run) >= min_run:
-            start, end = run[0]["start"], run[-1]["start"] + run[-1]["length"]
+    for _, run in groupby(enumerate(repeated), lambda x: x[1] - x[0]):
+        run = [units[number] for _, number in run]
+        if sum(len(words) for _, _, words in run) >= min_run:
+            start, end = run[0][0], run[-1][1]
             runs.append((start, end - start))
             kept.append(text[at:start])
             at = end
@@ -94,20 +92,22 @@ def remove_repeated_units(documents: DataFrame, separator: str = CLAUSES, min_ru
     rows with a null id are kept whole.
     """
     kind = type_of(documents, "doc_id")
-    unit = f"array<struct<number: int, start: long, length: long, words: int, first_doc_id: {kind}>>"
+    pattern = separator.encode()
     repeated = repeated_units(documents, separator).groupBy("doc_id", "row").agg(
-        F.sort_array(F.collect_set(F.struct("number", "start", "length", "words", "first_doc_id"))).alias("repeated"))
+        F.sort_array(F.collect_set(F.struct("number", "first_doc_id"))).alias("repeated"))
     joined = documents.select("doc_id", F.xxhash64("text").alias("row"), utf8("text")) \
-        .join(repeated, ["doc_id", "row"], "left") \
-        .select("doc_id", "text", F.coalesce("repeated", F.array().cast(unit)).alias("repeated"))
+        .join(repeated, ["doc_id", "row"], "left").select("doc_id", "text", "repeated")
 
     def cut_out():
         def rows(doc_id, text, repeated):
-            for d, t, units in zip(doc_id, text, repeated):
-                t = t or b""
-                rest, runs = cut_runs(t, units, min_run)
-                yield (d, len(t), len(t) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(), runs,
-                       [(u["start"], u["length"], u["first_doc_id"]) for u in units], rest.decode("utf-8", "replace"))
+            for d, t, again in zip(doc_id, text, repeated):
+                t, again = t or b"", again or []
+                units = units_of(t, pattern) if again else []
+                rest, runs = cut_runs(t, units, [u["number"] for u in again], min_run)
+                found = [(units[u["number"]][0], units[u["number"]][1] - units[u["number"]][0], u["first_doc_id"])
+                         for u in again]
+                yield (d, len(t), len(t) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(), runs, found,
+                       rest.decode("utf-8", "replace"))
         return rows
 
     return map_slices(joined, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
