@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.columns import snake_case
-from courtside.session import ensure_checkpoint_dir
 from courtside.sources.tables import ACTION_FIELDS
 
 # Team-detail record fields, in payload order, with their warehouse names.
@@ -84,9 +83,8 @@ def keep_fetches(game_docs: DataFrame, winners: DataFrame, most: int = 2_000_000
     Up to ``most`` ids (numbers of 8 bytes) are sent to the documents, which then stay where they are.
     A longer list meets them in a hash join, so the documents are never sorted.
     """
-    ensure_checkpoint_dir(game_docs.sparkSession)
-    ids = winners.select("fetch_id").checkpoint()  # counted, then joined
-    few = ids.count() <= most
+    ids = winners.select("fetch_id")
+    few = ids.count() <= most  # reads key columns only
     return game_docs.join(F.broadcast(ids) if few else ids.hint("shuffle_hash"), "fetch_id", "left_semi")
 
 

@@ -95,5 +95,6 @@ def test_possessions_are_replaced_as_a_whole(spark, tmp_path, name):
 
 def test_documents_stay_where_they_are_for_a_short_list_of_games(spark, feed):
     plan = ingest.ingest_all_games(*feed[:2])._jdf.queryExecution().executedPlan().toString()
-    join = plan[plan.index("BroadcastHashJoin"):]
-    assert "Exchange hashpartitioning" not in join and "FileScan" in join
+    # the documents' side of the join comes first; the exchange below the broadcast holds keys only
+    documents = plan[plan.index("BroadcastHashJoin"):plan.index("BroadcastExchange")]
+    assert "FileScan" in documents and "Exchange" not in documents
