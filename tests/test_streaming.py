@@ -71,6 +71,16 @@ def test_landing_records_failed_fetches(spark):
     assert rejects.count() == expected
 
 
+def test_landing_holds_keys_but_no_documents(spark, tmp_path, monkeypatch):
+    frame, held = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *a: held.append(df.columns) or persist(df, *a))
+    source = os.path.join(data_root(), "sf0.001", "game_docs.parque[t]")
+    streams.start_land_game_docs(spark, source, str(tmp_path / "out"), str(tmp_path / "progress"),
+                                 available_now=True).awaitTermination()
+    assert held and all("game" not in columns for columns in held)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stream_one_file_per_batch_matches_batch(spark, name):
     table, start, read = CASES[name]
