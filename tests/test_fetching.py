@@ -65,3 +65,14 @@ def test_stored_game_documents_can_be_decoded(spark, tmp_path):
     games = stored.select("request_key", decode_game(stored["payload"]).alias("game"))
     assert games.where("game.gameId = request_key").count() == stored.count() > 0
     assert games.selectExpr("sum(size(game.actions))").first()[0] > 0
+
+
+def test_game_documents_are_not_moved_to_answer_requests(spark):
+    from courtside.session import settings
+    tables = os.path.join(data_root(), "sf0.001")
+    request = fetching.replay(src.read_game_docs(spark, tables), src.read_team_details(spark, tables),
+                              src.read_player_profiles(spark, tables))
+    wanted = spark.createDataFrame([("game", "0021900001", 1)], "source string, request_key string, attempt int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = request(wanted)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [fetch_id" in plan
