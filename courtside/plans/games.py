@@ -18,6 +18,8 @@ from courtside.plans.model import build_dim_clock
 HOME = " vs. "
 AWAY = " @ "
 
+SCORING = ("action_type", "shot_result", "shot_value")  # what an action's points depend on
+
 
 def margin() -> Column:
     return score_value(F.col("score_home")) - score_value(F.col("score_away"))
@@ -48,7 +50,7 @@ def largest_lead_per_game(actions: DataFrame) -> DataFrame:
 def scoring_runs(actions: DataFrame) -> DataFrame:
     """Longest unanswered run of every game: consecutive scoring actions by one side (others do
     not interrupt it); the run with the most points, the earliest on ties."""
-    scoring = distinct_rows(actions).select(
+    scoring = distinct_rows(actions, ["game_id", "action_number", "action_id", "location", *SCORING]).select(
         "game_id", "action_number", "action_id", "location",
         action_points(F.col("action_type"), F.col("shot_result"), F.col("shot_value")).alias("points")) \
         .where((F.col("points") > 0) & F.col("location").isin("h", "v"))
@@ -112,7 +114,7 @@ def reconcile_box_totals(actions: DataFrame, game_logs: DataFrame) -> DataFrame:
     """Team totals counted from distinct actions that disagree with the game-log box score
     (a null log value disagrees), one row per (game, team, stat)."""
     counted_kinds = (F.col("is_field_goal") == 1) | F.col("action_type").isin("Made Shot", "Free Throw", "Turnover")
-    acts = distinct_rows(actions.where(counted_kinds))
+    acts = distinct_rows(actions.where(counted_kinds), ["game_id", "team_id", "is_field_goal", *SCORING])
     made_ft = (F.col("action_type") == "Free Throw") & (F.col("shot_result") == "Made")
     counted = acts.groupBy("game_id", "team_id").agg(
         F.count_if(F.col("is_field_goal") == 1).alias("fga"),
@@ -155,7 +157,7 @@ def actions_with_elapsed_time(spark: SparkSession, actions: DataFrame) -> DataFr
     clock = build_dim_clock(spark).select(
         F.col("period").cast("bigint").alias("period"), "clock",
         (F.col("minute") * 60 + F.col("second") + F.col("millisecond") / 10.0).alias("_remaining"))
-    acts = distinct_rows(actions).select("game_id", "action_number", "action_id", "period", "clock")
+    acts = distinct_rows(actions, ["game_id", "action_number", "action_id", "period", "clock"])
     joined = acts.join(F.broadcast(clock), ["period", "clock"], "left")
     regulation = (F.col("period") - 1) * 720 + 720 - F.col("_remaining")
     overtime = 2880 + (F.col("period") - 5) * 300 + 300 - F.col("_remaining")
@@ -204,7 +206,8 @@ def possessions_with_ends(actions: DataFrame) -> DataFrame:
     """The possessions, with the subtype of their last event as well."""
     technical = F.coalesce(F.col("sub_type") == "Free Throw Technical", F.lit(False))
     events = distinct_rows(actions.where(
-        (F.col("team_id") != 0) & F.col("action_type").isin(*POSSESSION_EVENTS) & ~technical)).select(
+        (F.col("team_id") != 0) & F.col("action_type").isin(*POSSESSION_EVENTS) & ~technical),
+        ["game_id", "period", "team_id", "action_number", "action_id", "sub_type", *SCORING]).select(
         "game_id", "period", "team_id", "action_number", "action_id", "action_type", "sub_type",
         action_points(F.col("action_type"), F.col("shot_result"), F.col("shot_value")).alias("points"))
     order = Window.partitionBy("game_id").orderBy("action_number", "action_id", "period", "team_id", "action_type", "points")

@@ -24,6 +24,14 @@ def test_distinct_rows_is_the_set_of_rows(spark, rows):
     assert got == sorted(set(rows), key=repr)
 
 
+@SETTINGS
+@given(rows=ROWS)
+def test_distinct_rows_gives_some_columns_of_each_whole_row(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = sorted(map(tuple, distinct_rows(df, ["v", "k"]).collect()), key=repr)
+    assert got == sorted(((v, k) for k, _, _, v in set(rows)), key=repr)
+
+
 @SETTINGS
 @given(rows=ROWS)
 def test_latest_per_key_keeps_the_greatest_row(spark, rows):
