@@ -12,6 +12,7 @@ from courtside import jobs
 QUERIES = [
     "player_game_box_scores",
     "player_season_averages",
+    "aging_curve",
 ]
 
 
