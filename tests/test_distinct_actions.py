@@ -13,6 +13,7 @@ QUERIES = [
     "player_game_box_scores",
     "player_season_averages",
     "aging_curve",
+    "rolling_player_points",
 ]
 
 
