@@ -14,6 +14,7 @@ QUERIES = [
     "player_season_averages",
     "aging_curve",
     "rolling_player_points",
+    "top_scorers_per_season",
 ]
 
 
