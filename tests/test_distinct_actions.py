@@ -28,7 +28,7 @@ def test_whole_actions_are_not_grouped(spark, name):
     assert grouped and not any("description#" in line for line in grouped)
 
 
-@pytest.mark.parametrize("name", ["aging_curve"])
+@pytest.mark.parametrize("name", ["aging_curve", "player_season_averages"])
 def test_parts_to_compare_grow_in_number_not_in_size(spark, name, monkeypatch):
     tables = os.path.join(data_root(), "sf0.001")
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 50, raising=False)
