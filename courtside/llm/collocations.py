@@ -8,16 +8,20 @@ phrases at once, up to the longest phrase wanted.
 Counts are then summed over the shards, in two steps, as nearly all phrases of a corpus are rare.
 First every shard sends a hash and a count for each of its phrases, packed; hashes whose sum is too
 small can't belong to a frequent phrase.  The others go back to the shards that hold them, which
-walk their index again, only along those phrases, and send these as text.  Sums over the text are
-exact: hashes only decide what is looked at.
+walk their index again, only along those phrases, and send these as packed lists of text with their
+counts.  Lists of the same part of all hashes are added up together, so each frequent phrase leaves
+as one row, however many shards hold it.  Sums over the text are exact: hashes only decide what is
+looked at and where it is added up.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -260,23 +264,44 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30,
     wanted = frequent_hashes(shards, 1 + total // bucket_words, longest, least) \
         .groupBy("shard").agg(F.collect_list("wanted").alias("wanted"))
 
+    # a part holds at most longest * 8 * bucket_words / least different frequent phrases
+    parts = 1 + total // (8 * bucket_words)
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, names, hashes in zip(*(c.to_pylist() for c in batch.columns)):
                 index, spelled = load_index(lang, words, names, longest)
                 for found in index.phrases(longest, np.sort(np.concatenate([unpack(h) for h in hashes]))):
-                    for start in range(0, len(found.count), 100_000):
-                        part = found.words[start:start + 100_000].tolist()
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(part)),
-                             pa.array([b" ".join(map(spelled.__getitem__, w)) for w in part], pa.binary()).cast(pa.string()),
-                             pa.array(np.full(len(part), found.words.shape[1], np.int32)),
-                             pa.array(found.count[start:start + 100_000])], names=["lang", "phrase", "words", "count"])
-
+                    part = scatter(found.hash) % np.uint64(parts)
+                    for k in np.unique(part).tolist():
+                        here = np.flatnonzero(part == k)
+                        text = b"\n".join(b" ".join(map(spelled.__getitem__, w)) for w in found.words[here].tolist())
+                        yield pa.RecordBatch.from_pydict({
+                            "part": pa.array([k], pa.int32()), "lang": [lang],
+                            "words": pa.array([found.words.shape[1]], pa.int32()),
+                            "phrases": [squeeze(np.frombuffer(text, np.uint8))], "counts": [squeeze(found.count[here])]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for (_, lang, words), same in groupby(lists, itemgetter(0, 1, 2)):
+            sums = defaultdict(int)
+            for *_, phrases, counts in same:
+                for phrase, count in zip(unsqueeze(phrases, np.uint8).tobytes().split(b"\n"),
+                                         unsqueeze(counts, np.int64).tolist()):
+                    sums[phrase] += count
+            enough = [(phrase, count) for phrase, count in sums.items() if count >= least]
+            for start in range(0, len(enough), 100_000):
+                phrases, counts = zip(*enough[start:start + 100_000])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()),
+                     pa.array([words] * len(phrases), pa.int32()), pa.array(counts, pa.int64())],
+                    names=["lang", "phrase", "words", "count"])
+
+    partitions = min(parts, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return shards.join(wanted, "shard").select("lang", "words", "names", "wanted") \
-        .mapInArrow(spell, "lang string, phrase string, words int, count long") \
-        .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")) \
-        .where(F.col("count") >= least), sizes
+        .mapInArrow(spell, "part int, lang string, words int, phrases binary, counts binary") \
+        .repartition(partitions, "part").sortWithinPartitions("part", "lang", "words") \
+        .mapInArrow(add_up, "lang string, phrase string, words int, count long"), sizes
 
 
 def collocations(documents: DataFrame, longest: int = 4, least: int = 30, share: int = 80,

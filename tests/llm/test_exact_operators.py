@@ -359,3 +359,13 @@ def test_collocations_match_counts_of_all_phrases(spark, monkeypatch, shard_word
     got = collocations.collocations(docs.repartition(3), least=least, top=20)
     assert len(expected) == 60 and in_order(got.collect()) == in_order(expected)
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_frequent_phrases_are_spelled_once_however_many_shards_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARD_WORDS", 6)
+    docs = spark.createDataFrame([(i, "en", "red fox runs. red fox") for i in range(40)], "doc_id long, lang string, text string")
+    counts, _ = collocations.phrase_counts(docs.repartition(4), least=30, bucket_words=10)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("phrase" in line for line in plan.splitlines() if "Aggregate" in line)  # rows are final as they come
+    assert sorted((r.phrase, r.words, r["count"]) for r in counts.collect()) == [
+        ("fox", 1, 80), ("fox runs", 2, 40), ("red", 1, 80), ("red fox", 2, 80), ("red fox runs", 3, 40), ("runs", 1, 40)]
