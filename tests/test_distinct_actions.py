@@ -38,3 +38,11 @@ def test_parts_to_compare_grow_in_number_not_in_size(spark, name, monkeypatch):
     assert parts == [1 + actions // 50]
     compared = re.search(r"Aggregate\(keys=\[[^\]]*_rest#", plan[plan.index("REPARTITION_BY_NUM"):])
     assert not compared  # no file split's rows are held before they are dealt
+
+
+def test_a_part_to_compare_fits_one_memory_page(spark):
+    actions = spark.range(5_000_000).selectExpr("id % 1000 AS game_id", "id % 7 AS person_id", "id AS action_id")
+    keys = ["game_id", "person_id"]
+    plan = rows.distinct_rows(actions, keys, keys)._jdf.queryExecution().executedPlan().toString()
+    parts = int(re.search(r"hashpartitioning\(game_id#\d+L, person_id#\d+L, (\d+)\)", plan)[1])
+    assert 5_000_000 / parts <= 250_000
